@@ -104,7 +104,7 @@ def decode_field(text: Column, obj: Column, name: str, type_name: str) -> Column
         as_text = F.variant_get(member, "$", "string")
         return F.when(
             (kind == F.lit("STRING")) & as_text.rlike(_ISO_DATE),
-            F.try_to_date(as_text, F.lit("yyyy-MM-dd")),
+            F.try_to_date(as_text, "yyyy-MM-dd"),
         )
     raise ValueError(f"unsupported listing type {type_name}")
 
