@@ -86,10 +86,8 @@ def member_raw_text(text: Column, obj: Column, name: str) -> Column:
     return F.when(found != F.lit(""), found).otherwise(F.to_json(_member(obj, name)))
 
 
-def decode_field(text: Column, obj: Column, name: str, type_name: str) -> Column:
-    """Decode one listing field from the parsed object; null unless the member has the right JSON type."""
-    member = _member(obj, name)
-    kind = _member_kind(member)
+def decode_member(text: Column, member: Column, kind: Column, name: str, type_name: str) -> Column:
+    """Decode one listing field from its member and the member's JSON type; null unless the type fits."""
     if type_name == "INT":
         return F.when(kind == F.lit(_INTEGRAL), F.try_variant_get(member, "$", "int"))
     if type_name == "DOUBLE":
@@ -109,11 +107,37 @@ def decode_field(text: Column, obj: Column, name: str, type_name: str) -> Column
     raise ValueError(f"unsupported listing type {type_name}")
 
 
+def decode_field(text: Column, obj: Column, name: str, type_name: str) -> Column:
+    """Decode one listing field from the parsed object; null unless the member has the right JSON type."""
+    member = _member(obj, name)
+    return decode_member(text, member, _member_kind(member), name, type_name)
+
+
 def decoded_listing_columns(text: Column, obj: Column) -> list[Column]:
     """The 21 typed listing fields, named, decoded from ``text`` and its parsed object ``obj``."""
     return [decode_field(text, obj, n, t).alias(n) for n, t in LISTING_FIELDS]
 
 
+def with_members(df: DataFrame, text_col: str = "_text", obj_col: str = "_obj") -> DataFrame:
+    """Add each listing member (``_m_<name>``) and its JSON type (``_k_<name>``) as columns."""
+    members = df.select(
+        "*", *[_member(F.col(obj_col), n).alias(f"_m_{n}") for n, _ in LISTING_FIELDS]
+    )
+    return members.select("*", *[_member_kind(F.col(f"_m_{n}")).alias(f"_k_{n}") for n, _ in LISTING_FIELDS])
+
+
+def staged_decode(df: DataFrame, keep: list[str], text_col: str = "_text", obj_col: str = "_obj") -> DataFrame:
+    """``keep`` columns and the 21 decoded fields, computed from staged member columns."""
+    members = with_members(df, text_col, obj_col)
+    return members.select(
+        *keep,
+        *[
+            decode_member(F.col(text_col), F.col(f"_m_{n}"), F.col(f"_k_{n}"), n, t).alias(n)
+            for n, t in LISTING_FIELDS
+        ],
+    )
+
+
 def decode_listings(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
     """Decode a message column (binary or text) into the 21 listing fields, keeping every row.
 
@@ -121,7 +145,7 @@ def decode_listings(df: DataFrame, value_col: str = "value", keep: tuple[str, ..
     """
     text = payload_text(F.col(value_col))
     staged = df.select(*keep, text.alias("_text")).withColumn("_obj", json_object(F.col("_text")))
-    return staged.select(*keep, *decoded_listing_columns(F.col("_text"), F.col("_obj")))
+    return staged_decode(staged, list(keep))
 
 
 def reject_reason(text: Column, obj: Column, numeric: list[Column]) -> Column:
@@ -149,18 +173,24 @@ def decode_failures(df: DataFrame, value_col: str = "value", key: str = "msg_id"
     """
     text = payload_text(F.col(value_col))
     staged = df.select(key, text.alias("_text")).withColumn("_obj", json_object(F.col("_text")))
+    members = with_members(staged.where(F.col("_obj").isNotNull()))
     t, o = F.col("_text"), F.col("_obj")
-    failures = []
-    for name, type_name in LISTING_FIELDS:
-        member = _member(o, name)
-        present = member.isNotNull() & (_member_kind(member) != F.lit("VOID"))
-        bad = present & decode_field(t, o, name, type_name).isNull()
-        failures.append(
-            F.when(bad, F.struct(F.lit(name).alias("field"), member_raw_text(t, o, name).alias("raw")))
-        )
-    exploded = staged.where(o.isNotNull()).select(
-        key, F.explode(F.filter(F.array(*failures), lambda s: s.isNotNull())).alias("f")
+    flagged = members.select(
+        key, "_text", "_obj",
+        *[
+            (
+                F.col(f"_m_{n}").isNotNull()
+                & (F.col(f"_k_{n}") != F.lit("VOID"))
+                & decode_member(t, F.col(f"_m_{n}"), F.col(f"_k_{n}"), n, ty).isNull()
+            ).alias(f"_bad_{n}")
+            for n, ty in LISTING_FIELDS
+        ],
     )
+    failures = [
+        F.when(F.col(f"_bad_{n}"), F.struct(F.lit(n).alias("field"), member_raw_text(t, o, n).alias("raw")))
+        for n, _ in LISTING_FIELDS
+    ]
+    exploded = flagged.select(key, F.explode(F.filter(F.array(*failures), lambda s: s.isNotNull())).alias("f"))
     return exploded.select(key, F.col("f.field").alias("field"), F.col("f.raw").alias("raw"))
 
 

@@ -14,11 +14,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hedonic.functions.json_codec import (
-    decoded_listing_columns,
     encode_reply,
     json_object,
     payload_text,
     reject_reason,
+    staged_decode,
 )
 from hedonic.plans.model import PriceModel
 from hedonic.schema import DEFAULT_SPEC, LISTING_COLUMNS
@@ -34,7 +34,7 @@ def classify_messages(messages: DataFrame, keys: tuple[str, ...] = ("msg_id",))
     staged = messages.select(*keys, F.col("value").alias("raw"), text.alias("_text")).withColumn(
         "_obj", json_object(F.col("_text"))
     )
-    decoded = staged.select(*keys, "raw", "_text", "_obj", *decoded_listing_columns(F.col("_text"), F.col("_obj")))
+    decoded = staged_decode(staged, [*keys, "raw", "_text", "_obj"])
     numeric = [F.col(c) for c in DEFAULT_SPEC.numeric]
     reason = reject_reason(F.col("_text"), F.col("_obj"), numeric)
     return decoded.withColumn("reason", reason).drop("_text", "_obj")

@@ -70,35 +70,50 @@ def attach_headers(lines: DataFrame) -> DataFrame:
 
 
 def classify_lines(lines: DataFrame) -> DataFrame:
-    """Every line with its kind, reason (for invalid lines) and the 21 typed columns (for valid ones)."""
+    """Every line with its kind, reason (for invalid lines) and the 21 typed columns (for valid ones).
+
+    Built in stages (cells, then per-column values and checks, then the
+    verdict) so each per-column expression is written once.
+    """
     with_header = attach_headers(lines)
-    cells = _cells(F.col("text"))
-    names = _cells(F.col("header"))
-    staged = with_header.select("file_name", "line_no", "text", "header", cells.alias("_cells"), names.alias("_names"))
-    typed, checks = [], []
+    staged = with_header.select(
+        "file_name", "line_no", "text", "header",
+        _cells(F.col("text")).alias("_cells"), _cells(F.col("header")).alias("_names"),
+    )
+    picked = staged.select(
+        "file_name", "line_no", "text", "header", F.size(F.col("_cells")).alias("_width"),
+        *[
+            F.when(
+                F.array_position(F.col("_names"), F.lit(name)) > F.lit(0),
+                F.try_element_at(F.col("_cells"), F.array_position(F.col("_names"), F.lit(name)).cast("int")),
+            ).alias(f"_cell_{name}")
+            for name, _ in LISTING_FIELDS
+        ],
+    )
+    parsed_cols, ok_cols = [], []
+    for name, _ in LISTING_FIELDS:
+        value, ok = _parse(F.col(f"_cell_{name}"), EXPORT_TYPES[name])
+        parsed_cols.append(value.alias(name))
+        ok_cols.append(ok.alias(f"_ok_{name}"))
+    parsed = picked.select("file_name", "line_no", "text", "header", "_width", *parsed_cols, *ok_cols)
+    reason = F.when(F.col("_width") != F.lit(len(LISTING_FIELDS)), F.lit("wrong_cell_count"))
     for name, _ in LISTING_FIELDS:
-        pos = F.array_position(F.col("_names"), F.lit(name))
-        cell = F.when(pos > F.lit(0), F.try_element_at(F.col("_cells"), pos.cast("int")))
-        value, ok = _parse(cell, EXPORT_TYPES[name])
-        typed.append(value.alias(name))
-        checks.append((name, ok))
-    right_width = F.size(F.col("_cells")) == F.lit(len(LISTING_FIELDS))
-    reason = F.when(~right_width, F.lit("wrong_cell_count"))
-    for name, ok in checks:
-        reason = reason.when(~ok, F.lit(f"bad_{name}"))
+        reason = reason.when(~F.col(f"_ok_{name}"), F.lit(f"bad_{name}"))
+    with_reason = parsed.withColumn("_reason", reason)
     kind = (
         F.when(F.col("text") == F.lit(""), F.lit(BLANK))
         .when(F.col("text") == F.col("header"), F.lit(HEADER))
-        .when(reason.isNull(), F.lit(VALID))
+        .when(F.col("_reason").isNull(), F.lit(VALID))
         .otherwise(F.lit(INVALID))
     )
-    return staged.select(
+    with_kind = with_reason.withColumn("kind", kind)
+    return with_kind.select(
         "file_name",
         F.col("line_no").cast("int").alias("line_no"),
         F.col("text").alias("line"),
-        kind.alias("kind"),
-        F.when(kind == F.lit(INVALID), reason).alias("reason"),
-        *typed,
+        "kind",
+        F.when(F.col("kind") == F.lit(INVALID), F.col("_reason")).alias("reason"),
+        *[name for name, _ in LISTING_FIELDS],
     )
 
 
