@@ -126,26 +126,37 @@ def with_members(df: DataFrame, text_col: str = "_text", obj_col: str = "_obj")
     return members.select("*", *[_member_kind(F.col(f"_m_{n}")).alias(f"_k_{n}") for n, _ in LISTING_FIELDS])
 
 
-def staged_decode(df: DataFrame, keep: list[str], text_col: str = "_text", obj_col: str = "_obj") -> DataFrame:
-    """``keep`` columns and the 21 decoded fields, computed from staged member columns."""
+def staged_decode(
+    df: DataFrame, keep: list[str], text_col: str = "_text", obj_col: str = "_obj", with_any: bool = False
+) -> DataFrame:
+    """``keep`` columns and the 21 decoded fields, computed from staged member columns.
+
+    With ``with_any``, a boolean ``_any`` column tells whether any field decoded to a value.
+    """
     members = with_members(df, text_col, obj_col)
-    return members.select(
+    decoded = members.select(
         *keep,
         *[
             decode_member(F.col(text_col), F.col(f"_m_{n}"), F.col(f"_k_{n}"), n, t).alias(n)
             for n, t in LISTING_FIELDS
         ],
     )
+    if not with_any:
+        return decoded
+    fields = F.array(*[F.col(n).isNotNull() for n, _ in LISTING_FIELDS])
+    return decoded.withColumn("_any", F.array_contains(fields, True))
 
 
-def decode_listings(df: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("msg_id",)) -> DataFrame:
+def decode_listings(
+    df: DataFrame, value_col: str = "value", keep: tuple[str, ...] = ("msg_id",), with_any: bool = False
+) -> DataFrame:
     """Decode a message column (binary or text) into the 21 listing fields, keeping every row.
 
     ``keep`` names the input columns carried in front of the decoded fields.
     """
     text = payload_text(F.col(value_col))
     staged = df.select(*keep, text.alias("_text")).withColumn("_obj", json_object(F.col("_text")))
-    return staged_decode(staged, list(keep))
+    return staged_decode(staged, list(keep), with_any=with_any)
 
 
 def reject_reason(text: Column, obj: Column, numeric: list[Column]) -> Column:

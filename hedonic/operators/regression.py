@@ -1,22 +1,22 @@
-"""Elastic-net linear regression of price on the assembled features, with Spark ML.
+"""The linear price predictor: coefficients, their table, and the scoring expression.
 
-``LinearRegression`` minimizes
-
-    (1/2n) Σ(y − b − x·β)² + λα Σ|σⱼβⱼ| + λ(1−α)/(2σy) Σ(σⱼβⱼ)²
-
-with population standard deviations σ of the training rows, an unpenalized
-intercept b, and βⱼ = 0 for constant features. Up to 4,096 features it takes
-one distributed pass: every task sums its rows' weighted normal equations (a
-packed upper triangle of the feature Gram matrix), the partial sums are tree
-aggregated, and the driver solves a system the size of the feature vector.
-Nothing about the number of rows or a hot category reaches the driver.
+A fitted model is an intercept and one weight per feature position (see
+:mod:`hedonic.operators.elastic_net` for how they are found). Scoring does
+not build feature vectors: because each category block is one-hot, the dot
+product is the sum of the numeric terms plus one weight looked up per
+category index. That is a plain SQL expression, so it runs inside
+whole-stage code generation and is stored with the pipeline as a
+``SQLTransformer`` stage.
 """
 
 from __future__ import annotations
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+import numpy as np
+from pyspark.ml.feature import SQLTransformer
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
+from hedonic.operators.elastic_net import LinearFit
 from hedonic.operators.encoding import layout_rows
 from hedonic.operators.vocabulary import Vocabulary
 from hedonic.schema import DEFAULT_SPEC, FeatureSpec
@@ -24,52 +24,85 @@ from hedonic.schema import DEFAULT_SPEC, FeatureSpec
 RIDGE = (1.0, 0.0)
 LASSO = (1.0, 1.0)
 ELASTIC_NET = (0.5, 0.5)
+NULL_INPUT_ERROR = "a numeric model input is null; route such records to the rejects or fix them upstream"
+COEFFICIENT_COLUMNS = "position INT, source_column STRING, category_value STRING, coefficient DOUBLE"
 
 
-def linear_regression(
-    reg_param: float = 0.0, elastic_net_param: float = 0.0, spec: FeatureSpec = DEFAULT_SPEC
-) -> LinearRegression:
-    """The estimator with the defaults the price model relies on made explicit."""
-    return LinearRegression(
-        featuresCol=spec.features_col,
-        labelCol=spec.label,
-        predictionCol=spec.prediction_col,
-        regParam=float(reg_param),
-        elasticNetParam=float(elastic_net_param),
-        fitIntercept=True,
-        standardization=True,
-        maxIter=100,
-        tol=1e-6,
-        solver="auto",
-        loss="squaredError",
+def _literal(x: float) -> str:
+    """A SQL double literal that reads back as exactly ``x``."""
+    return f"{float(x)!r}D"
+
+
+def predictor_sql(fit: LinearFit, vocab: Vocabulary, spec: FeatureSpec = DEFAULT_SPEC) -> str:
+    """SQLTransformer statement adding ``prediction = b + x·β`` to ``__THIS__``.
+
+    Index k (null or unseen category) selects an appended 0.0, so such values
+    add nothing. A null numeric input raises, as feature assembly would.
+    """
+    weights = fit.coefficients
+    terms = [_literal(fit.intercept)]
+    for j, c in enumerate(spec.numeric):
+        terms.append(f"CAST(`{c}` AS DOUBLE) * {_literal(weights[j])}")
+    offset = len(spec.numeric)
+    for c in spec.categorical:
+        k = vocab.size(c)
+        block = ", ".join(_literal(w) for w in weights[offset : offset + k])
+        lookup = f"array({block + ', ' if block else ''}0.0D)"
+        terms.append(f"element_at({lookup}, CAST(`{spec.index_col(c)}` AS INT) + 1)")
+        offset += k
+    missing = " OR ".join(f"`{c}` IS NULL" for c in spec.numeric)
+    return (
+        f"SELECT *, CASE WHEN {missing} THEN raise_error('{NULL_INPUT_ERROR}') "
+        f"ELSE {' + '.join(terms)} END AS `{spec.prediction_col}` FROM __THIS__"
     )
 
 
-def fit_linear(
-    train: DataFrame, reg_param: float, elastic_net_param: float, spec: FeatureSpec = DEFAULT_SPEC
-) -> LinearRegressionModel:
-    """Fit one (λ, α) setting on rows holding ``features`` and a double label."""
-    return linear_regression(reg_param, elastic_net_param, spec).fit(train)
+def predictor_stage(fit: LinearFit, vocab: Vocabulary, spec: FeatureSpec = DEFAULT_SPEC) -> SQLTransformer:
+    return SQLTransformer(statement=predictor_sql(fit, vocab, spec))
 
 
 def coefficient_rows(
-    model: LinearRegressionModel, vocab: Vocabulary, spec: FeatureSpec = DEFAULT_SPEC
+    fit: LinearFit, vocab: Vocabulary, spec: FeatureSpec = DEFAULT_SPEC
 ) -> list[tuple[int, str, str | None, float]]:
     """(position, source_column, category_value, coefficient); position −1 is the intercept."""
-    weights = model.coefficients.toArray()
     layout = layout_rows(vocab, spec)
-    if len(layout) != len(weights):
-        raise ValueError(f"model has {len(weights)} weights but the layout has {len(layout)} positions")
-    rows = [(-1, "intercept", None, float(model.intercept))]
-    rows += [(p, c, v, float(w)) for (p, c, v), w in zip(layout, weights)]
+    if len(layout) != len(fit.coefficients):
+        raise ValueError(f"model has {len(fit.coefficients)} weights but the layout has {len(layout)} positions")
+    rows = [(-1, "intercept", None, float(fit.intercept))]
+    rows += [(p, c, v, float(w)) for (p, c, v), w in zip(layout, fit.coefficients)]
     return rows
 
 
 def coefficient_table(
-    spark: SparkSession, model: LinearRegressionModel, vocab: Vocabulary, spec: FeatureSpec = DEFAULT_SPEC
+    spark: SparkSession, fit: LinearFit, vocab: Vocabulary, spec: FeatureSpec = DEFAULT_SPEC
 ) -> DataFrame:
     """The fitted intercept and weights, one row per feature position, as a table."""
-    return spark.createDataFrame(
-        coefficient_rows(model, vocab, spec),
-        "position INT, source_column STRING, category_value STRING, coefficient DOUBLE",
+    return spark.createDataFrame(coefficient_rows(fit, vocab, spec), COEFFICIENT_COLUMNS)
+
+
+def fit_from_rows(rows: list) -> LinearFit:
+    """Rebuild a fit from coefficient-table rows."""
+    by_position = sorted((int(r["position"]), float(r["coefficient"])) for r in rows)
+    intercept = [w for p, w in by_position if p == -1]
+    weights = np.array([w for p, w in by_position if p >= 0])
+    return LinearFit(intercept[0] if intercept else 0.0, weights)
+
+
+def spark_ml_estimator(
+    reg_param: float, elastic_net_param: float, spec: FeatureSpec = DEFAULT_SPEC
+) -> LinearRegression:
+    """Spark ML's estimator for the same objective, for vectors wider than the moment solver takes.
+
+    It iterates over the data (L-BFGS, or OWL-QN with an L1 term) and stops at
+    its tolerance, so with an L1 term its predictions for rows with unseen
+    categories can sit a percent from the exact minimizer.
+    """
+    return LinearRegression(
+        featuresCol=spec.features_col,
+        labelCol=spec.label,
+        predictionCol=spec.prediction_col,
+        regParam=float(reg_param),
+        elasticNetParam=float(elastic_net_param),
+        standardization=True,
+        fitIntercept=True,
     )

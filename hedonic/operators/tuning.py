@@ -1,24 +1,20 @@
 """Grid search for the regression penalty, with a fixed validation split.
 
-Candidates are fitted with ``Estimator.fitMultiple`` from a thread pool, so
-several fits run as concurrent Spark jobs over the same cached rows. Each fit
-is one pass over the fit rows. Scoring every candidate then takes a single pass
-over the evaluation rows: each candidate's prediction is one more column of the
-same projection, and one aggregation sums all squared errors.
+Every grid point is solved exactly from the moments of the fit rows, and
+scored from the moments of the evaluation rows, on the driver; the data is
+summarized once, so a 72-point grid costs no more passes over the rows than a
+single fit.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
-from multiprocessing.pool import ThreadPool
 
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from hedonic.operators.evaluation import Scores, score_predictions
-from hedonic.operators.regression import linear_regression
-from hedonic.schema import DEFAULT_SPEC, FeatureSpec
+from hedonic.operators.elastic_net import LinearFit, scores, solve
+from hedonic.operators.evaluation import Scores
+from hedonic.operators.moments import Moments
 
 # The largest grid that is collected to the driver.
 MAX_GRID_POINTS = 10_000
@@ -49,53 +45,20 @@ def grid_of(reg_params: list[float], elastic_net_params: list[float]) -> list[Gr
     return points
 
 
-def fit_grid(
-    train: DataFrame, grid: list[GridPoint], spec: FeatureSpec = DEFAULT_SPEC, parallelism: int = 8
-) -> list[LinearRegressionModel]:
-    """Fit every grid point on ``train``; models come back in grid order."""
-    lr = linear_regression(spec=spec)
-    param_maps = [
-        {lr.regParam: p.reg_param, lr.elasticNetParam: p.elastic_net_param} for p in grid
-    ]
-    fits = lr.fitMultiple(train, param_maps)
-    by_index: dict[int, LinearRegressionModel] = {}
-    workers = max(1, min(parallelism, len(grid)))
-    with ThreadPool(workers) as pool:
-        for index, model in pool.imap_unordered(lambda _: fits.__next__(), range(len(grid))):
-            by_index[index] = model
-    return [by_index[i] for i in range(len(grid))]
-
-
-def predict_all(
-    df: DataFrame, models: list[LinearRegressionModel], keep: list[str], spec: FeatureSpec = DEFAULT_SPEC
-) -> tuple[DataFrame, list[str]]:
-    """Add one prediction column per model to ``df`` in a single projection."""
-    out = df
-    names = []
-    for i, m in enumerate(models):
-        name = f"_prediction_{i}"
-        out = m.copy({m.predictionCol: name}).transform(out)
-        names.append(name)
-    return out.select(*keep, *names), names
-
-
-def evaluate_grid(
-    df: DataFrame, models: list[LinearRegressionModel], spec: FeatureSpec = DEFAULT_SPEC
-) -> list[Scores]:
-    """Scores of every model over the rows of ``df``, in one pass."""
-    predicted, names = predict_all(df, models, [spec.label], spec)
-    return score_predictions(predicted, spec.label, names)
-
-
-def best_index(grid: list[GridPoint], scores: list[float]) -> int:
-    """Highest score wins; ties go to the smaller λ, then the smaller α, then the lower point."""
+def fit_grid(train: Moments, grid: list[GridPoint]) -> list[LinearFit]:
+    """The exact fit of every grid point, in grid order."""
+    return [solve(train, p.reg_param, p.elastic_net_param) for p in grid]
+
+
+def evaluate_grid(fits: list[LinearFit], rows: Moments) -> list[Scores]:
+    """Scores of every fit over the rows summarized by ``rows``."""
+    return [scores(f, rows) for f in fits]
+
+
+def best_index(grid: list[GridPoint], values: list[float]) -> int:
+    """Highest value wins; ties go to the smaller λ, then the smaller α, then the lower point."""
     order = sorted(
         range(len(grid)),
-        key=lambda i: (-scores[i], grid[i].reg_param, grid[i].elastic_net_param, grid[i].grid_point),
+        key=lambda i: (-values[i], grid[i].reg_param, grid[i].elastic_net_param, grid[i].grid_point),
     )
     return order[0]
-
-
-def side(df: DataFrame, *sides: str) -> DataFrame:
-    """Rows of the split whose ``side`` is one of ``sides``."""
-    return df.where(F.col("side").isin(*sides))

@@ -33,12 +33,15 @@ VOCABULARY_SCHEMA = T.StructType(
 )
 
 
-def category_pairs(df: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """Unpivot categorical columns to (column_name, value) rows; values as text, nulls kept."""
-    pairs = F.explode(
-        F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
-    )
-    return df.select(pairs.alias("p")).select("p.column_name", "p.value")
+def category_pairs(df: DataFrame, columns: tuple[str, ...], only_when: str | None = None) -> DataFrame:
+    """Unpivot categorical columns to (column_name, value) rows; values as text, nulls kept.
+
+    ``only_when`` names a boolean column; rows where it is not true give no pairs.
+    """
+    pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value")) for c in columns])
+    if only_when is not None:
+        pairs = F.when(F.col(only_when), pairs)
+    return df.select(F.explode(pairs).alias("p")).select("p.column_name", "p.value")
 
 
 def category_vocabulary(rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:

@@ -47,10 +47,10 @@ def export_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return line_audit(classify_lines(read_table(spark, data_dir, "sale_exports")))
 
 
-def train_from_exports_job(lines: DataFrame, grid: DataFrame, run: str, parallelism: int = 8) -> DataFrame:
+def train_from_exports_job(lines: DataFrame, grid: DataFrame, run: str) -> DataFrame:
     """Ingest export lines, then tune, evaluate and save the price model on the typed sales."""
     sales = ingest_job(lines, f"{run}/sales", f"{run}/quarantine")
-    return train_job(sales, collect_grid(grid), f"{run}/model", f"{run}/metrics", parallelism)
+    return train_job(sales, collect_grid(grid), f"{run}/model", f"{run}/metrics")
 
 
 def train_from_sale_exports(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,14 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedonic.functions.json_codec import decode_failures, encode_reply
+from hedonic.functions.json_codec import decode_failures, decode_listings, encode_reply
 from hedonic.operators.cleaning import clean_rows
 from hedonic.operators.projections import scoring_projection as project_for_scoring
 from hedonic.plans.routing import classify_messages, rejects, replies, route_messages
 from hedonic.operators.vocabulary import Vocabulary, category_pairs, learn_vocabulary
 from hedonic.plans.model import PriceModel
 from hedonic.plans.scoring import train_and_save_ridge
-from hedonic.schema import LISTING_COLUMNS
 from hedonic.sources.messages import decoded_messages, payload_as_text
 from hedonic.storage import new_output_path, read_table
 
@@ -71,11 +70,8 @@ def unseen_categories(messages: DataFrame, vocab: Vocabulary) -> DataFrame:
     unseen. The vocabulary is small and already on the driver, so membership
     is a hash-set test inside the scan, with no join.
     """
-    decoded = decoded_messages(messages)
-    any_field = F.lit(False)
-    for c in LISTING_COLUMNS:
-        any_field = any_field | F.col(c).isNotNull()
-    pairs = category_pairs(decoded.where(any_field), vocab.columns)
+    decoded = decode_listings(messages, "value", ("msg_id",), with_any=True)
+    pairs = category_pairs(decoded, vocab.columns, only_when="_any")
     known = F.lit(False)
     for c in vocab.columns:
         known = known | ((F.col("column_name") == F.lit(c)) & F.col("value").isin(list(vocab.labels_of(c))))
@@ -97,7 +93,7 @@ def backlog_job(messages: DataFrame, model_path: str, out_path: str) -> DataFram
 
     Returns the replies as written.
     """
-    model = PriceModel.load(model_path)
+    model = PriceModel.load(messages.sparkSession, model_path)
     route_messages(model, messages).write.partitionBy("outcome").parquet(out_path)
     return replies(messages.sparkSession.read.parquet(out_path))
 

@@ -1,102 +1,137 @@
-"""The price model: learned vocabularies, one-hot encoder, assembler and regressor in one pipeline.
-
-The fitted pipeline is the only artifact that passes from training to scoring.
-It is stored with Spark ML's own writer, in a folder on shared storage, and
-holds everything another job needs: the category vocabularies (in the indexer
-stage), the feature layout (derived from them) and the coefficients.
+"""The price model and the training data it is fitted on.
+
+A model is the category vocabularies plus an intercept and one weight per
+feature. It is stored as a Spark ML ``PipelineModel`` (one keep-mode
+``StringIndexerModel`` per categorical column, then a ``SQLTransformer``
+holding the linear predictor) together with a coefficient table, all in one
+folder on shared storage. That folder is the only artifact that passes from
+training to scoring, and it publishes the vocabularies, the feature layout
+and the coefficients to other jobs.
+
+Training data is summarized once: the clean rows are split by key hash,
+assembled into compact sparse feature vectors, cached, reduced to per-side
+moments (see :mod:`hedonic.operators.moments`) and released. Every fit, grid
+point and metric afterwards works from those moments on the driver.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
+from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
-from pyspark.ml.regression import LinearRegressionModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.operators.cleaning import clean_rows, scorable_rows
-from hedonic.operators.encoding import assemble, feature_assembler, feature_layout, fit_one_hot
-from hedonic.operators.regression import coefficient_table, fit_linear
+from hedonic.operators.elastic_net import LinearFit, solve
+from hedonic.operators.encoding import assemble, feature_layout
+from hedonic.operators.moments import Moments, moments_by_side
+from hedonic.operators.regression import coefficient_table, fit_from_rows, predictor_stage
 from hedonic.operators.splitting import three_way_side
 from hedonic.operators.vocabulary import Vocabulary, learn_vocabulary
 from hedonic.schema import DEFAULT_SPEC, FeatureSpec
 from hedonic.storage import path_exists
 
+SIDES = ("fit", "validation", "holdout")
+TRAIN = ("fit", "validation")
+
 
 @dataclass
 class PriceModel:
-    """A fitted scoring pipeline: keep-mode indexer, one-hot encoder, assembler, regressor."""
+    """Vocabularies, linear fit and the scoring pipeline built from them."""
 
-    pipeline: PipelineModel
+    vocab: Vocabulary
+    fit: LinearFit
     spec: FeatureSpec = DEFAULT_SPEC
+    pipeline: PipelineModel | None = field(default=None)
 
-    @classmethod
-    def from_parts(
-        cls, vocab: Vocabulary, regression: LinearRegressionModel, rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC
-    ) -> "PriceModel":
-        """Chain the stages. ``rows`` only lends its schema to fit the encoder; it is not scanned."""
-        indexers = vocab.indexers(spec)
-        encoder = fit_one_hot(vocab.index(rows, spec), spec)
-        stages = [*indexers, encoder, feature_assembler(spec), regression]
-        return cls(PipelineModel(stages), spec)
-
-    @property
-    def indexers(self) -> list[StringIndexerModel]:
-        return [s for s in self.pipeline.stages if isinstance(s, StringIndexerModel)]
-
-    @property
-    def regression(self) -> LinearRegressionModel:
-        return self.pipeline.stages[-1]
-
-    @property
-    def vocabulary(self) -> Vocabulary:
-        stages = self.indexers
-        return Vocabulary(tuple(s.getInputCol() for s in stages), tuple(tuple(s.labels) for s in stages))
+    def __post_init__(self) -> None:
+        if self.pipeline is None:
+            stages = [*self.vocab.indexers(self.spec), predictor_stage(self.fit, self.vocab, self.spec)]
+            self.pipeline = PipelineModel(stages)
 
     def transform(self, df: DataFrame) -> DataFrame:
-        """All pipeline columns added to ``df``; rows with a null numeric input make this fail."""
+        """Index columns and the prediction added to ``df``; a null numeric input raises."""
         return self.pipeline.transform(df)
 
     def predict(self, df: DataFrame, keep: list[str], prediction: str | None = None) -> DataFrame:
         """``keep`` columns plus the prediction (renamed if asked)."""
-        name = prediction or self.spec.prediction_col
         scored = self.pipeline.transform(df)
-        return scored.select(*keep, F.col(self.spec.prediction_col).alias(name))
+        return scored.select(*keep, F.col(self.spec.prediction_col).alias(prediction or self.spec.prediction_col))
 
     def coefficients(self, spark: SparkSession) -> DataFrame:
-        return coefficient_table(spark, self.regression, self.vocabulary, self.spec)
+        return coefficient_table(spark, self.fit, self.vocab, self.spec)
 
     def layout(self, spark: SparkSession) -> DataFrame:
-        return feature_layout(spark, self.vocabulary, self.spec)
+        return feature_layout(spark, self.vocab, self.spec)
 
     def save(self, spark: SparkSession, path: str, overwrite: bool = False) -> str:
-        """Write the pipeline folder; an existing folder is an error unless ``overwrite``."""
+        """Write the model folder; an existing folder is an error unless ``overwrite``."""
         if not overwrite and path_exists(spark, path):
             raise FileExistsError(f"model folder {path} exists; pass overwrite=True to replace it")
         writer = self.pipeline.write()
         if overwrite:
             writer = writer.overwrite()
-        writer.save(path)
+        writer.save(f"{path}/pipeline")
+        self.coefficients(spark).coalesce(1).write.mode("overwrite" if overwrite else "errorifexists").parquet(
+            f"{path}/coefficients"
+        )
         return path
 
     @classmethod
-    def load(cls, path: str, spec: FeatureSpec = DEFAULT_SPEC) -> "PriceModel":
-        return cls(PipelineModel.load(path), spec)
+    def load(cls, spark: SparkSession, path: str, spec: FeatureSpec = DEFAULT_SPEC) -> "PriceModel":
+        """Read a model folder; scoring uses the stored pipeline as written."""
+        pipeline = PipelineModel.load(f"{path}/pipeline")
+        indexers = [s for s in pipeline.stages if isinstance(s, StringIndexerModel)]
+        vocab = Vocabulary(tuple(s.getInputCol() for s in indexers), tuple(tuple(s.labels) for s in indexers))
+        fit = fit_from_rows(spark.read.parquet(f"{path}/coefficients").collect())
+        return cls(vocab, fit, spec, pipeline)
+
+
+@dataclass
+class TrainingData:
+    """Clean rows with their split side, the learned vocabulary and per-side moments."""
+
+    sided: DataFrame
+    vocab: Vocabulary
+    moments: dict[str, Moments]
+    spec: FeatureSpec = DEFAULT_SPEC
+
+    def rows(self, *sides: str) -> DataFrame:
+        return self.sided.where(F.col("side").isin(*sides))
 
+    def pooled(self, *sides: str) -> Moments:
+        out = self.moments[sides[0]]
+        for s in sides[1:]:
+            out = out.combine(self.moments[s])
+        return out
 
-def training_frame(clean: DataFrame, vocab: Vocabulary, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """(key, side, label, features) for clean rows, split fit/validation/holdout by key hash.
+    def count(self, *sides: str) -> int:
+        return sum(self.moments[s].n for s in sides)
 
-    A compact frame: the sparse feature vector has at most 4 + 3 non-zeros, so
-    it is cheap to keep cached while many candidate models are fitted.
+    def fit(self, reg_param: float, elastic_net_param: float, sides: tuple[str, ...] = TRAIN) -> PriceModel:
+        return PriceModel(self.vocab, solve(self.pooled(*sides), reg_param, elastic_net_param), self.spec)
+
+
+def prepare_training(sales: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> TrainingData:
+    """Clean, learn vocabularies on all clean rows, split, and summarize each side.
+
+    The compact (side, label, features) frame is cached only while its moments
+    are computed.
     """
+    clean = clean_rows(sales, spec)
+    vocab = learn_vocabulary(clean, spec)
     sided = clean.withColumn("side", three_way_side(F.col(spec.key)))
-    assembled = assemble(sided, vocab, spec)
-    return assembled.select(
-        spec.key, "side", F.col(spec.label).cast("double").alias(spec.label), spec.features_col
-    )
+    frame = assemble(sided, vocab, spec).select(
+        "side", F.col(spec.label).cast("double").alias(spec.label), spec.features_col
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        moments = moments_by_side(frame, SIDES, spec.features_col, spec.label)
+    finally:
+        frame.unpersist()
+    return TrainingData(sided, vocab, moments, spec)
 
 
 def fit_price_model(
@@ -104,17 +139,11 @@ def fit_price_model(
     reg_param: float,
     elastic_net_param: float,
     spec: FeatureSpec = DEFAULT_SPEC,
-    train_sides: tuple[str, ...] = ("fit", "validation"),
-) -> tuple[PriceModel, DataFrame]:
-    """Learn vocabularies on all clean rows and fit one setting on the ``train_sides`` rows.
-
-    Returns the model and the training frame (every clean row, with its side).
-    """
-    clean = clean_rows(sales, spec)
-    vocab = learn_vocabulary(clean, spec)
-    frame = training_frame(clean, vocab, spec)
-    regression = fit_linear(frame.where(F.col("side").isin(*train_sides)), reg_param, elastic_net_param, spec)
-    return PriceModel.from_parts(vocab, regression, clean, spec), frame
+    train_sides: tuple[str, ...] = TRAIN,
+) -> tuple[PriceModel, TrainingData]:
+    """Fit one (λ, α) setting on the ``train_sides`` rows; vocabularies come from all clean rows."""
+    data = prepare_training(sales, spec)
+    return data.fit(reg_param, elastic_net_param, train_sides), data
 
 
 def score_rows(model: PriceModel, rows: DataFrame, keep: list[str]) -> DataFrame:

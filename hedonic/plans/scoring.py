@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from hedonic.operators.cleaning import scorable_rows
 from hedonic.operators.regression import RIDGE
-from hedonic.plans.model import PriceModel, fit_price_model
-from hedonic.plans.training import TRAIN
+from hedonic.plans.model import TRAIN, PriceModel, fit_price_model
 from hedonic.schema import DEFAULT_SPEC, FeatureSpec
 from hedonic.storage import new_output_path, read_table
 
@@ -39,7 +38,7 @@ def train_and_save_ridge(sales: DataFrame, model_path: str, spec: FeatureSpec =
 
 def batch_score_job(sales: DataFrame, model_path: str, out_path: str) -> DataFrame:
     """Load a saved model, score the sales and write the scored table; returns the written table."""
-    model = PriceModel.load(model_path)
+    model = PriceModel.load(sales.sparkSession, model_path)
     score_sales(model, sales).write.parquet(out_path)
     return sales.sparkSession.read.parquet(out_path)
 
@@ -74,7 +73,7 @@ def save_reload_job(sales: DataFrame, model_path: str, overwrite: bool = False)
     """
     model, _ = fit_price_model(sales, *RIDGE, DEFAULT_SPEC, TRAIN)
     model.save(sales.sparkSession, model_path, overwrite=overwrite)
-    loaded = PriceModel.load(model_path)
+    loaded = PriceModel.load(sales.sparkSession, model_path)
     rows = scorable_rows(sales)
     before = model.predict(rows, [*rows.columns], "prediction_before")
     both = loaded.predict(before, ["id", "prediction_before"], "prediction_after")

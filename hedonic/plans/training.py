@@ -5,28 +5,23 @@ present), learns the category vocabularies on all of them, and splits them by
 a salted hash of the house id into fit (about 64%), validation (16%) and
 holdout (20%) rows. "Training rows" are fit plus validation.
 
-The tuning jobs cache one compact frame (key, side, label, sparse features),
-fit every grid point as concurrent single-pass Spark jobs over it, and score
-all candidates over the evaluation rows in one more pass. Only moments,
-coefficients and metrics reach the driver.
+The data is summarized once per job into per-side moments; every candidate
+is then solved and scored on the driver from those moments. Jobs that return
+per-row predictions score the rows with the model's pipeline.
 """
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedonic.operators.cleaning import clean_rows
 from hedonic.operators.evaluation import regression_metrics
-from hedonic.operators.regression import ELASTIC_NET, LASSO, RIDGE, fit_linear
-from hedonic.operators.tuning import GridPoint, best_index, collect_grid, evaluate_grid, fit_grid, side
-from hedonic.operators.vocabulary import learn_vocabulary
-from hedonic.plans.model import PriceModel, fit_price_model, training_frame
+from hedonic.operators.regression import ELASTIC_NET, LASSO, RIDGE
+from hedonic.operators.tuning import GridPoint, best_index, collect_grid, evaluate_grid, fit_grid
+from hedonic.plans.model import TRAIN, PriceModel, TrainingData, fit_price_model, prepare_training
 from hedonic.schema import DEFAULT_SPEC, FeatureSpec
 from hedonic.storage import new_output_path, read_table
 
-TRAIN = ("fit", "validation")
 METRICS_SCHEMA = (
     "reg_param DOUBLE, elastic_net_param DOUBLE, n_train BIGINT, n_holdout BIGINT, "
     "holdout_r2 DOUBLE, holdout_rmse DOUBLE"
@@ -45,14 +40,14 @@ def _grid(spark: SparkSession, data_dir: str) -> list[GridPoint]:
 
 def holdout_predictions(sales: DataFrame, setting: tuple[float, float], spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """(id, label, prediction) for holdout rows, from a model fitted on the training rows."""
-    model, frame = fit_price_model(sales, setting[0], setting[1], spec, TRAIN)
-    scored = model.regression.transform(side(frame, "holdout"))
-    return scored.select(spec.key, F.col(spec.label).alias("label"), spec.prediction_col)
+    model, data = fit_price_model(sales, setting[0], setting[1], spec, TRAIN)
+    rows = data.rows("holdout").withColumn("label", F.col(spec.label).cast("double"))
+    return model.predict(rows, [spec.key, "label"])
 
 
 def ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Intercept and coefficients of the ridge model (λ = 1, α = 0), one row per feature position."""
-    model, _ = fit_price_model(_sales(spark, data_dir), *RIDGE, DEFAULT_SPEC, TRAIN)
+    model, _ = fit_price_model(_sales(spark, data_dir), *RIDGE)
     return model.coefficients(spark)
 
 
@@ -96,40 +91,15 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return holdout_metrics_job(_sales(spark, data_dir), new_output_path(spark, "holdout-metrics"))
 
 
-class TuningFrame:
-    """The cached (key, side, label, features) frame of one training run.
-
-    Use as a context manager: the cache is released on exit.
-    """
-
-    def __init__(self, sales: DataFrame, spec: FeatureSpec = DEFAULT_SPEC):
-        self.spec = spec
-        self.clean = clean_rows(sales, spec)
-        self.vocab = learn_vocabulary(self.clean, spec)
-        self.frame = training_frame(self.clean, self.vocab, spec).persist(StorageLevel.MEMORY_AND_DISK)
-
-    def __enter__(self) -> "TuningFrame":
-        return self
-
-    def __exit__(self, *exc) -> None:
-        self.frame.unpersist()
-
-    def rows(self, *sides: str) -> DataFrame:
-        return side(self.frame, *sides)
-
-    def counts(self) -> dict[str, int]:
-        """Rows per side, computed in the pass that fills the cache."""
-        return {r["side"]: int(r["count"]) for r in self.frame.groupBy("side").count().collect()}
-
-
-def parameter_sweep_job(sales: DataFrame, grid: list[GridPoint], parallelism: int = 8) -> DataFrame:
+def parameter_sweep_job(sales: DataFrame, grid: list[GridPoint]) -> DataFrame:
     """Fit every grid point on the fit rows; report each model's RMSE over the fit rows."""
-    spark = sales.sparkSession
-    with TuningFrame(sales) as tf:
-        models = fit_grid(tf.rows("fit"), grid, tf.spec, parallelism)
-        scores = evaluate_grid(tf.rows("fit"), models, tf.spec)
+    data = prepare_training(sales)
+    fits = fit_grid(data.moments["fit"], grid)
+    scores = evaluate_grid(fits, data.moments["fit"])
     rows = [(p.grid_point, p.reg_param, p.elastic_net_param, s.rmse) for p, s in zip(grid, scores)]
-    return spark.createDataFrame(rows, "grid_point INT, reg_param DOUBLE, elastic_net_param DOUBLE, fit_rmse DOUBLE")
+    return sales.sparkSession.createDataFrame(
+        rows, "grid_point INT, reg_param DOUBLE, elastic_net_param DOUBLE, fit_rmse DOUBLE"
+    )
 
 
 def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -137,14 +107,12 @@ def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
     return parameter_sweep_job(_sales(spark, data_dir), _grid(spark, data_dir))
 
 
-def validation_scores_job(sales: DataFrame, grid: list[GridPoint], parallelism: int = 8) -> DataFrame:
+def validation_scores_job(sales: DataFrame, grid: list[GridPoint]) -> DataFrame:
     """Validation R² of every grid point fitted on the fit rows, as the tuner ranks them."""
-    spark = sales.sparkSession
-    with TuningFrame(sales) as tf:
-        models = fit_grid(tf.rows("fit"), grid, tf.spec, parallelism)
-        scores = evaluate_grid(tf.rows("validation"), models, tf.spec)
+    data = prepare_training(sales)
+    scores = evaluate_grid(fit_grid(data.moments["fit"], grid), data.moments["validation"])
     rows = [(p.grid_point, s.r2) for p, s in zip(grid, scores)]
-    return spark.createDataFrame(rows, "grid_point INT, validation_r2 DOUBLE")
+    return sales.sparkSession.createDataFrame(rows, "grid_point INT, validation_r2 DOUBLE")
 
 
 def train_validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -152,14 +120,12 @@ def train_validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation_scores_job(_sales(spark, data_dir), _grid(spark, data_dir))
 
 
-def grid_holdout_job(sales: DataFrame, grid: list[GridPoint], parallelism: int = 8) -> DataFrame:
+def grid_holdout_job(sales: DataFrame, grid: list[GridPoint]) -> DataFrame:
     """Holdout R² and RMSE of every grid point fitted on all training rows."""
-    spark = sales.sparkSession
-    with TuningFrame(sales) as tf:
-        models = fit_grid(tf.rows(*TRAIN), grid, tf.spec, parallelism)
-        scores = evaluate_grid(tf.rows("holdout"), models, tf.spec)
+    data = prepare_training(sales)
+    scores = evaluate_grid(fit_grid(data.pooled(*TRAIN), grid), data.moments["holdout"])
     rows = [(p.grid_point, s.r2, s.rmse) for p, s in zip(grid, scores)]
-    return spark.createDataFrame(rows, "grid_point INT, holdout_r2 DOUBLE, holdout_rmse DOUBLE")
+    return sales.sparkSession.createDataFrame(rows, "grid_point INT, holdout_r2 DOUBLE, holdout_rmse DOUBLE")
 
 
 def grid_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -167,26 +133,23 @@ def grid_holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_holdout_job(_sales(spark, data_dir), _grid(spark, data_dir))
 
 
-def select_and_refit(tf: TuningFrame, grid: list[GridPoint], parallelism: int = 8):
+def select_and_refit(data: TrainingData, grid: list[GridPoint]):
     """Fit the grid on fit rows, pick the best validation R², refit it on fit plus validation rows.
 
     Returns (chosen point, its validation R², refitted model, its holdout scores).
     """
-    models = fit_grid(tf.rows("fit"), grid, tf.spec, parallelism)
-    validation = evaluate_grid(tf.rows("validation"), models, tf.spec)
+    validation = evaluate_grid(fit_grid(data.moments["fit"], grid), data.moments["validation"])
     best = best_index(grid, [s.r2 for s in validation])
     point = grid[best]
-    refit = fit_linear(tf.rows(*TRAIN), point.reg_param, point.elastic_net_param, tf.spec)
-    holdout = evaluate_grid(tf.rows("holdout"), [refit], tf.spec)[0]
-    return point, validation[best].r2, refit, holdout
+    model = data.fit(point.reg_param, point.elastic_net_param, TRAIN)
+    holdout = evaluate_grid([model.fit], data.moments["holdout"])[0]
+    return point, validation[best].r2, model, holdout
 
 
-def best_model_selection_job(sales: DataFrame, grid: list[GridPoint], parallelism: int = 8) -> DataFrame:
+def best_model_selection_job(sales: DataFrame, grid: list[GridPoint]) -> DataFrame:
     """The winning setting, its validation R² and the holdout R² of its refit."""
-    spark = sales.sparkSession
-    with TuningFrame(sales) as tf:
-        point, validation_r2, _, holdout = select_and_refit(tf, grid, parallelism)
-    return spark.createDataFrame(
+    point, validation_r2, _, holdout = select_and_refit(prepare_training(sales), grid)
+    return sales.sparkSession.createDataFrame(
         [(point.reg_param, point.elastic_net_param, validation_r2, holdout.r2)],
         "reg_param DOUBLE, elastic_net_param DOUBLE, validation_r2 DOUBLE, holdout_r2 DOUBLE",
     )
@@ -202,7 +165,6 @@ def train_job(
     grid: list[GridPoint],
     model_path: str,
     metrics_path: str,
-    parallelism: int = 8,
     overwrite: bool = False,
     spec: FeatureSpec = DEFAULT_SPEC,
 ) -> DataFrame:
@@ -212,14 +174,12 @@ def train_job(
     n_train (fit plus validation rows), n_holdout, holdout_r2, holdout_rmse.
     """
     spark = sales.sparkSession
-    with TuningFrame(sales, spec) as tf:
-        counts = tf.counts()
-        point, _, refit, holdout = select_and_refit(tf, grid, parallelism)
-        model = PriceModel.from_parts(tf.vocab, refit, tf.clean, spec)
+    data = prepare_training(sales, spec)
+    point, _, model, holdout = select_and_refit(data, grid)
     model.save(spark, model_path, overwrite=overwrite)
-    n_train = counts.get("fit", 0) + counts.get("validation", 0)
     metrics = spark.createDataFrame(
-        [(point.reg_param, point.elastic_net_param, n_train, holdout.n, holdout.r2, holdout.rmse)], METRICS_SCHEMA
+        [(point.reg_param, point.elastic_net_param, data.count(*TRAIN), holdout.n, holdout.r2, holdout.rmse)],
+        METRICS_SCHEMA,
     )
     metrics.write.parquet(metrics_path)
     return spark.read.parquet(metrics_path)
@@ -229,3 +189,8 @@ def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, tune over the 72-point grid, evaluate on the holdout and save the price model."""
     run = new_output_path(spark, "train-price-model")
     return train_job(_sales(spark, data_dir), _grid(spark, data_dir), f"{run}/model", f"{run}/metrics")
+
+
+def load_model(spark: SparkSession, path: str) -> PriceModel:
+    """The model saved by a training job."""
+    return PriceModel.load(spark, path)

@@ -68,7 +68,7 @@ def start_scoring_stream(
 
     The model is loaded here, once, and travels with the query's plan.
     """
-    model = PriceModel.load(model_path)
+    model = PriceModel.load(stream.sparkSession, model_path)
     if policy == ROUTE:
         out = route_messages(model, stream, keys)
         writer = out.writeStream.format("parquet").partitionBy("outcome")
@@ -97,7 +97,7 @@ def start_kafka_scoring_stream(
     Replies carry only ``value`` (no key). Each micro-batch is persisted while
     its two outputs are written, so it is decoded and scored once.
     """
-    model = PriceModel.load(model_path)
+    model = PriceModel.load(stream.sparkSession, model_path)
     routed = route_messages(model, stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
