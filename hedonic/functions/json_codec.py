@@ -57,6 +57,17 @@ def json_object(text: Column) -> Column:
     return F.when(single_object, first)
 
 
+def parse_messages(df: DataFrame, keep: list[str], value_col: str = "value") -> DataFrame:
+    """``keep`` columns plus ``_text`` (the payload as text) and ``_obj`` (its parsed object or null).
+
+    The parse sits inside a one-row generator, so filters on decoded fields
+    stop above it and each payload is parsed exactly once.
+    """
+    text = payload_text(F.col(value_col))
+    parsed = F.struct(text.alias("_text"), json_object(text).alias("_obj"))
+    return df.select(*keep, F.inline(F.array(parsed)))
+
+
 def _member(obj: Column, name: str) -> Column:
     return F.variant_get(obj, f"$['{name}']", "variant")
 
@@ -154,9 +165,7 @@ def decode_listings(
 
     ``keep`` names the input columns carried in front of the decoded fields.
     """
-    text = payload_text(F.col(value_col))
-    staged = df.select(*keep, text.alias("_text")).withColumn("_obj", json_object(F.col("_text")))
-    return staged_decode(staged, list(keep), with_any=with_any)
+    return staged_decode(parse_messages(df, list(keep), value_col), list(keep), with_any=with_any)
 
 
 def reject_reason(text: Column, obj: Column, numeric: list[Column]) -> Column:
@@ -182,8 +191,7 @@ def decode_failures(df: DataFrame, value_col: str = "value", key: str = "msg_id"
     Only records holding exactly one JSON object count. ``raw`` is the member's
     value as written, quotes kept.
     """
-    text = payload_text(F.col(value_col))
-    staged = df.select(key, text.alias("_text")).withColumn("_obj", json_object(F.col("_text")))
+    staged = parse_messages(df, [key], value_col)
     members = with_members(staged.where(F.col("_obj").isNotNull()))
     t, o = F.col("_text"), F.col("_obj")
     flagged = members.select(

@@ -25,7 +25,7 @@ from hedonic.operators.vocabulary import category_vocabulary as vocabulary_table
 from hedonic.operators.vocabulary import learn_vocabulary
 from hedonic.schema import DEFAULT_SPEC
 from hedonic.sources.messages import decoded_messages
-from hedonic.storage import read_table
+from hedonic.storage import read_table, spread
 
 
 def _clean_sales(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,7 +64,7 @@ def category_index_keep(spark: SparkSession, data_dir: str) -> DataFrame:
     Null and unseen values get index k of their column; nothing fails.
     """
     vocab = learn_vocabulary(_clean_sales(spark, data_dir))
-    messages = decoded_messages(read_table(spark, data_dir, "listing_messages"))
+    messages = decoded_messages(spread(read_table(spark, data_dir, "listing_messages")))
     spec = DEFAULT_SPEC
     return vocab.index(messages, spec).select("msg_id", *spec.index_cols)
 

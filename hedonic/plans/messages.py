@@ -13,11 +13,11 @@ from hedonic.operators.vocabulary import Vocabulary, category_pairs, learn_vocab
 from hedonic.plans.model import PriceModel
 from hedonic.plans.scoring import train_and_save_ridge
 from hedonic.sources.messages import decoded_messages, payload_as_text
-from hedonic.storage import new_output_path, read_table
+from hedonic.storage import new_output_path, read_table, spread
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "listing_messages")
+    return spread(read_table(spark, data_dir, "listing_messages"))
 
 
 def payload_to_text(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,13 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hedonic.functions.json_codec import (
-    encode_reply,
-    json_object,
-    payload_text,
-    reject_reason,
-    staged_decode,
-)
+from hedonic.functions.json_codec import encode_reply, parse_messages, reject_reason, staged_decode
 from hedonic.plans.model import PriceModel
 from hedonic.schema import DEFAULT_SPEC, LISTING_COLUMNS
 
@@ -30,10 +24,7 @@ ROUTED_COLUMNS = ("msg_id", "outcome", "id", "prediction", "value", "reason", "r
 
 def classify_messages(messages: DataFrame, keys: tuple[str, ...] = ("msg_id",)) -> DataFrame:
     """Record keys, the raw payload, the 21 decoded fields and the reject reason (null when scorable)."""
-    text = payload_text(F.col("value"))
-    staged = messages.select(*keys, F.col("value").alias("raw"), text.alias("_text")).withColumn(
-        "_obj", json_object(F.col("_text"))
-    )
+    staged = parse_messages(messages.withColumn("raw", F.col("value")), [*keys, "raw"])
     decoded = staged_decode(staged, [*keys, "raw", "_text", "_obj"])
     numeric = [F.col(c) for c in DEFAULT_SPEC.numeric]
     reason = reject_reason(F.col("_text"), F.col("_obj"), numeric)

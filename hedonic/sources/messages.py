@@ -37,8 +37,9 @@ def kafka_stream(
 
     A new query starts at the latest offset unless told otherwise; a restarted
     query resumes from its checkpoint. Extra ``options`` (for example
-    ``maxOffsetsPerTrigger``) pass through. ``msg_id`` is derived from the
-    partition and offset so every record has a stable identity.
+    ``maxOffsetsPerTrigger``, or ``minPartitions`` to split offset ranges
+    over more tasks without a shuffle) pass through. ``msg_id`` is derived
+    from the partition and offset so every record has a stable identity.
     """
     reader = (
         spark.readStream.format("kafka")
@@ -60,15 +61,20 @@ def kafka_stream(
     )
 
 
-def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def table_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, parallelism: int | None = None
+) -> DataFrame:
     """Read an exported topic (Parquet files with the record columns) as a file stream.
 
-    ``path`` may be a folder, or a single file given as a glob pattern.
+    ``path`` may be a folder, or a single file given as a glob pattern. With
+    ``parallelism``, each micro-batch is spread round-robin over that many
+    tasks, for exports stored as a few large files (decoding is CPU-bound).
     """
     reader = spark.readStream.schema(MESSAGE_COLUMNS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    stream = reader.parquet(path)
+    return stream.repartition(parallelism) if parallelism else stream
 
 
 def as_stream_path(path: str) -> str:

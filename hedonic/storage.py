@@ -64,3 +64,17 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     return bool(fs.exists(hpath))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's parallelism when the input has fewer splits.
+
+    For CPU-heavy, row-local work (decoding JSON messages) on a table stored
+    in a few large row groups. Inputs that already have at least as many
+    splits as the session has cores are returned unchanged, so large tables
+    are never shuffled for this.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)

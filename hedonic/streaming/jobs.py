@@ -27,7 +27,8 @@ from hedonic.streaming.scoring import (
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_stream(spark, as_stream_path(table_path(data_dir, "listing_messages")))
+    path = as_stream_path(table_path(data_dir, "listing_messages"))
+    return table_stream(spark, path, parallelism=spark.sparkContext.defaultParallelism)
 
 
 def scoring_run(spark: SparkSession, data_dir: str, name: str) -> str:
