@@ -13,7 +13,7 @@ from hedonic.functions.hashing import hash_bucket
 from hedonic.operators.cleaning import clean_rows, rejected_training_rows
 from hedonic.operators.encoding import (
     assemble,
-    encode_categoricals,
+    encode_categoricals as strict_encode,
     encode_keep,
     feature_layout,
     strict_indexer,
@@ -83,10 +83,10 @@ def category_index_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     return strict_indexer(spec).fit(rows).transform(rows).select(spec.key, *spec.index_cols)
 
 
-def encode_categoricals_query(spark: SparkSession, data_dir: str) -> DataFrame:
+def encode_categoricals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Strictly index and one-hot encode the categories in one step (blocks k − 1 wide)."""
     spec = DEFAULT_SPEC
-    encoded = encode_categoricals(_strict_rows(spark, data_dir), spec).select(spec.key, *spec.vector_cols)
+    encoded = strict_encode(_strict_rows(spark, data_dir), spec).select(spec.key, *spec.vector_cols)
     return vectors_as_arrays(encoded, spec.vector_cols)
 
 
@@ -196,3 +196,64 @@ SELECT id,
             ELSE 'fit' END AS side
 FROM ({_CLEAN_SALES_SQL})
 """
+
+_ONE_HOT_BLOCKS_SQL = """
+WITH clean AS ({clean}),
+vocab AS ({vocab}),
+sizes AS (SELECT column_name, COUNT(*) AS k FROM vocab GROUP BY column_name)
+SELECT c.id,
+       c.bedrooms, c.bathrooms, c.sqft_living, c.floors,
+       list_transform(range((SELECT k FROM sizes WHERE column_name = 'grade')),
+                      lambda i: CASE WHEN i = g.idx THEN 1.0 ELSE 0.0 END) AS grade_vector,
+       list_transform(range((SELECT k FROM sizes WHERE column_name = 'condition')),
+                      lambda i: CASE WHEN i = n.idx THEN 1.0 ELSE 0.0 END) AS condition_vector,
+       list_transform(range((SELECT k FROM sizes WHERE column_name = 'zipcode')),
+                      lambda i: CASE WHEN i = z.idx THEN 1.0 ELSE 0.0 END) AS zipcode_vector
+FROM clean c
+LEFT JOIN vocab g ON g.column_name = 'grade' AND g.value = CAST(c.grade AS VARCHAR)
+LEFT JOIN vocab n ON n.column_name = 'condition' AND n.value = CAST(c.condition AS VARCHAR)
+LEFT JOIN vocab z ON z.column_name = 'zipcode' AND z.value = CAST(c.zipcode AS VARCHAR)
+"""
+
+ONE_HOT_ENCODE_SQL = f"""
+SELECT id, CAST(grade_vector AS DOUBLE[]) AS grade_vector, CAST(condition_vector AS DOUBLE[]) AS condition_vector,
+       CAST(zipcode_vector AS DOUBLE[]) AS zipcode_vector
+FROM ({_ONE_HOT_BLOCKS_SQL.format(clean=_CLEAN_SALES_SQL, vocab=CATEGORY_VOCABULARY_SQL)})
+"""
+
+ASSEMBLE_FEATURES_SQL = f"""
+SELECT id,
+       CAST(list_concat([CAST(bedrooms AS DOUBLE), bathrooms, CAST(sqft_living AS DOUBLE), floors],
+                        grade_vector, condition_vector, zipcode_vector) AS DOUBLE[]) AS features
+FROM ({_ONE_HOT_BLOCKS_SQL.format(clean=_CLEAN_SALES_SQL, vocab=CATEGORY_VOCABULARY_SQL)})
+"""
+
+_STRICT_ROWS_SQL = "SELECT * FROM house_sales WHERE grade IS NOT NULL AND condition IS NOT NULL AND zipcode IS NOT NULL"
+
+_STRICT_VOCABULARY_SQL = CATEGORY_VOCABULARY_SQL.replace(_CLEAN_SALES_SQL, _STRICT_ROWS_SQL)
+
+CATEGORY_INDEX_STRICT_SQL = f"""
+WITH rows AS ({_STRICT_ROWS_SQL}), vocab AS ({_STRICT_VOCABULARY_SQL})
+SELECT r.id, CAST(g.idx AS DOUBLE) AS grade_index, CAST(n.idx AS DOUBLE) AS condition_index,
+       CAST(z.idx AS DOUBLE) AS zipcode_index
+FROM rows r
+JOIN vocab g ON g.column_name = 'grade' AND g.value = CAST(r.grade AS VARCHAR)
+JOIN vocab n ON n.column_name = 'condition' AND n.value = CAST(r.condition AS VARCHAR)
+JOIN vocab z ON z.column_name = 'zipcode' AND z.value = CAST(r.zipcode AS VARCHAR)
+"""
+
+ENCODE_CATEGORICALS_SQL = f"""
+WITH rows AS ({_STRICT_ROWS_SQL}), vocab AS ({_STRICT_VOCABULARY_SQL}),
+sizes AS (SELECT column_name, COUNT(*) AS k FROM vocab GROUP BY column_name)
+SELECT r.id,
+       CAST(list_transform(range((SELECT k FROM sizes WHERE column_name = 'grade') - 1),
+                           lambda i: CASE WHEN i = g.idx THEN 1.0 ELSE 0.0 END) AS DOUBLE[]) AS grade_vector,
+       CAST(list_transform(range((SELECT k FROM sizes WHERE column_name = 'condition') - 1),
+                           lambda i: CASE WHEN i = n.idx THEN 1.0 ELSE 0.0 END) AS DOUBLE[]) AS condition_vector,
+       CAST(list_transform(range((SELECT k FROM sizes WHERE column_name = 'zipcode') - 1),
+                           lambda i: CASE WHEN i = z.idx THEN 1.0 ELSE 0.0 END) AS DOUBLE[]) AS zipcode_vector
+FROM rows r
+JOIN vocab g ON g.column_name = 'grade' AND g.value = CAST(r.grade AS VARCHAR)
+JOIN vocab n ON n.column_name = 'condition' AND n.value = CAST(r.condition AS VARCHAR)
+JOIN vocab z ON z.column_name = 'zipcode' AND z.value = CAST(r.zipcode AS VARCHAR)
+"""

@@ -61,13 +61,13 @@ def stream_quarantine_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_record_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
     """Records on the topic, and how many the stream answered or rejected."""
     run = scoring_run(spark, data_dir, "stream-accounting")
-    out = spark.read.parquet(f"{run}/out")
-    n_records = read_table(spark, data_dir, "listing_messages").agg(F.count(F.lit(1)).alias("n_records"))
-    outcomes = out.agg(
-        F.count(F.when(F.col("outcome") == F.lit("reply"), F.lit(1))).alias("n_replies"),
-        F.count(F.when(F.col("outcome") == F.lit("reject"), F.lit(1))).alias("n_rejects"),
+    n_records = read_table(spark, data_dir, "listing_messages").count()
+    outcomes = spark.read.parquet(f"{run}/out").groupBy("outcome").count().collect()
+    by_outcome = {r["outcome"]: int(r["count"]) for r in outcomes}
+    return spark.createDataFrame(
+        [(n_records, by_outcome.get("reply", 0), by_outcome.get("reject", 0))],
+        "n_records BIGINT, n_replies BIGINT, n_rejects BIGINT",
     )
-    return n_records.crossJoin(outcomes)
 
 
 def stream_decode_listings(spark: SparkSession, data_dir: str) -> DataFrame:
