@@ -38,11 +38,13 @@ def _grid(spark: SparkSession, data_dir: str) -> list[GridPoint]:
     return collect_grid(read_table(spark, data_dir, "tuning_grid"))
 
 
-def holdout_predictions(sales: DataFrame, setting: tuple[float, float], spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """(id, label, prediction) for holdout rows, from a model fitted on the training rows."""
+def holdout_predictions(
+    sales: DataFrame, setting: tuple[float, float], spec: FeatureSpec = DEFAULT_SPEC, extra: tuple[str, ...] = ()
+) -> DataFrame:
+    """(id, label, prediction, extra…) for holdout rows, from a model fitted on the training rows."""
     model, data = fit_price_model(sales, setting[0], setting[1], spec, TRAIN)
     rows = data.rows("holdout").withColumn("label", F.col(spec.label).cast("double"))
-    return model.predict(rows, [spec.key, "label"])
+    return model.predict(rows, [spec.key, "label", *extra])
 
 
 def ridge_fit(spark: SparkSession, data_dir: str) -> DataFrame:
