@@ -213,6 +213,11 @@ def decode_failures(df: DataFrame, value_col: str = "value", key: str = "msg_id"
     return exploded.select(key, F.col("f.field").alias("field"), F.col("f.raw").alias("raw"))
 
 
+def reply_struct(key: Column, prediction: Column) -> Column:
+    """The reply record: key then prediction, in that order."""
+    return F.struct(key.alias("id"), prediction.alias("prediction"))
+
+
 def encode_reply(key: Column, prediction: Column) -> Column:
     """JSON reply text: {"id": …, "prediction": …} with null members left out.
 
@@ -220,4 +225,4 @@ def encode_reply(key: Column, prediction: Column) -> Column:
     (1.23456789E7 from 10^7 up or below 10^-3, else 221900.0); NaN and the
     infinities are written as strings.
     """
-    return F.to_json(F.struct(key.alias("id"), prediction.alias("prediction")))
+    return F.to_json(reply_struct(key, prediction))

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
+from hedonic.functions.json_codec import reply_struct
 from hedonic.schema import UNUSED_COLUMNS
 
 
@@ -28,5 +28,5 @@ def struct_flatten(df: DataFrame, struct_col: str, keep: tuple[str, ...] = ()) -
 
 
 def struct_pack(key: Column, prediction: Column) -> Column:
-    """The reply struct: key then prediction, in that order."""
-    return F.struct(key.alias("id"), prediction.alias("prediction"))
+    """The reply struct: key then prediction, in that order (what the reply JSON encodes)."""
+    return reply_struct(key, prediction)
