@@ -16,7 +16,7 @@ from hedonic.operators.tuning import collect_grid
 from hedonic.operators.vocabulary import MAX_VOCABULARY
 from hedonic.sources.csv_files import csv_scan, inferred_schema, schema_drift, type_name
 from hedonic.sources.exports import classify_lines, line_audit, quarantined_lines, typed_sales
-from hedonic.schema import DEFAULT_SPEC
+from hedonic.schema import DEFAULT_SPEC, LISTING_FIELDS
 from hedonic.sources.messages import decoded_messages
 from hedonic.storage import new_output_path, read_table
 
@@ -101,3 +101,66 @@ def category_match(sales_csv: DataFrame, messages: DataFrame) -> DataFrame:
     ).first()
     rows = [(c, types.get(c), len(vocab[c]), int(counts[c])) for c in columns]
     return spark.createDataFrame(rows, "column_name STRING, inferred_type STRING, n_vocab BIGINT, n_records_matched BIGINT")
+
+
+# DuckDB reference SQL: the export lines classified with the same rules, per file and per valid line.
+
+def _classified_lines_sql() -> str:
+    unquote = "lambda c: CASE WHEN regexp_full_match(c, '\".*\"') THEN c[2:-2] ELSE c END"
+    picks, checks, values = [], [], []
+    for name, _ in LISTING_FIELDS:
+        type_name = "DOUBLE" if name == "price" else dict(LISTING_FIELDS)[name]
+        picks.append(f"cells[list_position(names, '{name}')] AS c_{name}")
+        cell = f"c_{name}"
+        if type_name == "STRING":
+            value = f"NULLIF({cell}, '')"
+        elif type_name == "DATE":
+            value = (
+                f"CASE WHEN regexp_full_match({cell}, '[0-9]{{8}}T000000') "
+                f"THEN CAST(TRY_STRPTIME(substr({cell}, 1, 8), '%Y%m%d') AS DATE) END"
+            )
+        elif type_name == "INT":
+            value = f"CASE WHEN regexp_full_match({cell}, '[+-]?[0-9]+') THEN TRY_CAST({cell} AS INTEGER) END"
+        else:
+            value = (
+                f"CASE WHEN regexp_full_match({cell}, '[+-]?([0-9]+\\.?[0-9]*|\\.[0-9]+)([eE][+-]?[0-9]+)?') "
+                f"THEN TRY_CAST({cell} AS DOUBLE) END"
+            )
+        values.append(f"{value} AS {name}")
+        checks.append(f"({cell} IS NULL OR {cell} = '' OR ({value}) IS NOT NULL)")
+    return f"""
+WITH lines AS (
+    SELECT file_name, line_no, regexp_replace(line, '\\r$', '') AS text FROM sale_exports
+),
+headers AS (SELECT file_name, text AS header FROM lines WHERE line_no = 0),
+split AS (
+    SELECT l.file_name, l.line_no, l.text, h.header,
+           list_transform(string_split(l.text, ','), {unquote}) AS cells,
+           list_transform(string_split(h.header, ','), {unquote}) AS names
+    FROM lines l LEFT JOIN headers h USING (file_name)
+),
+picked AS (SELECT file_name, line_no, text, header, len(cells) AS width, {", ".join(picks)} FROM split),
+judged AS (
+    SELECT *, {", ".join(values)},
+           CASE WHEN text = '' THEN 'blank'
+                WHEN text = header THEN 'header'
+                WHEN width = {len(LISTING_FIELDS)} AND {" AND ".join(checks)} THEN 'valid'
+                ELSE 'invalid' END AS kind
+    FROM picked
+)
+"""
+
+
+EXPORT_LINE_AUDIT_SQL = _classified_lines_sql() + """
+SELECT file_name, COUNT(*) AS n_lines,
+       COUNT(*) FILTER (WHERE kind = 'header') AS n_header,
+       COUNT(*) FILTER (WHERE kind = 'blank') AS n_blank,
+       COUNT(*) FILTER (WHERE kind = 'valid') AS n_valid,
+       COUNT(*) FILTER (WHERE kind = 'invalid') AS n_invalid
+FROM judged GROUP BY file_name
+"""
+
+INGEST_SALE_EXPORTS_SQL = _classified_lines_sql() + f"""
+SELECT file_name, CAST(line_no AS INTEGER) AS line_no, {", ".join(name for name, _ in LISTING_FIELDS)}
+FROM judged WHERE kind = 'valid'
+"""

@@ -7,7 +7,7 @@ import math
 import duckdb
 import pytest
 
-from hedonic.plans import features, messages
+from hedonic.plans import exports, features, messages
 from tests.conftest import DATA_ROOT
 
 PAIRS = [
@@ -22,6 +22,8 @@ PAIRS = [
     (features.assemble_features, features.ASSEMBLE_FEATURES_SQL),
     (features.category_index_strict, features.CATEGORY_INDEX_STRICT_SQL),
     (features.encode_categoricals, features.ENCODE_CATEGORICALS_SQL),
+    (exports.export_line_audit, exports.EXPORT_LINE_AUDIT_SQL),
+    (exports.ingest_sale_exports, exports.INGEST_SALE_EXPORTS_SQL),
 ]
 
 
