@@ -1,11 +1,21 @@
-"""Sufficient statistics of a linear model: count, means and covariance of (features, label).
+"""Sufficient statistics of the price model: count, means and covariance of (features, label).
 
 Least squares with any elastic-net penalty depends on the training rows only
-through these moments. They are computed by Spark in a distributed pass with
-Spark ML's ``Correlation`` (a tree-aggregated Gram matrix, packed upper
-triangle per task) and ``Summarizer`` (means and variances, grouped by split
-side in one job). The result is (d+1)² numbers for d features, whatever the
-number of rows, and a hot category adds nothing to it but one more count.
+through these moments. The features are numeric inputs plus one one-hot block
+per categorical column, so every entry of their Gram matrix is a plain sum:
+
+* numeric × numeric (and × label): sums of products over all rows;
+* numeric × one-hot value v of column c: the sum of the numeric over rows with c = v;
+* value v of c × value w of another column c': the number of rows with (c, c') = (v, w);
+* a value with itself: its count; two values of one column: zero.
+
+One ``GROUPING SETS`` aggregation computes all of them for every split side
+in a single pass: grouped by side; by side and each categorical column; and by
+side and each pair of categorical columns. It is a partial aggregation, so a
+hot category (a zip code with a third of the rows) is pre-summed inside every
+task, and the result has one row per category value or value pair per side,
+bounded by the vocabulary and not by the data. The same pass also yields the
+category counts that order the vocabulary.
 
 Moments of disjoint row sets combine exactly, so training rows (fit plus
 validation) need no extra pass once each side is summarized.
@@ -14,15 +24,19 @@ validation) need no extra pass once each side is summarized.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from itertools import combinations
 
 import numpy as np
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.stat import Correlation, Summarizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# The widest feature vector whose dense covariance is aggregated (as Spark ML's normal-equation solver).
+from hedonic.operators.vocabulary import MAX_VOCABULARY, Vocabulary
+from hedonic.schema import DEFAULT_SPEC, FeatureSpec
+
+# The widest feature vector whose dense covariance is built on the driver.
 MAX_MOMENT_FEATURES = 4096
+# The most aggregate rows (values and value pairs, per side) brought to the driver.
+MAX_MOMENT_ROWS = 5_000_000
 
 
 @dataclass(frozen=True)
@@ -44,8 +58,6 @@ class Moments:
     def combine(self, other: "Moments") -> "Moments":
         """Moments of the union of two disjoint row sets."""
         n = self.n + other.n
-        if n == 0:
-            return self
         if self.n == 0:
             return other
         if other.n == 0:
@@ -60,58 +72,107 @@ class Moments:
         return Moments(0, np.zeros(d + 1), np.zeros((d + 1, d + 1)))
 
 
-def _joined(df: DataFrame, features_col: str, label_col: str) -> DataFrame:
-    assembler = VectorAssembler(inputCols=[features_col, label_col], outputCol="_xy", handleInvalid="error")
-    return assembler.transform(df.select(features_col, F.col(label_col).cast("double").alias(label_col), *[c for c in df.columns if c == "side"]))
+def _sum_name(i: int, j: int | None = None) -> str:
+    return f"_s{i}" if j is None else f"_p{i}_{j}"
 
 
-def _from_parts(n: int, mean: np.ndarray, sample_var: np.ndarray, corr: np.ndarray | None) -> Moments:
-    d1 = len(mean)
-    if n == 0:
-        return Moments.empty(d1 - 1)
-    pop_var = sample_var * ((n - 1) / n) if n > 1 else np.zeros(d1)
-    std = np.sqrt(np.maximum(pop_var, 0.0))
-    live = std > 0
-    cov = np.zeros((d1, d1))
-    if corr is not None:
-        r = np.where(np.isnan(corr), 0.0, corr)
-        cov[np.ix_(live, live)] = r[np.ix_(live, live)] * np.outer(std[live], std[live])
-    np.fill_diagonal(cov, np.where(live, pop_var, 0.0))
-    return Moments(int(n), np.asarray(mean, dtype=float), cov)
-
-
-def moments_by_side(
-    frame: DataFrame, sides: tuple[str, ...], features_col: str = "features", label_col: str = "price"
-) -> dict[str, Moments]:
-    """Moments of (features, label) for each value of the frame's ``side`` column.
-
-    One grouped Summarizer job gives every side's count, means and variances;
-    one Correlation job per side gives its correlation matrix.
+def grouped_sums(rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, by: str = "side") -> DataFrame:
+    """Counts, sums and sums of products of the numeric inputs and label, per grouping set.
+
+    Grouping sets: (by), (by, c) for each categorical c, (by, c, c') for each
+    pair. Category values are grouped as text, as the indexers see them.
     """
-    xy = _joined(frame, features_col, label_col)
-    summary = xy.groupBy("side").agg(Summarizer.metrics("count", "mean", "variance").summary(F.col("_xy")).alias("s"))
-    stats = {r["side"]: r["s"] for r in summary.collect()}
-    width = None
-    out: dict[str, Moments] = {}
-    for side in sides:
-        if side not in stats:
-            continue
-        s = stats[side]
-        mean = s["mean"].toArray()
-        width = len(mean)
-        if width - 1 > MAX_MOMENT_FEATURES:
-            raise ValueError(f"{width - 1} features exceed the {MAX_MOMENT_FEATURES} whose covariance is aggregated")
-        n = int(s["count"])
-        corr = None
-        if n > 1:
-            corr = Correlation.corr(xy.where(F.col("side") == F.lit(side)), "_xy").first()[0].toArray()
-        out[side] = _from_parts(n, mean, s["variance"].toArray(), corr)
-    for side in sides:
-        if side not in out:
-            out[side] = Moments.empty((width or 1) - 1)
-    return out
-
-
-def moments_of(df: DataFrame, features_col: str = "features", label_col: str = "price") -> Moments:
-    """Moments of (features, label) over all rows of ``df``."""
-    return moments_by_side(df.withColumn("side", F.lit("all")), ("all",), features_col, label_col)["all"]
+    cats = list(spec.categorical)
+    base = rows.select(
+        F.col(by).alias("_by"),
+        *[F.col(c).cast("string").alias(c) for c in cats],
+        *[F.col(c).cast("double").alias(f"_v{i}") for i, c in enumerate([*spec.numeric, spec.label])],
+    )
+    m = len(spec.numeric) + 1
+    v = [F.col(f"_v{i}") for i in range(m)]
+    aggs = [F.count(F.lit(1)).alias("_n")]
+    aggs += [F.sum(v[i]).alias(_sum_name(i)) for i in range(m)]
+    aggs += [F.sum(v[i] * v[j]).alias(_sum_name(i, j)) for i in range(m) for j in range(i, m)]
+    flags = [F.grouping(c).alias(f"_g_{c}") for c in cats]
+    sets = [["_by"]] + [["_by", c] for c in cats] + [["_by", a, b] for a, b in combinations(cats, 2)]
+    return base.groupingSets(sets, "_by", *cats).agg(*aggs, *flags)
+
+
+def _vocabulary(rows: list, spec: FeatureSpec) -> Vocabulary:
+    labels = []
+    for c in spec.categorical:
+        totals: dict[str, int] = {}
+        for r in rows:
+            if r[f"_g_{c}"] == 0 and all(r[f"_g_{o}"] == 1 for o in spec.categorical if o != c) and r[c] is not None:
+                totals[r[c]] = totals.get(r[c], 0) + int(r["_n"])
+        labels.append(tuple(v for v, _ in sorted(totals.items(), key=lambda kv: (-kv[1], kv[0]))))
+    if sum(len(x) for x in labels) > MAX_VOCABULARY:
+        raise ValueError(f"vocabulary exceeds {MAX_VOCABULARY} values")
+    return Vocabulary(tuple(spec.categorical), tuple(labels))
+
+
+def _side_moments(rows: list, vocab: Vocabulary, spec: FeatureSpec) -> Moments:
+    """Moments of one side from its aggregate rows (uncentered sums, centered on the driver)."""
+    cats = list(spec.categorical)
+    n_num = len(spec.numeric)
+    m = n_num + 1
+    offsets, pos = {}, n_num
+    for c in cats:
+        offsets[c] = pos
+        pos += vocab.size(c)
+    d = pos
+    if d > MAX_MOMENT_FEATURES:
+        raise ValueError(f"{d} features exceed the {MAX_MOMENT_FEATURES} whose covariance is built")
+    index = {c: {v: i for i, v in enumerate(vocab.labels_of(c))} for c in cats}
+    slot = list(range(n_num)) + [d]
+    total = np.zeros(d + 1)
+    gram = np.zeros((d + 1, d + 1))
+    n = 0
+
+    def position(c: str, value):
+        i = index[c].get(value) if value is not None else None
+        return None if i is None else offsets[c] + i
+
+    for r in rows:
+        grouped = [c for c in cats if r[f"_g_{c}"] == 0]
+        if not grouped:
+            n = int(r["_n"])
+            for i in range(m):
+                total[slot[i]] = r[_sum_name(i)] or 0.0
+                for j in range(i, m):
+                    gram[slot[i], slot[j]] = gram[slot[j], slot[i]] = r[_sum_name(i, j)] or 0.0
+        elif len(grouped) == 1:
+            p = position(grouped[0], r[grouped[0]])
+            if p is None:
+                continue
+            count = float(r["_n"])
+            total[p] = count
+            gram[p, p] = count
+            for i in range(m):
+                gram[p, slot[i]] = gram[slot[i], p] = r[_sum_name(i)] or 0.0
+        else:
+            a, b = grouped
+            pa, pb = position(a, r[a]), position(b, r[b])
+            if pa is None or pb is None:
+                continue
+            gram[pa, pb] = gram[pb, pa] = float(r["_n"])
+    if n == 0:
+        return Moments.empty(d)
+    mean = total / n
+    cov = gram / n - np.outer(mean, mean)
+    cov = (cov + cov.T) / 2.0
+    return Moments(n, mean, cov)
+
+
+def training_moments(
+    rows: DataFrame, sides: tuple[str, ...], spec: FeatureSpec = DEFAULT_SPEC, vocab: Vocabulary | None = None
+) -> tuple[Vocabulary, dict[str, Moments]]:
+    """The vocabulary (learned from all ``rows`` unless given) and the moments of each side, in one pass."""
+    collected = grouped_sums(rows, spec).limit(MAX_MOMENT_ROWS + 1).collect()
+    if len(collected) > MAX_MOMENT_ROWS:
+        raise ValueError(f"more than {MAX_MOMENT_ROWS} category values and pairs; too many to summarize")
+    vocab = vocab or _vocabulary(collected, spec)
+    by_side: dict[str, list] = {}
+    for r in collected:
+        by_side.setdefault(r["_by"], []).append(r)
+    return vocab, {s: _side_moments(by_side.get(s, []), vocab, spec) for s in sides}

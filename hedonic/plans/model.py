@@ -8,17 +8,16 @@ folder on shared storage. That folder is the only artifact that passes from
 training to scoring, and it publishes the vocabularies, the feature layout
 and the coefficients to other jobs.
 
-Training data is summarized once: the clean rows are split by key hash,
-assembled into compact sparse feature vectors, cached, reduced to per-side
-moments (see :mod:`hedonic.operators.moments`) and released. Every fit, grid
-point and metric afterwards works from those moments on the driver.
+Training data is summarized once: the clean rows are split by key hash and
+reduced, in a single grouped aggregation, to the vocabularies and per-side
+moments (see :mod:`hedonic.operators.moments`). Every fit, grid point and
+metric afterwards works from those moments on the driver.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
@@ -26,11 +25,11 @@ from pyspark.sql import functions as F
 
 from hedonic.operators.cleaning import clean_rows, scorable_rows
 from hedonic.operators.elastic_net import LinearFit, solve
-from hedonic.operators.encoding import assemble, feature_layout
-from hedonic.operators.moments import Moments, moments_by_side
+from hedonic.operators.encoding import feature_layout
+from hedonic.operators.moments import Moments, training_moments
 from hedonic.operators.regression import coefficient_table, fit_from_rows, predictor_stage
 from hedonic.operators.splitting import three_way_side
-from hedonic.operators.vocabulary import Vocabulary, learn_vocabulary
+from hedonic.operators.vocabulary import Vocabulary
 from hedonic.schema import DEFAULT_SPEC, FeatureSpec
 from hedonic.storage import path_exists
 
@@ -116,21 +115,9 @@ class TrainingData:
 
 
 def prepare_training(sales: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> TrainingData:
-    """Clean, learn vocabularies on all clean rows, split, and summarize each side.
-
-    The compact (side, label, features) frame is cached only while its moments
-    are computed.
-    """
-    clean = clean_rows(sales, spec)
-    vocab = learn_vocabulary(clean, spec)
-    sided = clean.withColumn("side", three_way_side(F.col(spec.key)))
-    frame = assemble(sided, vocab, spec).select(
-        "side", F.col(spec.label).cast("double").alias(spec.label), spec.features_col
-    ).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        moments = moments_by_side(frame, SIDES, spec.features_col, spec.label)
-    finally:
-        frame.unpersist()
+    """Clean, split, learn vocabularies on all clean rows and summarize each side, in one pass."""
+    sided = clean_rows(sales, spec).withColumn("side", three_way_side(F.col(spec.key)))
+    vocab, moments = training_moments(sided, SIDES, spec)
     return TrainingData(sided, vocab, moments, spec)
 
 

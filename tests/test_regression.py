@@ -174,3 +174,22 @@ def test_selection_prefers_well_separated_best(spark, small):
     assert math.isclose(holdout.r2, 1 - ((y_hold - pred) ** 2).sum() / ((y_hold - y_hold.mean()) ** 2).sum(), rel_tol=1e-9)
     assert holdout.n == len(y_hold)
     assert best_index(grid, [0.5, 0.5, 0.1]) == 0
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_one_pass_moments_match_numpy(spark, folder):
+    from hedonic.operators.cleaning import clean_rows
+    from hedonic.operators.vocabulary import learn_vocabulary
+    from tests.conftest import DATA_ROOT
+
+    sales = read_table(spark, str(DATA_ROOT / folder), "house_sales")
+    data = prepare_training(sales)
+    assert data.vocab == learn_vocabulary(clean_rows(sales))
+    for side in ("fit", "validation", "holdout"):
+        x, y = _arrays(data, (side,))
+        xy = np.column_stack([x, y])
+        m = data.moments[side]
+        assert m.n == len(y)
+        assert np.allclose(m.mean, xy.mean(0), rtol=1e-12, atol=1e-9)
+        scale = np.sqrt(np.outer(xy.var(0), xy.var(0))) + 1e-12
+        assert np.max(np.abs(m.cov - np.cov(xy, rowvar=False, bias=True)) / scale) < 1e-9
