@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.functions.json_codec import decode_listings, payload_text
+from hedonic.storage import path_exists
 
 MESSAGE_COLUMNS = "msg_id BIGINT, topic STRING, kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP, key BINARY, value BINARY"
 
@@ -82,3 +83,29 @@ def as_stream_path(path: str) -> str:
     if path.endswith(".parquet"):
         return f"{path[:-1]}[{path[-1]}]"
     return path
+
+
+def end_positions(topic: DataFrame) -> DataFrame:
+    """(kafka_partition, kafka_offset): the last offset of each partition of a topic table."""
+    return topic.groupBy("kafka_partition").agg(F.max("kafka_offset").alias("kafka_offset"))
+
+
+def start_positions(spark: SparkSession, topic_path: str, checkpoint: str) -> dict[int, int]:
+    """Where a new query on an exported topic starts: the partitions' end offsets when it first starts.
+
+    The positions are written beside the checkpoint the first time, so a
+    restarted query resumes from its checkpoint instead of skipping again.
+    """
+    marker = f"{checkpoint}-start-positions"
+    if not path_exists(spark, marker):
+        end_positions(spark.read.schema(MESSAGE_COLUMNS).parquet(topic_path)).write.parquet(marker)
+    return {int(r["kafka_partition"]): int(r["kafka_offset"]) for r in spark.read.parquet(marker).collect()}
+
+
+def after_positions(stream: DataFrame, positions: dict[int, int]) -> DataFrame:
+    """Records past the given per-partition offsets (all records of partitions not listed)."""
+    if not positions:
+        return stream
+    pairs = [x for p, o in sorted(positions.items()) for x in (F.lit(p), F.lit(o))]
+    start = F.element_at(F.create_map(*pairs), F.col("kafka_partition"))
+    return stream.where(F.col("kafka_offset") > F.coalesce(start, F.lit(-1).cast("bigint")))
