@@ -118,17 +118,6 @@ def decode_member(text: Column, member: Column, kind: Column, name: str, type_na
     raise ValueError(f"unsupported listing type {type_name}")
 
 
-def decode_field(text: Column, obj: Column, name: str, type_name: str) -> Column:
-    """Decode one listing field from the parsed object; null unless the member has the right JSON type."""
-    member = _member(obj, name)
-    return decode_member(text, member, _member_kind(member), name, type_name)
-
-
-def decoded_listing_columns(text: Column, obj: Column) -> list[Column]:
-    """The 21 typed listing fields, named, decoded from ``text`` and its parsed object ``obj``."""
-    return [decode_field(text, obj, n, t).alias(n) for n, t in LISTING_FIELDS]
-
-
 def with_members(df: DataFrame, text_col: str = "_text", obj_col: str = "_obj") -> DataFrame:
     """Add each listing member (``_m_<name>``) and its JSON type (``_k_<name>``) as columns."""
     members = df.select(

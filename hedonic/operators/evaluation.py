@@ -67,15 +67,3 @@ class Scores:
             raise ValueError("cannot evaluate a model on zero rows")
         return math.sqrt(self.sse / self.n)
 
-
-def score_predictions(df: DataFrame, label: str, prediction_cols: list[str]) -> list[Scores]:
-    """Scores of several prediction columns over the same rows, in one pass."""
-    y = F.col(label).cast("double")
-    sums = [F.sum((y - F.col(p)) * (y - F.col(p))).alias(f"sse_{i}") for i, p in enumerate(prediction_cols)]
-    row = df.agg(F.count(F.lit(1)).alias("n"), (F.var_pop(y) * F.count(F.lit(1))).alias("sst"), *sums).first()
-    n = int(row["n"])
-    sst = float(row["sst"]) if row["sst"] is not None else 0.0
-    return [
-        Scores(n, float(row[f"sse_{i}"]) if row[f"sse_{i}"] is not None else 0.0, sst)
-        for i in range(len(prediction_cols))
-    ]

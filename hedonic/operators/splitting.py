@@ -19,11 +19,6 @@ VALIDATION_SALT = "validation:"
 DEFAULT_CUT = 80
 
 
-def holdout_side(key: Column, cut: int = DEFAULT_CUT, salt: str = HOLDOUT_SALT) -> Column:
-    """'holdout' when the key's bucket is at least ``cut``, else 'train'."""
-    return F.when(hash_bucket(salt, key) >= F.lit(cut), F.lit("holdout")).otherwise(F.lit("train"))
-
-
 def three_way_side(
     key: Column,
     cut: int = DEFAULT_CUT,
@@ -45,11 +40,6 @@ def with_holdout_split(df: DataFrame, key: str = "id", cut: int = DEFAULT_CUT) -
     )
 
 
-def with_three_way_split(df: DataFrame, key: str = "id", cut: int = DEFAULT_CUT) -> DataFrame:
-    """Add a ``side`` column: fit, validation or holdout."""
-    return df.withColumn("side", three_way_side(F.col(key), cut))
-
-
 def random_side(holdout_fraction: float = 0.2, seed: int | None = None) -> Column:
     """'holdout' with probability ``holdout_fraction``, else 'train'; unseeded by default."""
     draw = F.rand() if seed is None else F.rand(seed)

@@ -36,15 +36,6 @@ def collect_grid(grid: DataFrame) -> list[GridPoint]:
     return [GridPoint(int(r[0]), float(r[1]), float(r[2])) for r in rows]
 
 
-def grid_of(reg_params: list[float], elastic_net_params: list[float]) -> list[GridPoint]:
-    """A full grid, numbered 8 * (λ position) + (α position) style: λ-major, α-minor."""
-    points = []
-    for i, lam in enumerate(reg_params):
-        for j, alpha in enumerate(elastic_net_params):
-            points.append(GridPoint(i * len(elastic_net_params) + j, float(lam), float(alpha)))
-    return points
-
-
 def fit_grid(train: Moments, grid: list[GridPoint]) -> list[LinearFit]:
     """The exact fit of every grid point, in grid order."""
     return [solve(train, p.reg_param, p.elastic_net_param) for p in grid]

@@ -16,22 +16,12 @@ from dataclasses import dataclass
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from hedonic.schema import DEFAULT_SPEC, FeatureSpec
 
 # Largest vocabulary (summed over the categorical columns) that is collected to the driver.
 MAX_VOCABULARY = 1_000_000
 
-VOCABULARY_SCHEMA = T.StructType(
-    [
-        T.StructField("column_name", T.StringType(), False),
-        T.StructField("value", T.StringType(), False),
-        T.StructField("n", T.LongType(), False),
-        T.StructField("idx", T.IntegerType(), False),
-    ]
-)
-
 
 def category_pairs(df: DataFrame, columns: tuple[str, ...], only_when: str | None = None) -> DataFrame:
     """Unpivot categorical columns to (column_name, value) rows; values as text, nulls kept.

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hedonic.functions.json_codec import decode_failures, decode_listings, encode_reply
 from hedonic.operators.cleaning import clean_rows
 from hedonic.operators.projections import scoring_projection as project_for_scoring
-from hedonic.plans.routing import classify_messages, rejects, replies, route_messages
+from hedonic.plans.routing import classify_messages, replies, route_messages
 from hedonic.operators.vocabulary import Vocabulary, category_pairs, learn_vocabulary
 from hedonic.plans.model import PriceModel
 from hedonic.plans.scoring import train_and_save_ridge
@@ -105,10 +105,5 @@ def score_listing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return backlog_job(_messages(spark, data_dir), f"{run}/model", f"{run}/routed")
 
 
-def backlog_rejects(out_path: str, spark: SparkSession) -> DataFrame:
-    """The rejects written by :func:`backlog_job`."""
-    return rejects(spark.read.parquet(out_path))
-
-
 # DuckDB reference SQL: the payload bytes decoded as UTF-8.
 PAYLOAD_TO_TEXT_SQL = "SELECT msg_id, decode(value) AS text FROM listing_messages"

@@ -19,8 +19,6 @@ from hedonic.schema import DEFAULT_SPEC, LISTING_COLUMNS
 
 REPLY = "reply"
 REJECT = "reject"
-ROUTED_COLUMNS = ("msg_id", "outcome", "id", "prediction", "value", "reason", "raw")
-
 
 def classify_messages(messages: DataFrame, keys: tuple[str, ...] = ("msg_id",)) -> DataFrame:
     """Record keys, the raw payload, the 21 decoded fields and the reject reason (null when scorable)."""

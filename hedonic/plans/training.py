@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from hedonic.operators.evaluation import regression_metrics
 from hedonic.operators.regression import ELASTIC_NET, LASSO, RIDGE
 from hedonic.operators.tuning import GridPoint, best_index, collect_grid, evaluate_grid, fit_grid
-from hedonic.plans.model import TRAIN, PriceModel, TrainingData, fit_price_model, prepare_training
+from hedonic.plans.model import TRAIN, TrainingData, fit_price_model, prepare_training
 from hedonic.schema import DEFAULT_SPEC, FeatureSpec
 from hedonic.storage import new_output_path, read_table
 
@@ -192,7 +192,3 @@ def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_output_path(spark, "train-price-model")
     return train_job(_sales(spark, data_dir), _grid(spark, data_dir), f"{run}/model", f"{run}/metrics")
 
-
-def load_model(spark: SparkSession, path: str) -> PriceModel:
-    """The model saved by a training job."""
-    return PriceModel.load(spark, path)

@@ -62,11 +62,6 @@ def listing_schema(overrides: dict[str, str] | None = None) -> T.StructType:
     )
 
 
-def listing_ddl() -> str:
-    """The listing schema as a DDL string, for readers that take one."""
-    return ", ".join(f"`{n}` {t}" for n, t in LISTING_FIELDS)
-
-
 # Columns neither job feeds to the model; training also drops the key.
 UNUSED_COLUMNS: tuple[str, ...] = ("date", "waterfront", "view", "yr_renovated", "lat", "long")
 

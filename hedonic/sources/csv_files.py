@@ -68,7 +68,3 @@ def schema_drift(inferred: DataFrame) -> DataFrame:
     same = F.coalesce(F.col("inferred_type") == F.col("declared_type"), F.lit(False))
     return joined.orderBy("_order").select("column_name", "inferred_type", "declared_type", same.alias("same"))
 
-
-def category_text(df: DataFrame, column: str) -> F.Column:
-    """A column's values as text of its own type: integers as integer text, doubles with a point."""
-    return F.col(column).cast("string")

@@ -10,7 +10,6 @@ from __future__ import annotations
 
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hedonic.plans.scoring import train_and_save_ridge
 from hedonic.sources.messages import as_stream_path, table_stream
