@@ -7,7 +7,6 @@ sales to the same tuning job as the sales table.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,25 +20,25 @@ from hedonic.sources.messages import decoded_messages
 from hedonic.storage import new_output_path, read_table
 
 
-def ingest_job(lines: DataFrame, sales_path: str, quarantine_path: str) -> DataFrame:
-    """Parse export lines, write the typed sales and the quarantine; return the typed sales.
+def ingest_job(lines: DataFrame, out_path: str) -> DataFrame:
+    """Parse export lines in one pass and write them as one table partitioned by line kind.
 
-    The classified lines are persisted while the two outputs are written, so
-    every line is parsed once.
+    ``kind=valid`` holds the typed sales, ``kind=invalid`` the quarantine (file
+    name, line number, reason and the line itself); header and blank lines are
+    kept in their own partitions for the audit trail. Returns the typed sales.
     """
-    classified = classify_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        typed_sales(classified).write.parquet(sales_path)
-        quarantined_lines(classified).write.parquet(quarantine_path)
-    finally:
-        classified.unpersist()
-    return lines.sparkSession.read.parquet(sales_path)
+    classify_lines(lines).write.partitionBy("kind").parquet(out_path)
+    return typed_sales(lines.sparkSession.read.parquet(out_path))
+
+
+def quarantine_of(spark: SparkSession, out_path: str) -> DataFrame:
+    """The malformed lines written by :func:`ingest_job`."""
+    return quarantined_lines(spark.read.parquet(out_path))
 
 
 def ingest_sale_exports(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed sales from the export lines; headers and blanks skipped, malformed lines quarantined."""
-    run = new_output_path(spark, "ingest-exports")
-    return ingest_job(read_table(spark, data_dir, "sale_exports"), f"{run}/sales", f"{run}/quarantine")
+    return ingest_job(read_table(spark, data_dir, "sale_exports"), new_output_path(spark, "ingest-exports"))
 
 
 def export_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,7 +48,7 @@ def export_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def train_from_exports_job(lines: DataFrame, grid: DataFrame, run: str) -> DataFrame:
     """Ingest export lines, then tune, evaluate and save the price model on the typed sales."""
-    sales = ingest_job(lines, f"{run}/sales", f"{run}/quarantine")
+    sales = ingest_job(lines, f"{run}/lines")
     return train_job(sales, collect_grid(grid), f"{run}/model", f"{run}/metrics")
 
 

@@ -58,11 +58,16 @@ def _parse(cell: Column, type_name: str) -> tuple[Column, Column]:
 
 
 def attach_headers(lines: DataFrame) -> DataFrame:
-    """Lines with the trailing carriage return dropped, and their file's header line."""
+    """Lines with the trailing carriage return dropped, and their file's header line and column names.
+
+    Header names are unquoted once per file, on the small header table.
+    """
     stripped = lines.select(
         "file_name", "line_no", F.regexp_replace(F.col("line"), "\r$", "").alias("text")
     )
-    headers = stripped.where(F.col("line_no") == F.lit(0)).select("file_name", F.col("text").alias("header"))
+    headers = stripped.where(F.col("line_no") == F.lit(0)).select(
+        "file_name", F.col("text").alias("header"), F.transform(F.split(F.col("text"), ",", -1), _unquote).alias("_names")
+    )
     n_files = headers.limit(MAX_BROADCAST_FILES + 1).count()
     if n_files <= MAX_BROADCAST_FILES:
         headers = F.broadcast(headers)
@@ -73,19 +78,21 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     """Every line with its kind, reason (for invalid lines) and the 21 typed columns (for valid ones).
 
     Built in stages (cells, then per-column values and checks, then the
-    verdict) so each per-column expression is written once.
+    verdict) so each per-column expression is written once; cells are
+    unquoted as they are picked, so every stage stays in generated code.
     """
     with_header = attach_headers(lines)
     staged = with_header.select(
-        "file_name", "line_no", "text", "header",
-        _cells(F.col("text")).alias("_cells"), _cells(F.col("header")).alias("_names"),
+        "file_name", "line_no", "text", "header", "_names", F.split(F.col("text"), ",", -1).alias("_cells")
     )
     picked = staged.select(
         "file_name", "line_no", "text", "header", F.size(F.col("_cells")).alias("_width"),
         *[
-            F.when(
-                F.array_position(F.col("_names"), F.lit(name)) > F.lit(0),
-                F.try_element_at(F.col("_cells"), F.array_position(F.col("_names"), F.lit(name)).cast("int")),
+            _unquote(
+                F.when(
+                    F.array_position(F.col("_names"), F.lit(name)) > F.lit(0),
+                    F.try_element_at(F.col("_cells"), F.array_position(F.col("_names"), F.lit(name)).cast("int")),
+                )
             ).alias(f"_cell_{name}")
             for name, _ in LISTING_FIELDS
         ],
@@ -120,13 +127,15 @@ def classify_lines(lines: DataFrame) -> DataFrame:
 def typed_sales(classified: DataFrame) -> DataFrame:
     """(file_name, line_no, 21 listing columns) of the valid lines."""
     return classified.where(F.col("kind") == F.lit(VALID)).select(
-        "file_name", "line_no", *[name for name, _ in LISTING_FIELDS]
+        "file_name", F.col("line_no").cast("int").alias("line_no"), *[name for name, _ in LISTING_FIELDS]
     )
 
 
 def quarantined_lines(classified: DataFrame) -> DataFrame:
     """(file_name, line_no, reason, line) of the malformed lines."""
-    return classified.where(F.col("kind") == F.lit(INVALID)).select("file_name", "line_no", "reason", "line")
+    return classified.where(F.col("kind") == F.lit(INVALID)).select(
+        "file_name", F.col("line_no").cast("int").alias("line_no"), "reason", "line"
+    )
 
 
 def line_audit(classified: DataFrame) -> DataFrame:

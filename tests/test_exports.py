@@ -7,7 +7,7 @@ import math
 
 import pytest
 
-from hedonic.plans.exports import ingest_job, inferred_schema_report, schema_drift_report
+from hedonic.plans.exports import ingest_job, inferred_schema_report, quarantine_of, schema_drift_report
 from hedonic.sources.exports import classify_lines, line_audit, quarantined_lines
 from hedonic.storage import new_output_path, read_table
 from tests import oracles
@@ -88,9 +88,9 @@ def test_audit_law_and_counts(spark, medium):
 
 def test_ingest_writes_sales_and_quarantine(spark):
     run = new_output_path(spark, "test-ingest")
-    sales = ingest_job(_lines(spark, EDGE_LINES), f"{run}/sales", f"{run}/quarantine")
+    sales = ingest_job(_lines(spark, EDGE_LINES), run)
     assert sales.count() == 4
-    quarantine = spark.read.parquet(f"{run}/quarantine")
+    quarantine = quarantine_of(spark, run)
     assert sorted(r["reason"] for r in quarantine.collect()) == ["bad_bedrooms", "bad_date", "bad_yr_built", "wrong_cell_count"]
     assert set(quarantine.columns) >= {"file_name", "line_no", "reason", "line"}
     assert quarantined_lines(classify_lines(_lines(spark, EDGE_LINES))).count() == 4
