@@ -1,4 +1,4 @@
-"""Brute-force reference implementations, written independently of the library.
+"""Brute-force implementations of the documented behaviour, written independently of the library.
 
 They follow the documented behaviour directly in plain Python and NumPy, row
 by row, and are only fit for small test tables.

@@ -70,9 +70,9 @@ def test_ridge_matches_spark_ml(spark, small):
     sales = read_table(spark, small, "house_sales")
     model, data = fit_price_model(sales, *RIDGE)
     train = assemble(data.rows("fit", "validation"), data.vocab)
-    reference = spark_ml_estimator(*RIDGE).fit(train)
-    assert np.allclose(reference.coefficients.toArray(), model.fit.coefficients, rtol=1e-7, atol=1e-6)
-    assert math.isclose(reference.intercept, model.fit.intercept, rel_tol=1e-9)
+    spark_ml = spark_ml_estimator(*RIDGE).fit(train)
+    assert np.allclose(spark_ml.coefficients.toArray(), model.fit.coefficients, rtol=1e-7, atol=1e-6)
+    assert math.isclose(spark_ml.intercept, model.fit.intercept, rel_tol=1e-9)
 
 
 def test_pipeline_prediction_equals_dot_product(spark, odd):
