@@ -16,8 +16,8 @@ Sinks:
   folder of a batch is overwritten when the batch is replayed.
 
 The default policy routes unscorable records to the rejects. The strict policy
-stops the query instead: a record missing a numeric input stops the
-query, and every restart stops on it again, since its offsets never commit.
+does not route: a record missing a numeric input stops the query, and every
+restart stops on it again, since its offsets never commit.
 """
 
 from __future__ import annotations
