@@ -1,6 +1,6 @@
 """Command-line entry point for the jobs, for use with spark-submit or python -m.
 
-    spark-submit --conf spark.checkpoint.dir=hdfs:///shared/hedonic -m hedonic train \\
+    spark-submit --py-files hedonic.zip hedonic/__main__.py train \\
         --sales hdfs:///data/house_sales --grid hdfs:///data/tuning_grid --out hdfs:///models/price/v1
 
 Paths are folders (or files) of Parquet tables. The session comes from
