@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from hedonic.functions.json_codec import decode_listings, payload_text
 from hedonic.storage import path_exists
 
+# The most topic partitions whose start offsets are held on the driver.
+MAX_PARTITIONS = 100_000
 MESSAGE_COLUMNS = "msg_id BIGINT, topic STRING, kafka_partition INT, kafka_offset BIGINT, kafka_ts TIMESTAMP, key BINARY, value BINARY"
 
 
@@ -99,7 +101,10 @@ def start_positions(spark: SparkSession, topic_path: str, checkpoint: str) -> di
     marker = f"{checkpoint}-start-positions"
     if not path_exists(spark, marker):
         end_positions(spark.read.schema(MESSAGE_COLUMNS).parquet(topic_path)).write.parquet(marker)
-    return {int(r["kafka_partition"]): int(r["kafka_offset"]) for r in spark.read.parquet(marker).collect()}
+    rows = spark.read.parquet(marker).limit(MAX_PARTITIONS + 1).collect()
+    if len(rows) > MAX_PARTITIONS:
+        raise ValueError(f"topic has more than {MAX_PARTITIONS} partitions")
+    return {int(r["kafka_partition"]): int(r["kafka_offset"]) for r in rows}
 
 
 def after_positions(stream: DataFrame, positions: dict[int, int]) -> DataFrame:
