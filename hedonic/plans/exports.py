@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from hedonic.plans.training import train_job
 from hedonic.operators.tuning import collect_grid
 from hedonic.operators.vocabulary import MAX_VOCABULARY
-from hedonic.sources.csv_files import csv_scan, inferred_schema, schema_drift, type_name
+from hedonic.sources.csv_files import csv_scan, drop_repeated_headers, inferred_schema, schema_drift, type_name
 from hedonic.sources.exports import classify_lines, line_audit, quarantined_lines, typed_sales
 from hedonic.schema import DEFAULT_SPEC, LISTING_FIELDS
 from hedonic.sources.messages import decoded_messages
@@ -81,7 +81,7 @@ def category_match(sales_csv: DataFrame, messages: DataFrame) -> DataFrame:
     spark = sales_csv.sparkSession
     columns = DEFAULT_SPEC.categorical
     vocab_rows = (
-        sales_csv.select(
+        drop_repeated_headers(sales_csv).select(
             F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns])).alias("p")
         )
         .select("p.c", "p.v")

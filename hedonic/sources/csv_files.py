@@ -40,6 +40,25 @@ def csv_scan(spark: SparkSession, path: str, infer_schema: bool = True, schema:
     return reader.csv(path)
 
 
+def drop_repeated_headers(df: DataFrame) -> DataFrame:
+    """Drop rows that are a file's header line repeated inside the file.
+
+    The reader skips each file's first line only; a repeated header parses
+    as a row whose text columns hold their own names and whose typed columns
+    are null.
+    """
+    checks = [
+        (F.col(f.name) == F.lit(f.name)) if isinstance(f.dataType, T.StringType) else F.col(f.name).isNull()
+        for f in df.schema.fields
+    ]
+    if not any(isinstance(f.dataType, T.StringType) for f in df.schema.fields):
+        return df
+    repeated = F.lit(True)
+    for c in checks:
+        repeated = repeated & F.coalesce(c, F.lit(False))
+    return df.where(~repeated)
+
+
 def type_name(data_type: T.DataType) -> str:
     """SQL name of a Spark type: INT, BIGINT, DOUBLE, STRING, …"""
     for cls, name in _TYPE_NAMES.items():
