@@ -20,6 +20,7 @@ from hedonic.schema import DEFAULT_SPEC, LISTING_COLUMNS
 REPLY = "reply"
 REJECT = "reject"
 
+
 def classify_messages(messages: DataFrame, keys: tuple[str, ...] = ("msg_id",)) -> DataFrame:
     """Record keys, the raw payload, the 21 decoded fields and the reject reason (null when scorable)."""
     staged = parse_messages(messages.withColumn("raw", F.col("value")), [*keys, "raw"])
@@ -34,8 +35,8 @@ def route_messages(model: PriceModel, messages: DataFrame, keys: tuple[str, ...]
 
     Replies carry id, prediction and the reply JSON; rejects carry the reason
     and the raw payload. Rejected rows get placeholder numeric inputs before
-    the model's assembler sees them (it rejects nulls), and their prediction
-    is discarded.
+    the model sees them (its predictor raises on a null input), and their
+    prediction is discarded.
     """
     spec = model.spec
     classified = classify_messages(messages, keys)

@@ -218,7 +218,10 @@ def infer_csv_types(rows: list[tuple[str, int, str]]) -> list[tuple[int, str, st
 # ---------------------------------------------------------------- regression
 
 def elastic_net(x: np.ndarray, y: np.ndarray, lam: float, alpha: float, iters: int = 200000, tol: float = 1e-13):
-    """Exact minimizer of (1/2n)Σ(y−b−xβ)² + λαΣ|σβ| + λ(1−α)/(2σy)Σ(σβ)² by coordinate descent.
+    """Minimize (1/2n)Σ(y−b−xβ)² + λαΣ|σβ| + λ(1−α)/(2σy)Σ(σβ)²: a direct solve without L1, else coordinate descent.
+
+    Coordinate descent can stop short along nearly flat directions, so tests
+    use it as an upper bound on the objective, not as the minimizer itself.
 
     Returns (intercept, beta). Constant columns get β = 0.
     """
