@@ -193,3 +193,19 @@ def test_one_pass_moments_match_numpy(spark, folder):
         assert np.allclose(m.mean, xy.mean(0), rtol=1e-12, atol=1e-9)
         scale = np.sqrt(np.outer(xy.var(0), xy.var(0))) + 1e-12
         assert np.max(np.abs(m.cov - np.cov(xy, rowvar=False, bias=True)) / scale) < 1e-9
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_every_grid_point_is_optimal(spark, folder):
+    from hedonic.operators.tuning import collect_grid, fit_grid
+    from tests.conftest import DATA_ROOT
+
+    data_dir = str(DATA_ROOT / folder)
+    data = prepare_training(read_table(spark, data_dir, "house_sales"))
+    grid = collect_grid(read_table(spark, data_dir, "tuning_grid"))
+    fits = fit_grid(data.moments["fit"], grid)
+    x, y = _arrays(data, ("fit",))
+    assert len(fits) == 72
+    for point, fit in zip(grid, fits):
+        violation = _kkt_violation(x, y, fit.intercept, fit.coefficients, point.reg_param, point.elastic_net_param)
+        assert violation < 1e-7, (point, violation)
