@@ -22,6 +22,7 @@ restart stops on it again, since its offsets never commit.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -83,19 +84,43 @@ def start_scoring_stream(
     return trigger.apply(writer).start()
 
 
-def start_kafka_scoring_stream(
+def kafka_reply_writer(bootstrap_servers: str, reply_topic: str) -> Callable[[DataFrame, int], None]:
+    """Append a batch's reply values to a Kafka topic, unkeyed (at-least-once: a replayed batch is sent again)."""
+
+    def write(replies_batch: DataFrame, batch_id: int) -> None:
+        (
+            replies_batch.select("value")
+            .write.format("kafka")
+            .option("kafka.bootstrap.servers", bootstrap_servers)
+            .option("topic", reply_topic)
+            .save()
+        )
+
+    return write
+
+
+def folder_reply_writer(path: str) -> Callable[[DataFrame, int], None]:
+    """Write a batch's replies to ``<path>/batch_id=<n>``, replacing that folder when the batch is replayed."""
+
+    def write(replies_batch: DataFrame, batch_id: int) -> None:
+        replies_batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+
+    return write
+
+
+def start_batch_sink_stream(
     stream: DataFrame,
     model_path: str,
-    bootstrap_servers: str,
-    reply_topic: str,
+    write_replies: Callable[[DataFrame, int], None],
     rejects_path: str,
     checkpoint: str,
     trigger: Trigger = Trigger(),
 ) -> StreamingQuery:
-    """Start the scoring query that appends reply values to a Kafka topic.
+    """Start the scoring query with a per-batch reply writer (for example Kafka) and a rejects folder.
 
-    Replies carry only ``value`` (no key). Each micro-batch is persisted while
-    its two outputs are written, so it is decoded and scored once.
+    Each micro-batch is persisted while its two outputs are written, so it is
+    decoded and scored once. Rejects go to ``<rejects_path>/batch_id=<n>``,
+    replaced when the batch is replayed; both outputs share the checkpoint.
     """
     model = PriceModel.load(stream.sparkSession, model_path)
     routed = route_messages(model, stream)
@@ -103,14 +128,7 @@ def start_kafka_scoring_stream(
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
         try:
-            (
-                replies(batch)
-                .select("value")
-                .write.format("kafka")
-                .option("kafka.bootstrap.servers", bootstrap_servers)
-                .option("topic", reply_topic)
-                .save()
-            )
+            write_replies(replies(batch), batch_id)
             rejects(batch).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
         finally:
             batch.unpersist()
@@ -119,6 +137,21 @@ def start_kafka_scoring_stream(
     return trigger.apply(writer).start()
 
 
+def start_kafka_scoring_stream(
+    stream: DataFrame,
+    model_path: str,
+    bootstrap_servers: str,
+    reply_topic: str,
+    rejects_path: str,
+    checkpoint: str,
+    trigger: Trigger = Trigger(),
+) -> StreamingQuery:
+    """Start the scoring query that appends reply values to a Kafka topic, unkeyed, at least once."""
+    return start_batch_sink_stream(
+        stream, model_path, kafka_reply_writer(bootstrap_servers, reply_topic), rejects_path, checkpoint, trigger
+    )
+
+
 def start_decode_stream(stream: DataFrame, out_path: str, checkpoint: str, trigger: Trigger = Trigger()) -> StreamingQuery:
     """Decode the listing topic into typed 21-field records, keeping every record."""
     decoded = decoded_messages(stream)
