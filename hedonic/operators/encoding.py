@@ -4,7 +4,9 @@ Two encodings exist:
 
 * keep (the model's): indexes come from a vocabulary learned on the training
   rows; null and unseen values get the extra index k, and one-hot blocks are k
-  wide, so such values encode as an all-zero block.
+  wide, so such values encode as an all-zero block. The model's predictor
+  reads the index directly (one weight per block position); the assembled
+  vectors here publish the same features as arrays.
 * strict (the library call): a StringIndexer is fitted on the rows it encodes,
   a null is an error, and blocks are k - 1 wide with the last-ranked value
   encoded as all zeros.
