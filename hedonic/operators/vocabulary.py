@@ -109,3 +109,34 @@ def collect_vocabulary(vocab: DataFrame, columns: tuple[str, ...], limit: int =
 def learn_vocabulary(rows: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> Vocabulary:
     """Learn and collect the vocabulary of ``spec.categorical`` over ``rows``."""
     return collect_vocabulary(category_vocabulary(rows, spec), spec.categorical)
+
+
+# Vocabularies up to this many values are tested with an in-list inside the scan;
+# larger ones are broadcast and joined (their size is bounded by MAX_VOCABULARY).
+INLINE_MEMBERSHIP = 10_000
+
+
+def vocabulary_frame(spark: SparkSession, labels: dict[str, list[str]] | Vocabulary) -> DataFrame:
+    """(column_name, value) rows of a vocabulary."""
+    if isinstance(labels, Vocabulary):
+        labels = {c: list(labels.labels_of(c)) for c in labels.columns}
+    rows = [(c, v) for c, values in labels.items() for v in values]
+    return spark.createDataFrame(rows, "column_name STRING, value STRING")
+
+
+def split_by_membership(pairs: DataFrame, labels: dict[str, list[str]]) -> tuple[DataFrame, DataFrame]:
+    """(known, unknown) rows of a (column_name, value) frame against per-column label lists.
+
+    Small vocabularies become an in-list test inside the scan; large ones a
+    broadcast semi/anti join. A null value is never known.
+    """
+    total = sum(len(v) for v in labels.values())
+    if total <= INLINE_MEMBERSHIP:
+        known = F.lit(False)
+        for c, values in labels.items():
+            known = known | ((F.col("column_name") == F.lit(c)) & F.col("value").isin(list(values)))
+        known = F.coalesce(known, F.lit(False))
+        return pairs.where(known), pairs.where(~known)
+    vocab = F.broadcast(vocabulary_frame(pairs.sparkSession, labels))
+    keys = ["column_name", "value"]
+    return pairs.join(vocab, keys, "left_semi"), pairs.join(vocab, keys, "left_anti")

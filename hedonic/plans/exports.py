@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from hedonic.plans.training import train_job
 from hedonic.operators.tuning import collect_grid
-from hedonic.operators.vocabulary import MAX_VOCABULARY
+from hedonic.operators.vocabulary import MAX_VOCABULARY, category_pairs, split_by_membership
 from hedonic.sources.csv_files import csv_scan, drop_repeated_headers, inferred_schema, schema_drift, type_name
 from hedonic.sources.exports import classify_lines, line_audit, quarantined_lines, typed_sales
 from hedonic.schema import DEFAULT_SPEC, LISTING_FIELDS
@@ -75,8 +75,8 @@ def category_match(sales_csv: DataFrame, messages: DataFrame) -> DataFrame:
     The vocabulary is each column's distinct values, as text of the inferred
     type (a DOUBLE column gives "7.0"). Message values are integer text, so a
     type that drifted to DOUBLE or was read differently matches nothing.
-    Vocabularies are small; membership is a hash-set test inside the scan of
-    the messages.
+    Membership is an in-list test inside the scan for small vocabularies and a
+    broadcast semi-join for large ones.
     """
     spark = sales_csv.sparkSession
     columns = DEFAULT_SPEC.categorical
@@ -94,11 +94,10 @@ def category_match(sales_csv: DataFrame, messages: DataFrame) -> DataFrame:
         raise ValueError(f"category vocabulary of the CSV files exceeds {MAX_VOCABULARY} values")
     vocab = {c: sorted({r["v"] for r in vocab_rows if r["c"] == c}) for c in columns}
     types = {f.name: type_name(f.dataType) for f in sales_csv.schema.fields}
-    decoded = decoded_messages(messages)
-    counts = decoded.agg(
-        *[F.count(F.when(F.col(c).cast("string").isin(vocab[c]), F.lit(1))).alias(c) for c in columns]
-    ).first()
-    rows = [(c, types.get(c), len(vocab[c]), int(counts[c])) for c in columns]
+    pairs = category_pairs(decoded_messages(messages), columns).where(F.col("value").isNotNull())
+    matched, _ = split_by_membership(pairs, vocab)
+    counts = {r["column_name"]: int(r["count"]) for r in matched.groupBy("column_name").count().collect()}
+    rows = [(c, types.get(c), len(vocab[c]), counts.get(c, 0)) for c in columns]
     return spark.createDataFrame(rows, "column_name STRING, inferred_type STRING, n_vocab BIGINT, n_records_matched BIGINT")
 
 

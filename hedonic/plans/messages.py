@@ -9,7 +9,7 @@ from hedonic.functions.json_codec import decode_failures, decode_listings, encod
 from hedonic.operators.cleaning import clean_rows
 from hedonic.operators.projections import scoring_projection as project_for_scoring
 from hedonic.plans.routing import classify_messages, replies, route_messages
-from hedonic.operators.vocabulary import Vocabulary, category_pairs, learn_vocabulary
+from hedonic.operators.vocabulary import Vocabulary, category_pairs, learn_vocabulary, split_by_membership
 from hedonic.plans.model import PriceModel
 from hedonic.plans.scoring import train_and_save_ridge
 from hedonic.sources.messages import decoded_messages, payload_as_text
@@ -67,19 +67,13 @@ def unseen_categories(messages: DataFrame, vocab: Vocabulary) -> DataFrame:
     """(column_name, value, n_records): decoded category values missing from the vocabulary.
 
     Records whose 21 fields are all null are skipped; a null value counts as
-    unseen. The vocabulary is small and already on the driver, so membership
-    is a hash-set test inside the scan, with no join.
+    unseen. A small vocabulary is tested inside the scan; a large one is
+    broadcast (its size is bounded) and anti-joined.
     """
     decoded = decode_listings(messages, "value", ("msg_id",), with_any=True)
     pairs = category_pairs(decoded, vocab.columns, only_when="_any")
-    known = F.lit(False)
-    for c in vocab.columns:
-        known = known | ((F.col("column_name") == F.lit(c)) & F.col("value").isin(list(vocab.labels_of(c))))
-    return (
-        pairs.where(~known | F.col("value").isNull())
-        .groupBy("column_name", "value")
-        .agg(F.count(F.lit(1)).alias("n_records"))
-    )
+    _, unknown = split_by_membership(pairs, {c: list(vocab.labels_of(c)) for c in vocab.columns})
+    return unknown.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n_records"))
 
 
 def unseen_category_report(spark: SparkSession, data_dir: str) -> DataFrame:

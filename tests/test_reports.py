@@ -82,3 +82,17 @@ def test_rejected_training_rows_name_the_first_null(spark, odd):
                 want.append((r["id"], c))
                 break
     assert got == sorted(want)
+
+
+def test_membership_join_equals_in_list(spark, medium, monkeypatch):
+    from hedonic.operators import vocabulary
+
+    vocab = learn_vocabulary(clean_rows(read_table(spark, medium, "house_sales")))
+    messages = read_table(spark, medium, "listing_messages")
+    def key(row):
+        return tuple((x is None, str(x)) for x in row)
+
+    small = sorted((tuple(r) for r in unseen_categories(messages, vocab).collect()), key=key)
+    monkeypatch.setattr(vocabulary, "INLINE_MEMBERSHIP", 0)
+    joined = sorted((tuple(r) for r in unseen_categories(messages, vocab).collect()), key=key)
+    assert small == joined and small
