@@ -20,7 +20,7 @@ from hedonic.operators.regression import ELASTIC_NET, LASSO, RIDGE
 from hedonic.operators.tuning import GridPoint, best_index, collect_grid, evaluate_grid, fit_grid
 from hedonic.plans.model import TRAIN, TrainingData, fit_price_model, prepare_training
 from hedonic.schema import DEFAULT_SPEC, FeatureSpec
-from hedonic.storage import new_output_path, read_table
+from hedonic.storage import new_output_path, path_exists, read_table
 
 METRICS_SCHEMA = (
     "reg_param DOUBLE, elastic_net_param DOUBLE, n_train BIGINT, n_holdout BIGINT, "
@@ -176,6 +176,8 @@ def train_job(
     n_train (fit plus validation rows), n_holdout, holdout_r2, holdout_rmse.
     """
     spark = sales.sparkSession
+    if not overwrite and path_exists(spark, model_path):
+        raise FileExistsError(f"model folder {model_path} exists; pass overwrite=True to replace it")
     data = prepare_training(sales, spec)
     point, _, model, holdout = select_and_refit(data, grid)
     model.save(spark, model_path, overwrite=overwrite)

@@ -79,3 +79,15 @@ def test_clean_filter_and_projection_reach_the_scan(spark, small):
     assert "PushedFilters: [IsNotNull(price), IsNotNull(bedrooms), IsNotNull(bathrooms), IsNotNull(sqft_living), IsNotNull(floors)]" in plan
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "zipcode" not in read_schema and "lat" not in read_schema
+
+
+def test_training_refuses_an_existing_model_folder_up_front(spark, small):
+    from hedonic.operators.tuning import collect_grid
+    from hedonic.plans.training import train_job
+
+    sales = read_table(spark, small, "house_sales")
+    grid = collect_grid(read_table(spark, small, "tuning_grid"))
+    run = new_output_path(spark, "test-train-twice")
+    train_job(sales, grid, f"{run}/model", f"{run}/metrics")
+    with pytest.raises(FileExistsError):
+        train_job(sales, grid, f"{run}/model", f"{run}/metrics-again")
