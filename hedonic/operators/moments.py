@@ -36,7 +36,11 @@ from hedonic.schema import DEFAULT_SPEC, FeatureSpec
 # The widest feature vector whose dense covariance is built on the driver.
 MAX_MOMENT_FEATURES = 4096
 # The most aggregate rows (values and value pairs, per side) brought to the driver.
-MAX_MOMENT_ROWS = 5_000_000
+MAX_MOMENT_ROWS = 2_000_000
+
+
+class TooManyFeatures(ValueError):
+    """The feature vector is too wide to summarize densely on the driver."""
 
 
 @dataclass(frozen=True)
@@ -122,7 +126,7 @@ def _side_moments(rows: list, vocab: Vocabulary, spec: FeatureSpec) -> Moments:
         pos += vocab.size(c)
     d = pos
     if d > MAX_MOMENT_FEATURES:
-        raise ValueError(f"{d} features exceed the {MAX_MOMENT_FEATURES} whose covariance is built")
+        raise TooManyFeatures(f"{d} features exceed the {MAX_MOMENT_FEATURES} whose covariance is built")
     index = {c: {v: i for i, v in enumerate(vocab.labels_of(c))} for c in cats}
     slot = list(range(n_num)) + [d]
     total = np.zeros(d + 1)
@@ -170,8 +174,10 @@ def training_moments(
     """The vocabulary (learned from all ``rows`` unless given) and the moments of each side, in one pass."""
     collected = grouped_sums(rows, spec).limit(MAX_MOMENT_ROWS + 1).collect()
     if len(collected) > MAX_MOMENT_ROWS:
-        raise ValueError(f"more than {MAX_MOMENT_ROWS} category values and pairs; too many to summarize")
+        raise TooManyFeatures(f"more than {MAX_MOMENT_ROWS} category values and pairs; too many to summarize")
     vocab = vocab or _vocabulary(collected, spec)
+    if len(spec.numeric) + vocab.total > MAX_MOMENT_FEATURES:
+        raise TooManyFeatures(f"{len(spec.numeric) + vocab.total} features exceed {MAX_MOMENT_FEATURES}")
     by_side: dict[str, list] = {}
     for r in collected:
         by_side.setdefault(r["_by"], []).append(r)

@@ -33,11 +33,11 @@ def _literal(x: float) -> str:
     return f"{float(x)!r}D"
 
 
-def predictor_sql(fit: LinearFit, vocab: Vocabulary, spec: FeatureSpec = DEFAULT_SPEC) -> str:
-    """SQLTransformer statement adding ``prediction = b + x·β`` to ``__THIS__``.
+def predictor_expression(fit: LinearFit, vocab: Vocabulary, spec: FeatureSpec = DEFAULT_SPEC) -> str:
+    """SQL for ``b + x·β`` over the numeric inputs and the ``<col>_index`` columns.
 
     Index k (null or unseen category) selects an appended 0.0, so such values
-    add nothing. A null numeric input raises, as feature assembly would.
+    add nothing.
     """
     weights = fit.coefficients
     terms = [_literal(fit.intercept)]
@@ -50,10 +50,18 @@ def predictor_sql(fit: LinearFit, vocab: Vocabulary, spec: FeatureSpec = DEFAULT
         lookup = f"array({block + ', ' if block else ''}0.0D)"
         terms.append(f"element_at({lookup}, CAST(`{spec.index_col(c)}` AS INT) + 1)")
         offset += k
+    return " + ".join(terms)
+
+
+def predictor_sql(fit: LinearFit, vocab: Vocabulary, spec: FeatureSpec = DEFAULT_SPEC) -> str:
+    """SQLTransformer statement adding ``prediction = b + x·β`` to ``__THIS__``.
+
+    A null numeric input raises, as feature assembly would.
+    """
     missing = " OR ".join(f"`{c}` IS NULL" for c in spec.numeric)
     return (
         f"SELECT *, CASE WHEN {missing} THEN raise_error('{NULL_INPUT_ERROR}') "
-        f"ELSE {' + '.join(terms)} END AS `{spec.prediction_col}` FROM __THIS__"
+        f"ELSE {predictor_expression(fit, vocab, spec)} END AS `{spec.prediction_col}` FROM __THIS__"
     )
 
 

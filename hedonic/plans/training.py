@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from hedonic.operators.evaluation import regression_metrics
 from hedonic.operators.regression import ELASTIC_NET, LASSO, RIDGE
-from hedonic.operators.tuning import GridPoint, best_index, collect_grid, evaluate_grid, fit_grid
+from hedonic.operators.tuning import GridPoint, best_index, collect_grid
 from hedonic.plans.model import TRAIN, TrainingData, fit_price_model, prepare_training
 from hedonic.schema import DEFAULT_SPEC, FeatureSpec
 from hedonic.storage import new_output_path, path_exists, read_table
@@ -96,8 +96,10 @@ def holdout_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def parameter_sweep_job(sales: DataFrame, grid: list[GridPoint]) -> DataFrame:
     """Fit every grid point on the fit rows; report each model's RMSE over the fit rows."""
     data = prepare_training(sales)
-    fits = fit_grid(data.moments["fit"], grid)
-    scores = evaluate_grid(fits, data.moments["fit"])
+    try:
+        scores = data.evaluate(data.fit_grid(grid, ("fit",)), "fit")
+    finally:
+        data.release()
     rows = [(p.grid_point, p.reg_param, p.elastic_net_param, s.rmse) for p, s in zip(grid, scores)]
     return sales.sparkSession.createDataFrame(
         rows, "grid_point INT, reg_param DOUBLE, elastic_net_param DOUBLE, fit_rmse DOUBLE"
@@ -112,7 +114,10 @@ def parameter_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def validation_scores_job(sales: DataFrame, grid: list[GridPoint]) -> DataFrame:
     """Validation R² of every grid point fitted on the fit rows, as the tuner ranks them."""
     data = prepare_training(sales)
-    scores = evaluate_grid(fit_grid(data.moments["fit"], grid), data.moments["validation"])
+    try:
+        scores = data.evaluate(data.fit_grid(grid, ("fit",)), "validation")
+    finally:
+        data.release()
     rows = [(p.grid_point, s.r2) for p, s in zip(grid, scores)]
     return sales.sparkSession.createDataFrame(rows, "grid_point INT, validation_r2 DOUBLE")
 
@@ -125,7 +130,10 @@ def train_validation_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 def grid_holdout_job(sales: DataFrame, grid: list[GridPoint]) -> DataFrame:
     """Holdout R² and RMSE of every grid point fitted on all training rows."""
     data = prepare_training(sales)
-    scores = evaluate_grid(fit_grid(data.pooled(*TRAIN), grid), data.moments["holdout"])
+    try:
+        scores = data.evaluate(data.fit_grid(grid, TRAIN), "holdout")
+    finally:
+        data.release()
     rows = [(p.grid_point, s.r2, s.rmse) for p, s in zip(grid, scores)]
     return sales.sparkSession.createDataFrame(rows, "grid_point INT, holdout_r2 DOUBLE, holdout_rmse DOUBLE")
 
@@ -140,17 +148,21 @@ def select_and_refit(data: TrainingData, grid: list[GridPoint]):
 
     Returns (chosen point, its validation R², refitted model, its holdout scores).
     """
-    validation = evaluate_grid(fit_grid(data.moments["fit"], grid), data.moments["validation"])
+    validation = data.evaluate(data.fit_grid(grid, ("fit",)), "validation")
     best = best_index(grid, [s.r2 for s in validation])
     point = grid[best]
     model = data.fit(point.reg_param, point.elastic_net_param, TRAIN)
-    holdout = evaluate_grid([model.fit], data.moments["holdout"])[0]
+    holdout = data.evaluate([model.fit], "holdout")[0]
     return point, validation[best].r2, model, holdout
 
 
 def best_model_selection_job(sales: DataFrame, grid: list[GridPoint]) -> DataFrame:
     """The winning setting, its validation R² and the holdout R² of its refit."""
-    point, validation_r2, _, holdout = select_and_refit(prepare_training(sales), grid)
+    data = prepare_training(sales)
+    try:
+        point, validation_r2, _, holdout = select_and_refit(data, grid)
+    finally:
+        data.release()
     return sales.sparkSession.createDataFrame(
         [(point.reg_param, point.elastic_net_param, validation_r2, holdout.r2)],
         "reg_param DOUBLE, elastic_net_param DOUBLE, validation_r2 DOUBLE, holdout_r2 DOUBLE",
@@ -179,7 +191,10 @@ def train_job(
     if not overwrite and path_exists(spark, model_path):
         raise FileExistsError(f"model folder {model_path} exists; pass overwrite=True to replace it")
     data = prepare_training(sales, spec)
-    point, _, model, holdout = select_and_refit(data, grid)
+    try:
+        point, _, model, holdout = select_and_refit(data, grid)
+    finally:
+        data.release()
     model.save(spark, model_path, overwrite=overwrite)
     metrics = spark.createDataFrame(
         [(point.reg_param, point.elastic_net_param, data.count(*TRAIN), holdout.n, holdout.r2, holdout.rmse)],
