@@ -70,22 +70,30 @@ def _objective(a: np.ndarray, c: np.ndarray, l1: float, w: np.ndarray) -> float:
     return 0.5 * w @ a @ w - c @ w + l1 * np.abs(w).sum()
 
 
-def _feature_sign(a: np.ndarray, c: np.ndarray, l1: float, max_steps: int = 100_000) -> np.ndarray:
-    """Minimize ½wᵀAw − cᵀw + l1‖w‖₁ for symmetric positive semi-definite A (feature-sign search)."""
+def _feature_sign(
+    a: np.ndarray, c: np.ndarray, l1: float, start: np.ndarray | None = None, max_steps: int = 100_000
+) -> np.ndarray:
+    """Minimize ½wᵀAw − cᵀw + l1‖w‖₁ for symmetric positive definite A (feature-sign search).
+
+    ``start`` warm-starts the search (its non-zeros form the first active set).
+    """
     d = len(c)
-    w = np.zeros(d)
-    active = np.zeros(d, dtype=bool)
+    w = np.zeros(d) if start is None else start.astype(float).copy()
+    active = w != 0.0
     slack = l1 * 1e-10 + 1e-14 * max(1.0, float(np.abs(c).max(initial=0.0)))
     steps = 0
     while steps < max_steps:
         grad = a @ w - c
-        outside = np.flatnonzero(~active & (np.abs(grad) > l1 + slack))
-        if outside.size == 0:
-            return w
-        i = outside[np.argmax(np.abs(grad[outside]))]
-        active[i] = True
+        on = np.flatnonzero(active)
+        settled = np.all(np.abs(grad[on] + l1 * np.sign(w[on])) <= slack * 1e3) if on.size else True
         theta = np.sign(w)
-        theta[i] = -np.sign(grad[i])
+        if settled:
+            outside = np.flatnonzero(~active & (np.abs(grad) > l1 + slack))
+            if outside.size == 0:
+                return w
+            i = outside[np.argmax(np.abs(grad[outside]))]
+            active[i] = True
+            theta[i] = -np.sign(grad[i])
         # Solve for the current signs; when the path crosses zero, stop at the best crossing and repeat.
         while steps < max_steps:
             steps += 1
@@ -96,12 +104,12 @@ def _feature_sign(a: np.ndarray, c: np.ndarray, l1: float, max_steps: int = 100_
                 target = np.linalg.solve(a_nz, rhs)
             except np.linalg.LinAlgError:
                 target = np.linalg.lstsq(a_nz, rhs, rcond=None)[0]
-            start = w[nz]
+            origin = w[nz]
             candidates = [target]
             for j in range(nz.size):
-                if start[j] != 0.0 and np.sign(target[j]) != np.sign(start[j]):
-                    t = start[j] / (start[j] - target[j])
-                    point = start + t * (target - start)
+                if origin[j] != 0.0 and np.sign(target[j]) != np.sign(origin[j]):
+                    t = origin[j] / (origin[j] - target[j])
+                    point = origin + t * (target - origin)
                     point[j] = 0.0
                     candidates.append(point)
             values = []
@@ -121,8 +129,11 @@ def _feature_sign(a: np.ndarray, c: np.ndarray, l1: float, max_steps: int = 100_
     return w
 
 
-def solve(m: Moments, reg_param: float, elastic_net_param: float) -> LinearFit:
-    """The exact minimizer for one (λ, α) from the moments of the training rows."""
+def solve(m: Moments, reg_param: float, elastic_net_param: float, start: LinearFit | None = None) -> LinearFit:
+    """The exact minimizer for one (λ, α) from the moments of the training rows.
+
+    ``start`` (a fit for a nearby setting on the same rows) warm-starts the L1 search.
+    """
     d = m.d
     if m.n == 0:
         raise ValueError("cannot fit a model on zero rows")
@@ -138,7 +149,8 @@ def solve(m: Moments, reg_param: float, elastic_net_param: float) -> LinearFit:
             # A ridge far below any penalty in use keeps the active systems positive definite where
             # one-hot blocks are exactly collinear; L1 kinks pin the solution, so it does not move.
             a = gram + (l2 + _TINY_RIDGE) * np.eye(idx.size)
-            w = _feature_sign(a, corr_y, l1)
+            w0 = None if start is None else start.coefficients[idx] * sx[idx]
+            w = _feature_sign(a, corr_y, l1, w0)
         beta[idx] = w / sx[idx]
     return LinearFit(float(mean_y - beta @ mean_x), beta)
 

@@ -37,8 +37,19 @@ def collect_grid(grid: DataFrame) -> list[GridPoint]:
 
 
 def fit_grid(train: Moments, grid: list[GridPoint]) -> list[LinearFit]:
-    """The exact fit of every grid point, in grid order."""
-    return [solve(train, p.reg_param, p.elastic_net_param) for p in grid]
+    """The exact fit of every grid point, in grid order.
+
+    Points sharing α are solved from the largest λ down, each warm-started
+    from the previous solution, so the L1 search only adjusts a nearby
+    active set.
+    """
+    fits: dict[int, LinearFit] = {}
+    for alpha in sorted({p.elastic_net_param for p in grid}):
+        previous = None
+        for i in sorted((i for i, p in enumerate(grid) if p.elastic_net_param == alpha), key=lambda i: -grid[i].reg_param):
+            previous = solve(train, grid[i].reg_param, alpha, previous)
+            fits[i] = previous
+    return [fits[i] for i in range(len(grid))]
 
 
 def evaluate_grid(fits: list[LinearFit], rows: Moments) -> list[Scores]:
