@@ -173,6 +173,7 @@ class IterativeTrainingData(TrainingData):
     counts: dict[str, int]
     spec: FeatureSpec = DEFAULT_SPEC
     parallelism: int = 4
+    fits_per_pass: int = 8
 
     def count(self, *sides: str) -> int:
         return sum(self.counts.get(s, 0) for s in sides)
@@ -188,13 +189,20 @@ class IterativeTrainingData(TrainingData):
         return [by_index[i] for i in range(len(grid))]
 
     def evaluate(self, fits: list[LinearFit], side: str) -> list[Scores]:
+        """Scores of the fits, a group of candidates per pass so each projection stays small."""
         rows = self.frame.where(F.col("side") == F.lit(side))
         y = F.col(self.spec.label)
-        errors = [F.sum(F.pow(y - F.expr(predictor_expression(f, self.vocab, self.spec)), 2)) for f in fits]
         n = F.count(F.lit(1))
-        row = rows.agg(n.alias("n"), (F.var_pop(y) * n).alias("sst"), *[e.alias(f"e{i}") for i, e in enumerate(errors)]).first()
-        sst = float(row["sst"] or 0.0)
-        return [Scores(int(row["n"]), float(row[f"e{i}"] or 0.0), sst) for i in range(len(fits))]
+        out: list[Scores] = []
+        for first in range(0, len(fits), self.fits_per_pass):
+            group = fits[first : first + self.fits_per_pass]
+            errors = [F.sum(F.pow(y - F.expr(predictor_expression(f, self.vocab, self.spec)), 2)) for f in group]
+            row = rows.agg(
+                n.alias("n"), (F.var_pop(y) * n).alias("sst"), *[e.alias(f"e{i}") for i, e in enumerate(errors)]
+            ).first()
+            sst = float(row["sst"] or 0.0)
+            out += [Scores(int(row["n"]), float(row[f"e{i}"] or 0.0), sst) for i in range(len(group))]
+        return out
 
     def release(self) -> None:
         self.frame.unpersist()
