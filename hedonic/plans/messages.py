@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from hedonic.functions.json_codec import decode_failures, decode_listings, encode_reply
 from hedonic.operators.cleaning import clean_rows
 from hedonic.operators.projections import scoring_projection as project_for_scoring
-from hedonic.plans.routing import classify_messages, replies, route_messages
 from hedonic.operators.vocabulary import Vocabulary, category_pairs, learn_vocabulary, split_by_membership
 from hedonic.plans.model import PriceModel
+from hedonic.plans.routing import classify_messages, replies, route_messages
 from hedonic.plans.scoring import train_and_save_ridge
 from hedonic.sources.messages import decoded_messages, payload_as_text
 from hedonic.storage import new_output_path, read_table, spread
@@ -21,8 +21,8 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def payload_to_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(msg_id, text): each record's payload as UTF-8 text."""
-    return payload_as_text(_messages(spark, data_dir))
+    """(msg_id, text): each record's payload as UTF-8 text (a cast; nothing to spread)."""
+    return payload_as_text(read_table(spark, data_dir, "listing_messages"))
 
 
 def decode_listing_messages(spark: SparkSession, data_dir: str) -> DataFrame:
