@@ -9,9 +9,11 @@ from hedonic.functions.json_codec import decode_failures, decode_listings, encod
 from hedonic.operators.cleaning import clean_rows
 from hedonic.operators.projections import scoring_projection as project_for_scoring
 from hedonic.operators.vocabulary import Vocabulary, category_pairs, learn_vocabulary, split_by_membership
+from hedonic.plans.features import CATEGORY_VOCABULARY_SQL
 from hedonic.plans.model import PriceModel
 from hedonic.plans.routing import classify_messages, replies, route_messages
 from hedonic.plans.scoring import train_and_save_ridge
+from hedonic.schema import LISTING_FIELDS
 from hedonic.sources.messages import decoded_messages, payload_as_text
 from hedonic.storage import new_output_path, read_table, spread
 
@@ -101,3 +103,85 @@ def score_listing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # DuckDB reference SQL: the payload bytes decoded as UTF-8.
 PAYLOAD_TO_TEXT_SQL = "SELECT msg_id, decode(value) AS text FROM listing_messages"
+
+
+def _decoded_messages_sql() -> str:
+    """DuckDB reference SQL: the topic decoded with the same rules (a CTE named ``decoded``)."""
+    ints = "('UBIGINT', 'BIGINT')"
+    numbers = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')"
+    fields = []
+    for name, type_name in LISTING_FIELDS:
+        path = f"'$.\"{name}\"'"
+        kind = f"json_type(j, {path})"
+        if type_name == "INT":
+            fields.append(f"CASE WHEN {kind} IN {ints} THEN TRY_CAST(json_extract(j, {path}) AS INTEGER) END AS {name}")
+        elif type_name == "DOUBLE":
+            fields.append(f"CASE WHEN {kind} IN {numbers} THEN TRY_CAST(json_extract(j, {path}) AS DOUBLE) END AS {name}")
+        elif type_name == "STRING":
+            fields.append(
+                f"CASE WHEN {kind} = 'VARCHAR' THEN json_extract_string(j, {path}) "
+                f"WHEN {kind} IN {numbers} THEN CAST(json_extract(j, {path}) AS VARCHAR) END AS {name}"
+            )
+        else:
+            text = f"json_extract_string(j, {path})"
+            fields.append(
+                f"CASE WHEN {kind} = 'VARCHAR' AND regexp_full_match({text}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+                f"THEN TRY_CAST({text} AS DATE) END AS {name}"
+            )
+    return f"""
+WITH texts AS (SELECT msg_id, TRY(decode(value)) AS t FROM listing_messages),
+objects AS (
+    SELECT msg_id, t, CASE WHEN json_valid(t) AND json_type(t) = 'OBJECT' THEN t END AS j FROM texts
+),
+decoded AS (SELECT msg_id, t, j, {", ".join(fields)} FROM objects)
+"""
+
+
+# DuckDB reference SQL for the decoding jobs, over the topic table.
+DECODE_LISTING_MESSAGES_SQL = _decoded_messages_sql() + f"""
+SELECT msg_id, {", ".join(name for name, _ in LISTING_FIELDS)} FROM decoded
+"""
+
+SCORING_PROJECTION_SQL = _decoded_messages_sql() + """
+SELECT msg_id, id, price AS label, bedrooms, bathrooms, sqft_living, sqft_lot, floors, condition, grade,
+       sqft_above, sqft_basement, yr_built, zipcode, sqft_living15, sqft_lot15
+FROM decoded
+"""
+
+QUARANTINE_BAD_MESSAGES_SQL = _decoded_messages_sql() + """
+SELECT msg_id,
+       CASE WHEN t IS NULL OR regexp_full_match(t, '[ \\t\\n\\r]*') THEN 'empty'
+            WHEN j IS NULL THEN 'not_json_object'
+            ELSE 'missing_feature' END AS reason
+FROM decoded
+WHERE t IS NULL OR j IS NULL OR bedrooms IS NULL OR bathrooms IS NULL OR sqft_living IS NULL OR floors IS NULL
+"""
+
+CATEGORY_INDEX_KEEP_SQL = _decoded_messages_sql() + f""",
+vocab AS ({CATEGORY_VOCABULARY_SQL}),
+sizes AS (SELECT column_name, COUNT(*) AS k FROM vocab GROUP BY column_name)
+SELECT d.msg_id,
+       CAST(COALESCE(g.idx, (SELECT k FROM sizes WHERE column_name = 'grade')) AS DOUBLE) AS grade_index,
+       CAST(COALESCE(n.idx, (SELECT k FROM sizes WHERE column_name = 'condition')) AS DOUBLE) AS condition_index,
+       CAST(COALESCE(z.idx, (SELECT k FROM sizes WHERE column_name = 'zipcode')) AS DOUBLE) AS zipcode_index
+FROM decoded d
+LEFT JOIN vocab g ON g.column_name = 'grade' AND g.value = CAST(d.grade AS VARCHAR)
+LEFT JOIN vocab n ON n.column_name = 'condition' AND n.value = CAST(d.condition AS VARCHAR)
+LEFT JOIN vocab z ON z.column_name = 'zipcode' AND z.value = CAST(d.zipcode AS VARCHAR)
+"""
+
+UNSEEN_CATEGORY_REPORT_SQL = _decoded_messages_sql() + f""",
+vocab AS ({CATEGORY_VOCABULARY_SQL}),
+present AS (
+    SELECT * FROM decoded WHERE NOT ({" AND ".join(f"{name} IS NULL" for name, _ in LISTING_FIELDS)})
+),
+pairs AS (
+    SELECT 'grade' AS column_name, CAST(grade AS VARCHAR) AS value FROM present
+    UNION ALL SELECT 'condition', CAST(condition AS VARCHAR) FROM present
+    UNION ALL SELECT 'zipcode', CAST(zipcode AS VARCHAR) FROM present
+)
+SELECT p.column_name, p.value, COUNT(*) AS n_records
+FROM pairs p LEFT JOIN vocab v ON v.column_name = p.column_name AND v.value = p.value
+WHERE v.value IS NULL
+GROUP BY p.column_name, p.value
+"""

@@ -8,6 +8,7 @@ import duckdb
 import pytest
 
 from hedonic.plans import exports, features, messages
+from hedonic.streaming import jobs as stream_jobs
 from tests.conftest import DATA_ROOT
 
 PAIRS = [
@@ -24,6 +25,13 @@ PAIRS = [
     (features.encode_categoricals, features.ENCODE_CATEGORICALS_SQL),
     (exports.export_line_audit, exports.EXPORT_LINE_AUDIT_SQL),
     (exports.ingest_sale_exports, exports.INGEST_SALE_EXPORTS_SQL),
+    (messages.decode_listing_messages, messages.DECODE_LISTING_MESSAGES_SQL),
+    (messages.scoring_projection, messages.SCORING_PROJECTION_SQL),
+    (messages.quarantine_bad_messages, messages.QUARANTINE_BAD_MESSAGES_SQL),
+    (features.category_index_keep, messages.CATEGORY_INDEX_KEEP_SQL),
+    (messages.unseen_category_report, messages.UNSEEN_CATEGORY_REPORT_SQL),
+    (stream_jobs.stream_decode_listings, messages.DECODE_LISTING_MESSAGES_SQL),
+    (stream_jobs.stream_quarantine_messages, messages.QUARANTINE_BAD_MESSAGES_SQL),
 ]
 
 
