@@ -105,7 +105,7 @@ def score_listing_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 PAYLOAD_TO_TEXT_SQL = "SELECT msg_id, decode(value) AS text FROM listing_messages"
 
 
-def _decoded_messages_sql() -> str:
+def decoded_messages_sql() -> str:
     """DuckDB reference SQL: the topic decoded with the same rules (a CTE named ``decoded``)."""
     ints = "('UBIGINT', 'BIGINT')"
     numbers = "('UBIGINT', 'BIGINT', 'DOUBLE', 'HUGEINT')"
@@ -138,17 +138,17 @@ decoded AS (SELECT msg_id, t, j, {", ".join(fields)} FROM objects)
 
 
 # DuckDB reference SQL for the decoding jobs, over the topic table.
-DECODE_LISTING_MESSAGES_SQL = _decoded_messages_sql() + f"""
+DECODE_LISTING_MESSAGES_SQL = decoded_messages_sql() + f"""
 SELECT msg_id, {", ".join(name for name, _ in LISTING_FIELDS)} FROM decoded
 """
 
-SCORING_PROJECTION_SQL = _decoded_messages_sql() + """
+SCORING_PROJECTION_SQL = decoded_messages_sql() + """
 SELECT msg_id, id, price AS label, bedrooms, bathrooms, sqft_living, sqft_lot, floors, condition, grade,
        sqft_above, sqft_basement, yr_built, zipcode, sqft_living15, sqft_lot15
 FROM decoded
 """
 
-QUARANTINE_BAD_MESSAGES_SQL = _decoded_messages_sql() + """
+QUARANTINE_BAD_MESSAGES_SQL = decoded_messages_sql() + """
 SELECT msg_id,
        CASE WHEN t IS NULL OR regexp_full_match(t, '[ \\t\\n\\r]*') THEN 'empty'
             WHEN j IS NULL THEN 'not_json_object'
@@ -157,7 +157,7 @@ FROM decoded
 WHERE t IS NULL OR j IS NULL OR bedrooms IS NULL OR bathrooms IS NULL OR sqft_living IS NULL OR floors IS NULL
 """
 
-CATEGORY_INDEX_KEEP_SQL = _decoded_messages_sql() + f""",
+CATEGORY_INDEX_KEEP_SQL = decoded_messages_sql() + f""",
 vocab AS ({CATEGORY_VOCABULARY_SQL}),
 sizes AS (SELECT column_name, COUNT(*) AS k FROM vocab GROUP BY column_name)
 SELECT d.msg_id,
@@ -170,7 +170,7 @@ LEFT JOIN vocab n ON n.column_name = 'condition' AND n.value = CAST(d.condition
 LEFT JOIN vocab z ON z.column_name = 'zipcode' AND z.value = CAST(d.zipcode AS VARCHAR)
 """
 
-UNSEEN_CATEGORY_REPORT_SQL = _decoded_messages_sql() + f""",
+UNSEEN_CATEGORY_REPORT_SQL = decoded_messages_sql() + f""",
 vocab AS ({CATEGORY_VOCABULARY_SQL}),
 present AS (
     SELECT * FROM decoded WHERE NOT ({" AND ".join(f"{name} IS NULL" for name, _ in LISTING_FIELDS)})
@@ -185,3 +185,13 @@ FROM pairs p LEFT JOIN vocab v ON v.column_name = p.column_name AND v.value = p.
 WHERE v.value IS NULL
 GROUP BY p.column_name, p.value
 """
+
+# The scoring stream answers every scorable record and rejects the rest (its accounting law).
+RECORD_ACCOUNTING_SQL = decoded_messages_sql() + """
+SELECT COUNT(*) AS n_records,
+       COUNT(*) FILTER (WHERE j IS NOT NULL AND bedrooms IS NOT NULL AND bathrooms IS NOT NULL
+                              AND sqft_living IS NOT NULL AND floors IS NOT NULL) AS n_replies,
+       COUNT(*) FILTER (WHERE j IS NULL OR bedrooms IS NULL OR bathrooms IS NULL
+                              OR sqft_living IS NULL OR floors IS NULL) AS n_rejects
+FROM decoded
+"""

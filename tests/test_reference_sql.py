@@ -32,6 +32,7 @@ PAIRS = [
     (messages.unseen_category_report, messages.UNSEEN_CATEGORY_REPORT_SQL),
     (stream_jobs.stream_decode_listings, messages.DECODE_LISTING_MESSAGES_SQL),
     (stream_jobs.stream_quarantine_messages, messages.QUARANTINE_BAD_MESSAGES_SQL),
+    (stream_jobs.stream_record_accounting, messages.RECORD_ACCOUNTING_SQL),
 ]
 
 
