@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from hedonic.operators.cleaning import scorable_rows
 from hedonic.operators.regression import RIDGE
 from hedonic.plans.model import TRAIN, PriceModel, fit_price_model
+from hedonic.plans.training import ridge_model_sql, scored_rows_sql
 from hedonic.schema import DEFAULT_SPEC, FeatureSpec
 from hedonic.storage import new_output_path, read_table
 
@@ -84,3 +85,24 @@ def model_save_reload(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predictions of the fitted and the reloaded ridge model, side by side."""
     sales = read_table(spark, data_dir, "house_sales")
     return save_reload_job(sales, new_output_path(spark, "model-save-reload"))
+
+
+# DuckDB reference SQL: the ridge model solved in DuckDB (see training.ridge_model_sql), scoring the sales.
+_SCORABLE_SQL = """,
+scorable AS (
+    SELECT * FROM house_sales
+    WHERE bedrooms IS NOT NULL AND bathrooms IS NOT NULL AND sqft_living IS NOT NULL AND floors IS NOT NULL
+)
+"""
+
+BATCH_SCORE_SALES_SQL = ridge_model_sql() + _SCORABLE_SQL + f"""
+SELECT id, CAST(price AS DOUBLE) AS label, prediction FROM ({scored_rows_sql("scorable")})
+"""
+
+PREVIEW_SCORED_SALES_SQL = f"""
+SELECT * FROM ({BATCH_SCORE_SALES_SQL}) ORDER BY id ASC, label ASC NULLS FIRST, prediction ASC LIMIT 20
+"""
+
+MODEL_SAVE_RELOAD_SQL = f"""
+SELECT id, prediction AS prediction_before, prediction AS prediction_after FROM ({BATCH_SCORE_SALES_SQL})
+"""

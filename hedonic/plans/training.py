@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from hedonic.operators.evaluation import regression_metrics
 from hedonic.operators.regression import ELASTIC_NET, LASSO, RIDGE
 from hedonic.operators.tuning import GridPoint, best_index, collect_grid
+from hedonic.plans.features import MODEL_FEATURE_LAYOUT_SQL
 from hedonic.plans.model import TRAIN, TrainingData, fit_price_model, prepare_training
 from hedonic.schema import DEFAULT_SPEC, FeatureSpec
 from hedonic.storage import new_output_path, path_exists, read_table
@@ -209,3 +210,112 @@ def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_output_path(spark, "train-price-model")
     return train_job(_sales(spark, data_dir), _grid(spark, data_dir), f"{run}/model", f"{run}/metrics")
 
+
+
+# DuckDB reference SQL: the ridge model (λ = 1, α = 0) solved independently of Spark, as CTEs
+# (clean rows, vocabulary, unpivoted features, correlation system, Gauss-Jordan elimination),
+# then the holdout jobs on top of it.
+
+def ridge_model_sql(reg_param: float = 1.0) -> str:
+    """CTEs ending in ``coef(source_column, category_value, position, beta)`` and ``intercept(b)``."""
+    bucket = "CAST(CAST(concat('0x', substr(md5(concat('holdout:', id)), 1, 8)) AS BIGINT) % 100 AS INTEGER)"
+    numeric = ["bedrooms", "bathrooms", "sqft_living", "floors"]
+    unpivot = " UNION ALL ".join(
+        [f"SELECT rid, {i} AS pos, CAST({c} AS DOUBLE) AS x FROM train" for i, c in enumerate(numeric)]
+        + [
+            f"SELECT t.rid, l.position, 1.0 FROM train t JOIN layout l "
+            f"ON l.source_column = '{c}' AND l.category_value = CAST(t.{c} AS VARCHAR)"
+            for c in ("grade", "condition", "zipcode")
+        ]
+    )
+    return f"""
+WITH clean AS (
+    SELECT *, row_number() OVER () AS rid, {bucket} AS bucket FROM house_sales
+    WHERE price IS NOT NULL AND bedrooms IS NOT NULL AND bathrooms IS NOT NULL
+      AND sqft_living IS NOT NULL AND floors IS NOT NULL
+),
+train AS (SELECT * FROM clean WHERE bucket < 80),
+holdout AS (SELECT * FROM clean WHERE bucket >= 80),
+layout AS ({MODEL_FEATURE_LAYOUT_SQL}),
+xs AS ({unpivot}),
+size AS (SELECT COUNT(*) AS n, AVG(price) AS ybar, sqrt(var_pop(price)) AS sy FROM train),
+stats AS (
+    SELECT l.position AS pos,
+           COALESCE(SUM(x.x), 0) / (SELECT n FROM size) AS mu,
+           COALESCE(SUM(x.x * x.x), 0) / (SELECT n FROM size) AS m2
+    FROM layout l LEFT JOIN xs x ON x.pos = l.position GROUP BY l.position
+),
+live AS (
+    SELECT pos, mu, sqrt(m2 - mu * mu) AS sd, CAST(row_number() OVER (ORDER BY pos) - 1 AS INTEGER) AS k
+    FROM stats WHERE m2 - mu * mu > 1e-12 * (1 + m2)
+),
+pairs AS (SELECT a.pos AS i, b.pos AS j, SUM(a.x * b.x) AS sxx FROM xs a JOIN xs b USING (rid) GROUP BY a.pos, b.pos),
+label_pairs AS (SELECT x.pos, SUM(x.x * t.price) AS sxy FROM xs x JOIN train t USING (rid) GROUP BY x.pos),
+system AS (
+    SELECT a.k AS i, b.k AS j,
+           (COALESCE(p.sxx, 0) / (SELECT n FROM size) - a.mu * b.mu) / (a.sd * b.sd)
+           + CASE WHEN a.k = b.k THEN {float(reg_param)!r} / (SELECT sy FROM size) ELSE 0 END AS v
+    FROM live a CROSS JOIN live b LEFT JOIN pairs p ON p.i = a.pos AND p.j = b.pos
+    UNION ALL
+    SELECT a.k, (SELECT COUNT(*) FROM live),
+           (COALESCE(q.sxy, 0) / (SELECT n FROM size) - a.mu * (SELECT ybar FROM size)) / a.sd
+    FROM live a LEFT JOIN label_pairs q ON q.pos = a.pos
+),
+solved AS (
+    WITH RECURSIVE gj(step, i, j, v) AS (
+        SELECT 0, i, j, v FROM system
+        UNION ALL
+        SELECT step + 1, i, j, CASE WHEN i = step THEN v / pv ELSE v - cv * (rv / pv) END
+        FROM (
+            SELECT step, i, j, v,
+                   max(CASE WHEN i = step AND j = step THEN v END) OVER () AS pv,
+                   max(CASE WHEN i = step THEN v END) OVER (PARTITION BY j) AS rv,
+                   max(CASE WHEN j = step THEN v END) OVER (PARTITION BY i) AS cv
+            FROM gj
+        ) WHERE step < (SELECT COUNT(*) FROM live)
+    )
+    SELECT i AS k, v AS w FROM gj WHERE step = (SELECT COUNT(*) FROM live) AND j = (SELECT COUNT(*) FROM live)
+),
+coef AS (
+    SELECT l.source_column, l.category_value, l.position, COALESCE(s.w / v.sd, 0.0) AS beta, COALESCE(v.mu, 0.0) AS mu
+    FROM layout l LEFT JOIN live v ON v.pos = l.position LEFT JOIN solved s ON s.k = v.k
+),
+intercept AS (SELECT (SELECT ybar FROM size) - SUM(beta * mu) AS b FROM coef)
+"""
+
+
+def scored_rows_sql(rows: str) -> str:
+    """SELECT list scoring the rows of CTE ``rows`` with ``coef`` and ``intercept`` (r.* kept)."""
+    numeric = ["bedrooms", "bathrooms", "sqft_living", "floors"]
+    terms = " + ".join(
+        f"CAST(r.{c} AS DOUBLE) * (SELECT beta FROM coef WHERE position = {i})" for i, c in enumerate(numeric)
+    )
+    joins = " ".join(
+        f"LEFT JOIN coef c_{c} ON c_{c}.source_column = '{c}' AND c_{c}.category_value = CAST(r.{c} AS VARCHAR)"
+        for c in ("grade", "condition", "zipcode")
+    )
+    return (
+        f"SELECT r.*, (SELECT b FROM intercept) + {terms} + COALESCE(c_grade.beta, 0) "
+        f"+ COALESCE(c_condition.beta, 0) + COALESCE(c_zipcode.beta, 0) AS prediction FROM {rows} r {joins}"
+    )
+
+
+RIDGE_FIT_SQL = ridge_model_sql() + """
+SELECT position, source_column, category_value, beta AS coefficient FROM coef
+UNION ALL SELECT -1, 'intercept', NULL, b FROM intercept
+"""
+
+HOLDOUT_RESIDUALS_SQL = ridge_model_sql() + f"""
+SELECT id, price AS label, prediction, price - prediction AS residual FROM ({scored_rows_sql("holdout")})
+"""
+
+HOLDOUT_METRICS_SQL = ridge_model_sql() + f"""
+SELECT COUNT(*) AS n_holdout,
+       1 - SUM((price - prediction) * (price - prediction)) / (var_pop(price) * COUNT(*)) AS r2,
+       sqrt(AVG((price - prediction) * (price - prediction))) AS rmse
+FROM ({scored_rows_sql("holdout")})
+"""
+
+HOLDOUT_R2_SQL = f"SELECT r2 FROM ({HOLDOUT_METRICS_SQL})"
+
+HOLDOUT_RMSE_SQL = f"SELECT rmse FROM ({HOLDOUT_METRICS_SQL})"

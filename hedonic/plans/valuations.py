@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from hedonic.operators.regression import RIDGE
 from hedonic.plans.model import fit_price_model
 from hedonic.plans.routing import classify_messages
-from hedonic.plans.training import holdout_predictions
+from hedonic.plans.training import holdout_predictions, ridge_model_sql, scored_rows_sql
 from hedonic.storage import read_table, spread
 
 
@@ -84,3 +84,11 @@ def holdout_error_by_zipcode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where the ridge model is least accurate: holdout RMSE and bias per zip code."""
     scored = holdout_predictions(read_table(spark, data_dir, "house_sales"), RIDGE, extra=("zipcode",))
     return errors_by_zipcode(scored)
+
+
+# DuckDB reference SQL: per-zip holdout errors of the ridge model solved in DuckDB.
+HOLDOUT_ERROR_BY_ZIPCODE_SQL = ridge_model_sql() + f"""
+SELECT zipcode, COUNT(*) AS n_holdout, sqrt(AVG((price - prediction) * (price - prediction))) AS rmse,
+       AVG(price - prediction) AS mean_residual
+FROM ({scored_rows_sql("holdout")}) GROUP BY zipcode
+"""
