@@ -195,3 +195,22 @@ SELECT COUNT(*) AS n_records,
                               OR sqft_living IS NULL OR floors IS NULL) AS n_rejects
 FROM decoded
 """
+
+# The decoded price stands in for the prediction, so every number is integer-valued: Java's
+# double text is "635700.0" below 10^7 and "1.2E7" (shortest mantissa, exponent) from 10^7 up.
+_JAVA_DOUBLE_TEXT = """
+CASE WHEN abs(p) < 1e7 THEN CAST(p AS VARCHAR)
+     ELSE CASE WHEN p < 0 THEN '-' ELSE '' END
+          || substr(CAST(CAST(abs(p) AS BIGINT) AS VARCHAR), 1, 1) || '.'
+          || COALESCE(NULLIF(rtrim(substr(CAST(CAST(abs(p) AS BIGINT) AS VARCHAR), 2), '0'), ''), '0')
+          || 'E' || CAST(length(CAST(CAST(abs(p) AS BIGINT) AS VARCHAR)) - 1 AS VARCHAR) END
+"""
+
+ENCODE_REPLIES_SQL = decoded_messages_sql() + f"""
+SELECT msg_id, p AS prediction,
+       CASE WHEN id IS NULL AND p IS NULL THEN '{{}}'
+            WHEN id IS NULL THEN '{{"prediction":' || ({_JAVA_DOUBLE_TEXT}) || '}}'
+            WHEN p IS NULL THEN '{{"id":' || to_json(id) || '}}'
+            ELSE '{{"id":' || to_json(id) || ',"prediction":' || ({_JAVA_DOUBLE_TEXT}) || '}}' END AS value
+FROM (SELECT msg_id, id, CAST(price AS DOUBLE) AS p FROM decoded)
+"""

@@ -33,6 +33,7 @@ PAIRS = [
     (stream_jobs.stream_decode_listings, messages.DECODE_LISTING_MESSAGES_SQL),
     (stream_jobs.stream_quarantine_messages, messages.QUARANTINE_BAD_MESSAGES_SQL),
     (stream_jobs.stream_record_accounting, messages.RECORD_ACCOUNTING_SQL),
+    (messages.encode_replies, messages.ENCODE_REPLIES_SQL),
 ]
 
 
@@ -60,3 +61,24 @@ def test_job_equals_reference_sql(spark, folder, job, sql):
     want = sorted((tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()), key=_key)
     got = sorted((tuple(_norm(x) for x in r) for r in job(spark, str(data)).collect()), key=_key)
     assert got == want
+
+
+def test_reply_number_format_matches_spark(spark):
+    from pyspark.sql import functions as F
+
+    from hedonic.functions.json_codec import decode_listings, encode_reply
+
+    # Made-up listing messages for the test: prices around the switch to exponent notation.
+    prices = [0, 7, 9999999, 10000000, 12000000, 123456789, -12000000, 2147483647]
+    payloads = [(i, ('{"id":"h%d","price":%d}' % (i, p)).encode()) for i, p in enumerate(prices)]
+    payloads.append((len(prices), b'{"price":5}'))
+    payloads.append((len(prices) + 1, b'{"id":"x"}'))
+    df = spark.createDataFrame(payloads, "msg_id BIGINT, value BINARY")
+    decoded = decode_listings(df)
+    got = {r["msg_id"]: r["value"] for r in decoded.select("msg_id", encode_reply(F.col("id"), F.col("price").cast("double")).alias("value")).collect()}
+    con = duckdb.connect()
+    con.execute("CREATE TABLE listing_messages(msg_id BIGINT, value BLOB)")
+    con.executemany("INSERT INTO listing_messages VALUES (?, ?)", payloads)
+    want = {r[0]: r[2] for r in con.execute(messages.ENCODE_REPLIES_SQL).fetchall()}
+    assert got == want
+    assert got[4] == '{"id":"h4","prediction":1.2E7}' and got[2] == '{"id":"h2","prediction":9999999.0}'
