@@ -95,9 +95,12 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--strict", action="store_true", help="stop on a record that cannot be scored")
     p.set_defaults(run=_stream)
 
+    parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
-    spark = SparkSession.builder.appName(f"hedonic-{args.command}").getOrCreate()
-    args.run(spark, args)
+    builder = SparkSession.builder.appName(f"hedonic-{args.command}")
+    if not args.ui:
+        builder = builder.config("spark.ui.enabled", "false")
+    args.run(builder.getOrCreate(), args)
 
 
 if __name__ == "__main__":
