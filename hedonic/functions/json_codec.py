@@ -118,7 +118,7 @@ def decode_member(text: Column, member: Column, kind: Column, name: str, type_na
     raise ValueError(f"unsupported listing type {type_name}")
 
 
-def with_members(df: DataFrame, text_col: str = "_text", obj_col: str = "_obj") -> DataFrame:
+def with_members(df: DataFrame, obj_col: str = "_obj") -> DataFrame:
     """Add each listing member (``_m_<name>``) and its JSON type (``_k_<name>``) as columns."""
     members = df.select(
         "*", *[_member(F.col(obj_col), n).alias(f"_m_{n}") for n, _ in LISTING_FIELDS]
@@ -133,7 +133,7 @@ def staged_decode(
 
     With ``with_any``, a boolean ``_any`` column tells whether any field decoded to a value.
     """
-    members = with_members(df, text_col, obj_col)
+    members = with_members(df, obj_col)
     decoded = members.select(
         *keep,
         *[
