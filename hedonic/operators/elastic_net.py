@@ -66,8 +66,88 @@ def _solve_ridge(gram: np.ndarray, c: np.ndarray, l2: float) -> np.ndarray:
         return np.linalg.lstsq(a, c, rcond=None)[0]
 
 
-def _objective(a: np.ndarray, c: np.ndarray, l1: float, w: np.ndarray) -> float:
-    return 0.5 * w @ a @ w - c @ w + l1 * np.abs(w).sum()
+class _ActiveInverse:
+    """The inverse of A restricted to an ordered active set, kept current by rank-one updates.
+
+    Adding or removing one variable costs O(k²) instead of a fresh O(k³)
+    solve; solutions get one step of iterative refinement, and the inverse
+    is rebuilt from scratch every ``refresh`` updates.
+    """
+
+    def __init__(self, a: np.ndarray, refresh: int = 64):
+        self.a = a
+        self.order: list[int] = []
+        self.inv = np.zeros((0, 0))
+        self.refresh = refresh
+        self.updates = 0
+
+    def _rebuild(self) -> None:
+        sub = self.a[np.ix_(self.order, self.order)]
+        if not sub.size:
+            self.inv = np.zeros((0, 0))
+        else:
+            try:
+                factor = np.linalg.cholesky(sub)
+                lower_inv = np.linalg.solve(factor, np.eye(len(sub)))
+                self.inv = lower_inv.T @ lower_inv
+            except np.linalg.LinAlgError:
+                self.inv = np.linalg.lstsq(sub, np.eye(len(sub)), rcond=None)[0]
+        self.updates = 0
+
+    def _add(self, i: int) -> None:
+        if not self.order:
+            self.order = [i]
+            self.inv = np.array([[1.0 / self.a[i, i]]])
+            return
+        b = self.a[self.order, i]
+        u = self.inv @ b
+        schur = self.a[i, i] - b @ u
+        self.order.append(i)
+        if schur <= 1e-14 * self.a[i, i]:
+            self._rebuild()
+            return
+        k = len(u)
+        inv = np.empty((k + 1, k + 1))
+        inv[:k, :k] = self.inv + np.outer(u, u) / schur
+        inv[:k, k] = inv[k, :k] = -u / schur
+        inv[k, k] = 1.0 / schur
+        self.inv = inv
+
+    def _remove(self, i: int) -> None:
+        p = self.order.index(i)
+        keep = [q for q in range(len(self.order)) if q != p]
+        col = self.inv[keep, p]
+        self.inv = self.inv[np.ix_(keep, keep)] - np.outer(col, col) / self.inv[p, p]
+        self.order.pop(p)
+
+    def sync(self, active: np.ndarray) -> np.ndarray:
+        """Match the active set; returns its indices in the inverse's order."""
+        wanted = set(np.flatnonzero(active).tolist())
+        leaving = [i for i in self.order if i not in wanted]
+        joining = sorted(wanted.difference(self.order))
+        if len(leaving) + len(joining) > 8:
+            self.order = sorted(wanted)
+            self._rebuild()
+        else:
+            for i in leaving:
+                self._remove(i)
+            for i in joining:
+                self._add(i)
+            self.updates += len(leaving) + len(joining)
+            if self.updates >= self.refresh:
+                self._rebuild()
+        return np.array(self.order, dtype=int)
+
+    def solve(self, rhs: np.ndarray) -> np.ndarray:
+        """Solution on the active set of ``A x = rhs``, with one step of iterative refinement."""
+        x = self.inv @ rhs
+        return x + self.inv @ (rhs - self.times(x))
+
+    def times(self, x: np.ndarray) -> np.ndarray:
+        """A restricted to the active set, times ``x``, without copying the submatrix."""
+        full = np.zeros(len(self.a))
+        full[self.order] = x
+        return (self.a @ full)[self.order]
 
 
 def _feature_sign(
@@ -81,6 +161,7 @@ def _feature_sign(
     w = np.zeros(d) if start is None else start.astype(float).copy()
     active = w != 0.0
     slack = l1 * 1e-10 + 1e-14 * max(1.0, float(np.abs(c).max(initial=0.0)))
+    system = _ActiveInverse(a)
     steps = 0
     while steps < max_steps:
         grad = a @ w - c
@@ -94,35 +175,37 @@ def _feature_sign(
             i = outside[np.argmax(np.abs(grad[outside]))]
             active[i] = True
             theta[i] = -np.sign(grad[i])
-        # Solve for the current signs; when the path crosses zero, stop at the best crossing and repeat.
+        # Solve for the current signs, then line-search the segment to that solution: the smooth
+        # part is a quadratic in t, so each candidate (the end, or a sign crossing) costs O(k).
         while steps < max_steps:
             steps += 1
-            nz = np.flatnonzero(active)
-            a_nz = a[np.ix_(nz, nz)]
-            rhs = c[nz] - l1 * theta[nz]
-            try:
-                target = np.linalg.solve(a_nz, rhs)
-            except np.linalg.LinAlgError:
-                target = np.linalg.lstsq(a_nz, rhs, rcond=None)[0]
+            nz = system.sync(active)
+            c_nz = c[nz]
+            target = system.solve(c_nz - l1 * theta[nz])
             origin = w[nz]
-            candidates = [target]
-            for j in range(nz.size):
-                if origin[j] != 0.0 and np.sign(target[j]) != np.sign(origin[j]):
-                    t = origin[j] / (origin[j] - target[j])
-                    point = origin + t * (target - origin)
+            delta = target - origin
+            a_delta = system.times(delta)
+            q1 = origin @ a_delta - c_nz @ delta
+            q2 = 0.5 * delta @ a_delta
+            steps_to = [1.0]
+            crossing = np.flatnonzero((origin != 0.0) & (np.sign(target) != np.sign(origin)))
+            steps_to += [origin[j] / (origin[j] - target[j]) for j in crossing]
+            best_t, best_value, best_j = 1.0, None, None
+            for t, j in zip(steps_to, [None, *crossing]):
+                point = origin + t * delta
+                if j is not None:
                     point[j] = 0.0
-                    candidates.append(point)
-            values = []
-            for point in candidates:
-                trial = np.zeros(d)
-                trial[nz] = point
-                values.append(_objective(a, c, l1, trial))
-            pick = int(np.argmin(values))
+                value = q1 * t + q2 * t * t + l1 * np.abs(point).sum()
+                if best_value is None or value < best_value:
+                    best_t, best_value, best_j = t, value, j
+            point = origin + best_t * delta
+            if best_j is not None:
+                point[best_j] = 0.0
             w = np.zeros(d)
-            w[nz] = candidates[pick]
+            w[nz] = point
             active = w != 0.0
             theta = np.sign(w)
-            if pick == 0 and np.all(np.sign(target) == theta[nz]):
+            if best_j is None and np.all(np.sign(target) == theta[nz]):
                 break
             if not active.any():
                 break

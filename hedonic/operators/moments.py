@@ -33,9 +33,10 @@ from pyspark.sql import functions as F
 from hedonic.operators.vocabulary import MAX_VOCABULARY, Vocabulary
 from hedonic.schema import DEFAULT_SPEC, FeatureSpec
 
-# The widest feature vector solved exactly from dense moments on the driver. Exact L1
-# fits cost about k^4 for k active features, so wider vectors go to the iterative path.
-MAX_MOMENT_FEATURES = 1024
+# The widest feature vector solved exactly from dense moments on the driver. An exact L1 path
+# costs about k^3 for k active features (a 9-point lasso path at 2,000 features takes ~25 s),
+# so wider vectors go to the iterative path.
+MAX_MOMENT_FEATURES = 2048
 # The most aggregate rows (values and value pairs, per side) brought to the driver.
 MAX_MOMENT_ROWS = 2_000_000
 
