@@ -14,7 +14,9 @@ l₂ = λ(1−α)/σy, so it is solved on the driver from (d+1)² moments, exact
 * without an L1 term, by one linear solve;
 * with one, by feature-sign search: an active-set method that solves the
   linear system of the current signs, line-searches across sign changes and
-  stops when the optimality conditions hold to rounding error.
+  stops when the optimality conditions hold to rounding error. The inverse of
+  the active system is kept by rank-one updates (O(k²) per step), and a grid
+  path warm-starts each λ from the previous solution.
 
 Full one-hot blocks are collinear with the intercept, which leaves the
 objective nearly flat along some directions; iterative solvers stop early
