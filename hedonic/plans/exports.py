@@ -138,7 +138,7 @@ split AS (
     FROM lines l LEFT JOIN headers h USING (file_name)
 ),
 picked AS (SELECT file_name, line_no, text, header, len(cells) AS width, {", ".join(picks)} FROM split),
-judged AS (
+classified AS (
     SELECT *, {", ".join(values)},
            CASE WHEN text = '' THEN 'blank'
                 WHEN text = header THEN 'header'
@@ -155,10 +155,10 @@ SELECT file_name, COUNT(*) AS n_lines,
        COUNT(*) FILTER (WHERE kind = 'blank') AS n_blank,
        COUNT(*) FILTER (WHERE kind = 'valid') AS n_valid,
        COUNT(*) FILTER (WHERE kind = 'invalid') AS n_invalid
-FROM judged GROUP BY file_name
+FROM classified GROUP BY file_name
 """
 
 INGEST_SALE_EXPORTS_SQL = _classified_lines_sql() + f"""
 SELECT file_name, CAST(line_no AS INTEGER) AS line_no, {", ".join(name for name, _ in LISTING_FIELDS)}
-FROM judged WHERE kind = 'valid'
+FROM classified WHERE kind = 'valid'
 """
