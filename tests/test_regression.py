@@ -195,7 +195,7 @@ def test_one_pass_moments_match_numpy(spark, folder):
         assert np.max(np.abs(m.cov - np.cov(xy, rowvar=False, bias=True)) / scale) < 1e-9
 
 
-@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+@pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])
 def test_every_grid_point_is_optimal(spark, folder):
     from hedonic.operators.tuning import collect_grid, fit_grid
     from tests.conftest import DATA_ROOT
