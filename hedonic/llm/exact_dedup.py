@@ -14,6 +14,7 @@ from hashlib import md5
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hedonic.llm.tables import saved
 from hedonic.storage import new_output_path, read_table
 
 #: The characters that do not count when two texts are compared.
@@ -71,10 +72,7 @@ def deduplicate(docs: DataFrame, index: DigestIndex) -> DataFrame:
     that brought the text), kept and text_sha256. Adding a batch again gives
     the same answer, and rows that repeat a doc_id and text get the same one.
     """
-    spark = docs.sparkSession
-    path = new_output_path(spark, "digests")
-    text_digests(docs).write.parquet(path)
-    digests = spark.read.parquet(path)
+    digests = saved(text_digests(docs), "digests")
     index.add(digests)
     return digests.join(index.entries(), "text_sha256").select(
         "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256"

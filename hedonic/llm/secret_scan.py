@@ -15,7 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedonic.storage import new_output_path, read_table
+from hedonic.llm.tables import saved
+from hedonic.storage import read_table
 
 #: Known forms in the order that ties are listed: pattern, its group that holds the secret, least length of that.
 KNOWN_FORMS = {
@@ -117,8 +118,6 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     has no secrets. Spans are in code points with an exclusive end. A random
     run that overlaps a known form is not listed again.
     """
-    spark = docs.sparkSession
-    path = new_output_path(spark, "secret-candidates")
     found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
         "doc_id",
         *(find_spans("text", *form).alias(kind) for kind, form in KNOWN_FORMS.items()),
@@ -129,8 +128,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     )
     runs = f"""transform(filter(runs, r -> r.value rlike '[0-9]' and r.value rlike '[A-Za-z]'), r -> struct(
         r.start as start, r.end as end, cast(log2(r.end - r.start) as int) as length_class, {randomness_bin("r.value")} as score))"""
-    found.select("doc_id", F.expr(f"array_sort(concat({known}))").alias("known"), F.expr(runs).alias("runs")).write.parquet(path)
-    scanned = spark.read.parquet(path)
+    scanned = saved(found.select("doc_id", F.expr(f"array_sort(concat({known}))").alias("known"), F.expr(runs).alias("runs")), "secret-candidates")
     counts = scanned.select(F.explode("runs").alias("r")).groupBy("r.length_class", "r.score").count()
     thresholds = discovery_thresholds([tuple(r) for r in counts.collect()])  # at most 31 classes of 302 bins
     accepted = " or ".join(f"(r.length_class = {c} and r.score >= {s})" for c, s in sorted(thresholds.items())) or "false"

@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hedonic.llm.tables import saved
 from hedonic.storage import new_output_path, read_table
 
 #: Payloads below this many bytes are stored each time: a revisit record would save nothing.
@@ -36,14 +37,12 @@ def resolve_revisits(pages: DataFrame) -> DataFrame:
     holds it. One row per digest comes out of a partial aggregation, and both
     sides of the join back are plain files, so Spark can split a hot digest.
     """
-    spark = pages.sparkSession
     payload = F.coalesce(F.col("html"), F.lit(""))
-    headers_path, holders_path = new_output_path(spark, "warc-headers"), new_output_path(spark, "warc-holders")
-    pages.select("page_id", F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha1(payload).alias("payload_digest")).distinct().write.parquet(headers_path)
-    headers = spark.read.parquet(headers_path)
+    headers = pages.select("page_id", F.octet_length(payload).cast("long").alias("payload_bytes"), F.sha1(payload).alias("payload_digest"))
+    headers = saved(headers.distinct(), "warc-headers")
     shared = headers.where(F.col("payload_bytes") >= LEAST_REVISIT_BYTES)
-    shared.groupBy("payload_digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1").write.parquet(holders_path)
-    holders = spark.read.parquet(holders_path).select("payload_digest", "holder")
+    holders = shared.groupBy("payload_digest").agg(F.max("page_id").alias("holder"), F.count("*").alias("n")).where("n > 1")
+    holders = saved(holders.select("payload_digest", "holder"), "warc-holders")
     refers_to = F.when((F.col("payload_bytes") >= LEAST_REVISIT_BYTES) & (F.col("holder") != F.col("page_id")), F.col("holder"))
     return headers.join(holders, "payload_digest", "left").select("page_id", "payload_digest", refers_to.alias("refers_to"))
 
@@ -137,9 +136,7 @@ _ARROW_HEADERS = pa.schema([
 
 def resolved_records(spark: SparkSession, path: str) -> DataFrame:
     """Read archives and give every revisit record the size of the payload it refers to."""
-    listing = new_output_path(spark, "warc-listing")
-    read_archives(spark, path).write.parquet(listing)
-    records = spark.read.parquet(listing)
+    records = saved(read_archives(spark, path), "warc-listing")
     originals = records.where("record_type = 'response'").select(
         F.col("page_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("original_bytes")
     )
