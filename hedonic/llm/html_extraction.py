@@ -41,7 +41,7 @@ ARTICLE_TAGS = frozenset(("article", "main"))
 
 #: Costs: of calling marked boilerplate content, of calling article text boilerplate, and of parting neighbours.
 MARKED_BOILERPLATE, MARKED_ARTICLE = 30.0, 6.0
-PART_NEIGHBOURS, PART_SIBLINGS = 0.5, 1.5
+PART_NEIGHBOURS, PART_SIBLINGS = 0.3, 1.5
 #: A short text alone says little: the least evidence that length gives.
 SHORT_TEXT = -0.5
 
@@ -209,9 +209,10 @@ def main_text(html: str | None) -> str:
     for i, block in enumerate(blocks):
         if i:
             edges.append((i - 1, i, PART_NEIGHBOURS))
-        if (sibling := last_child.get(block.parent)) is not None:
+        family = (block.parent, block.marked)
+        if (sibling := last_child.get(family)) is not None:
             edges.append((sibling, i, PART_SIBLINGS))
-        last_child[block.parent] = i
+        last_child[family] = i
     dropped = minimum_cut([evidence(b, t) for b, t in zip(blocks, texts)], edges)
     return " ".join(t for t, drop in zip(texts, dropped) if not drop)
 
