@@ -137,24 +137,26 @@ def branch(reps: DataFrame, trees: range, capacity: int) -> DataFrame:
 
 
 def _linked(count: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Spanning links of the graph over ``range(count)`` where ``similar(i, others)`` tells i's neighbours.
+    """Connected groups of the graph over ``range(count)`` where ``similar(i, others)`` tells i's neighbours.
 
-    Each item is compared only with those that nothing has reached yet.
+    Yields each group as links from its first item to all others. Each item is
+    compared only with those that nothing has reached yet.
     """
     apart = np.arange(count)
     while len(apart) > 1:
-        reached, apart = [apart[0]], apart[1:]
+        first, apart = apart[0], apart[1:]
+        reached = [first]
         while reached and len(apart):
             item = reached.pop()
             near = similar(item, apart)
             for other in apart[near]:
-                yield item, other
+                yield first, other
             reached += apart[near].tolist()
             apart = apart[~near]
 
 
 def _links_in_groups(rows: DataFrame, links: Callable[[list], Iterator[tuple[int, int]]]) -> DataFrame:
-    """Bring the rows (node, rep, content) of each node together and find links (a, b) among them."""
+    """Bring the rows (node, rep, content) of each node together and link (a, b) the connected ones to their smallest."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
     def found(reps: list, contents: list) -> Iterator[tuple[int, int]]:
@@ -175,7 +177,7 @@ def _links_in_groups(rows: DataFrame, links: Callable[[list], Iterator[tuple[int
         last = list(found(reps, contents))
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*last) if last else ([], []))], schema=schema)
 
-    return rows.select("node", "rep", "content").repartition("node").sortWithinPartitions("node").mapInArrow(run, "a long, b long")
+    return rows.select("node", "rep", "content").repartition("node").sortWithinPartitions("node", "rep").mapInArrow(run, "a long, b long")
 
 
 def _sketch_links(threshold: float) -> Callable[[list], Iterator[tuple[int, int]]]:
