@@ -55,7 +55,8 @@ class DigestIndex:
         longest = F.min(F.struct((-F.col("n_chars")).alias("order"), "doc_id"))["doc_id"]
         groups = digests.groupBy("text_sha256").agg(longest.alias("keep_id"), F.count("*").alias("group_size"))
         known = self.spark.table(self.table).select("text_sha256")
-        groups.join(known.hint("merge"), "text_sha256", "left_anti").write.insertInto(self.table)
+        # Saved first: Spark would otherwise move the join below the aggregation and shuffle every copy.
+        saved(groups, "digest-groups").join(known.hint("merge"), "text_sha256", "left_anti").write.insertInto(self.table)
 
     def entries(self) -> DataFrame:
         """The index as plain files, so that joins with it can split a hot digest over tasks."""
