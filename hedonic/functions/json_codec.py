@@ -29,11 +29,12 @@ from hedonic.schema import LISTING_FIELDS
 
 _INTEGRAL = "BIGINT"
 _NUMBER_TEXT = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
-_STRING_TEXT = r'"(?:[^"\\]|\\.)*"'
+# Possessive, so that a long string is matched without growing the stack.
+_STRING_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 # JSON white space: space, tab, line feed, carriage return.
 _BLANK = r"^[ \t\n\r]*$"
-_ENDS_WITH_BRACE = r"\}[ \t\n\r]*$"
+_OPENS_OBJECT = r"^[ \t\n\r]*\{"
 
 
 def payload_text(value: Column) -> Column:
@@ -44,25 +45,28 @@ def payload_text(value: Column) -> Column:
 def json_object(text: Column) -> Column:
     """The text parsed as a VARIANT when it is exactly one JSON object, else null.
 
-    Wrapping the text in brackets makes a second top-level value a syntax
-    error (two objects lack a comma) or a second array element, both detected.
+    The parser ignores what follows the first complete value, so the text is
+    parsed as the first element of an array that ends with the text's own hash.
+    Only a text that is one whole value leaves the hash in second and last place.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
-    first = F.variant_get(wrapped, "$[0]", "variant")
+    proof = F.xxhash64(text)
+    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), proof.cast("string"), F.lit("]")))
     single_object = (
-        F.schema_of_variant(first).startswith("OBJECT")
-        & F.variant_get(wrapped, "$[1]", "variant").isNull()
-        & text.rlike(_ENDS_WITH_BRACE)
+        text.rlike(_OPENS_OBJECT)
+        & (F.try_variant_get(wrapped, "$[1]", "bigint") == proof)
+        & F.variant_get(wrapped, "$[2]", "variant").isNull()
     )
-    return F.when(single_object, first)
+    return F.when(single_object, F.variant_get(wrapped, "$[0]", "variant"))
 
 
 def parse_messages(df: DataFrame, keep: list[str], value_col: str = "value") -> DataFrame:
     """``keep`` columns plus ``_text`` (the payload as text) and ``_obj`` (its parsed object or null).
 
     The parse sits inside a one-row generator, so filters on decoded fields
-    stop above it and each payload is parsed exactly once.
+    stop above it and each payload is parsed exactly once. Of members that
+    repeat a name the last one counts, which is a setting of the session.
     """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = payload_text(F.col(value_col))
     parsed = F.struct(text.alias("_text"), json_object(text).alias("_obj"))
     return df.select(*keep, F.inline(F.array(parsed)))
@@ -81,20 +85,22 @@ def _is_number(kind: Column) -> Column:
     return (kind == F.lit(_INTEGRAL)) | (kind == F.lit("DOUBLE")) | kind.startswith("DECIMAL")
 
 
-def _number_literal(text: Column, name: str) -> Column:
-    """Literal text of a top-level numeric member, taken from the original JSON text."""
-    pattern = r'[{,][ \t\n\r]*"' + name + r'"[ \t\n\r]*:[ \t\n\r]*(' + _NUMBER_TEXT + ")"
-    return F.regexp_extract(text, pattern, 1)
+def _as_written(text: Column, member: Column, name: str, values: str) -> Column:
+    """A top-level member's value as the text spells it, or null.
+
+    A nested object may hold a member of the same name, so of all values
+    written after the name, the last one that equals the parsed member counts.
+    """
+    pattern = r'[{,][ \t\n\r]*"' + name + r'"[ \t\n\r]*:[ \t\n\r]*(' + values + ")"
+    written = F.regexp_extract_all(text, F.lit(pattern), F.lit(1))
+    equal = F.filter(written, lambda v: F.to_json(F.try_parse_json(v)) == F.to_json(member))
+    return F.try_element_at(equal, F.lit(-1))
 
 
 def member_raw_text(text: Column, obj: Column, name: str) -> Column:
     """A top-level member's value as it is written in the text, quotes kept."""
-    pattern = (
-        r'[{,][ \t\n\r]*"' + name + r'"[ \t\n\r]*:[ \t\n\r]*('
-        + _STRING_TEXT + "|" + _NUMBER_TEXT + "|true|false)"
-    )
-    found = F.regexp_extract(text, pattern, 1)
-    return F.when(found != F.lit(""), found).otherwise(F.to_json(_member(obj, name)))
+    member = _member(obj, name)
+    return F.coalesce(_as_written(text, member, name, f"{_STRING_TEXT}|{_NUMBER_TEXT}|true|false"), F.to_json(member))
 
 
 def decode_member(text: Column, member: Column, kind: Column, name: str, type_name: str) -> Column:
@@ -107,7 +113,7 @@ def decode_member(text: Column, member: Column, kind: Column, name: str, type_na
         return (
             F.when(kind == F.lit("STRING"), F.variant_get(member, "$", "string"))
             .when(kind == F.lit(_INTEGRAL), F.variant_get(member, "$", "string"))
-            .when(_is_number(kind), _number_literal(text, name))
+            .when(_is_number(kind), _as_written(text, member, name, _NUMBER_TEXT))
         )
     if type_name == "DATE":
         as_text = F.variant_get(member, "$", "string")

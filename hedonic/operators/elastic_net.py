@@ -162,5 +162,5 @@ def scores(fit: LinearFit, m: Moments) -> Scores:
     residual_mean = m.mean[d] - fit.intercept - fit.coefficients @ m.mean[:d]
     residual_var = max(theta @ m.cov @ theta, 0.0)
     sse = m.n * (residual_var + residual_mean**2)
-    sst = m.n * m.cov[d, d]
+    sst = m.n * m.std[d] ** 2
     return Scores(m.n, float(sse), float(sst))

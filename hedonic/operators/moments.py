@@ -40,6 +40,10 @@ MAX_MOMENT_FEATURES = 1024
 MAX_MOMENT_ROWS = 2_000_000
 
 
+# A variance below this share of the squared mean is rounding error of the sums.
+CONSTANT_TOLERANCE = 1e-12
+
+
 class TooManyFeatures(ValueError):
     """The feature vector is too wide to summarize densely on the driver."""
 
@@ -58,7 +62,9 @@ class Moments:
 
     @property
     def std(self) -> np.ndarray:
-        return np.sqrt(np.maximum(np.diag(self.cov), 0.0))
+        """Population deviations; exactly 0 for a constant column, whose variance is only rounding error."""
+        variance = np.diag(self.cov)
+        return np.sqrt(np.where(variance > CONSTANT_TOLERANCE * np.square(self.mean), variance, 0.0))
 
     def combine(self, other: "Moments") -> "Moments":
         """Moments of the union of two disjoint row sets."""

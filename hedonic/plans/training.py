@@ -185,6 +185,8 @@ def train_job(
 ) -> DataFrame:
     """Tune over ``grid``, refit the winner, save the model and write the metrics row.
 
+    With ``overwrite``, both replace those of an earlier run.
+
     Returns the metrics table as written: chosen reg_param and elastic_net_param,
     n_train (fit plus validation rows), n_holdout, holdout_r2, holdout_rmse.
     """
@@ -201,7 +203,7 @@ def train_job(
         [(point.reg_param, point.elastic_net_param, data.count(*TRAIN), holdout.n, holdout.r2, holdout.rmse)],
         METRICS_SCHEMA,
     )
-    metrics.write.parquet(metrics_path)
+    metrics.write.mode("overwrite" if overwrite else "errorifexists").parquet(metrics_path)
     return spark.read.parquet(metrics_path)
 
 

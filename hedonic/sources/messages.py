@@ -64,20 +64,16 @@ def kafka_stream(
     )
 
 
-def table_stream(
-    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, parallelism: int | None = None
-) -> DataFrame:
+def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Read an exported topic (Parquet files with the record columns) as a file stream.
 
-    ``path`` may be a folder, or a single file given as a glob pattern. With
-    ``parallelism``, each micro-batch is spread round-robin over that many
-    tasks, for exports stored as a few large files (decoding is CPU-bound).
+    ``path`` may be a folder, or a single file given as a glob pattern. Tasks
+    follow the files' own splits, so payloads are never shuffled.
     """
     reader = spark.readStream.schema(MESSAGE_COLUMNS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    stream = reader.parquet(path)
-    return stream.repartition(parallelism) if parallelism else stream
+    return reader.parquet(path)
 
 
 def as_stream_path(path: str) -> str:

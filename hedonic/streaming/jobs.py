@@ -25,9 +25,12 @@ from hedonic.streaming.scoring import (
 )
 
 
+# Files of the exported topic per micro-batch: what a failed batch has to repeat.
+FILES_PER_BATCH = 256
+
+
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    path = as_stream_path(table_path(data_dir, "listing_messages"))
-    return table_stream(spark, path, parallelism=spark.sparkContext.defaultParallelism)
+    return table_stream(spark, as_stream_path(table_path(data_dir, "listing_messages")), FILES_PER_BATCH)
 
 
 def scoring_run(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -39,6 +39,14 @@ EDGE_MESSAGES = [
     b'{"id":{"a":1},"bathrooms":7.133e+05,"floors":-0,"zipcode":-2147483648}',
     b'{"id":"1","date":"2014-02-30","sqft_living":2147483648}',
     '{"id":"caf\\u00e9 \\"q\\"","remarks":"Straße \\"price\\": 5","price":7}'.encode(),
+    b'{"id":"1","bedrooms":3}]garbage}',
+    b'{"id":"1","bedrooms":3}]}',
+    b'{"id":"1","bedrooms":3}] , [{}',
+    b'{"id":"1","bedrooms":3},5',
+    b'{"extra":{"id":1.50,"bedrooms":"x"},"id":2.50,"bedrooms":"3"}',
+    b'{"id":2.50,"bedrooms":"3","extra":{"id":1.50,"bedrooms":"x"}}',
+    b'{"id":"1","id":3.10,"bedrooms":2,"bedrooms":4}',
+    b'{"id":"1","bedrooms":"' + b'x\\"' * 20_000 + b'"}',
     b'{"id":"9","date":"2024-11-04","price":706600,"bedrooms":3,"bathrooms":1.75,"sqft_living":2720,'
     b'"sqft_lot":4000,"floors":1.0,"waterfront":0,"view":0,"condition":3,"grade":7,"sqft_above":2720,'
     b'"sqft_basement":0,"yr_built":2002,"yr_renovated":0,"zipcode":93107,"lat":44.7959,"long":-93.5563,'
@@ -116,7 +124,7 @@ def test_reject_reasons_edge_cases(spark):
     assert got == {i: oracles.reject_reason(p) for i, p in enumerate(EDGE_MESSAGES)}
     assert got[9] == "empty" and got[10] == "empty" and got[11] == "empty"
     assert got[7] == "not_json_object" and got[13] == "not_json_object" and got[15] == "not_json_object"
-    assert got[17] is None and got[23] is None
+    assert got[17] is None and got[31] is None
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

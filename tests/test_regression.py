@@ -89,8 +89,10 @@ def test_pipeline_prediction_equals_dot_product(spark, odd):
         assert math.isclose(r["prediction"], model.fit.predict(x), rel_tol=1e-12)
 
 
-def test_constant_feature_gets_zero_weight(spark, small):
-    sales = read_table(spark, small, "house_sales").withColumn("floors", F.lit(2.0))
+@pytest.mark.parametrize("folder", ["small", "odd"])
+@pytest.mark.parametrize("value", [0.1, 0.7, 2.0, 2.3])
+def test_constant_feature_gets_zero_weight(spark, request, folder, value):
+    sales = read_table(spark, request.getfixturevalue(folder), "house_sales").withColumn("floors", F.lit(value))
     model, _ = fit_price_model(sales, *RIDGE)
     assert model.fit.coefficients[3] == 0.0
 
