@@ -24,6 +24,8 @@ HASH_BUCKETS, MODEL_BUCKETS = 1 << 20, 2000
 LEAST_DOCUMENTS = 5
 #: Labelled documents the machine is fitted on at most (a uniform sample by hash of the id).
 SAMPLE_DOCUMENTS = 20_000
+#: The sample's vectors are small; few partitions keep each pass of the fit short.
+SAMPLE_PARTITIONS = 6
 PREFIX_LETTERS = 4
 THRESHOLD = 0.3
 
@@ -63,7 +65,8 @@ def fit(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> PipelineModel |
         return None
     vectorizer = CountVectorizerModel.from_vocabulary(buckets, inputCol="terms", outputCol="features")
     vectorizer.setBinary(True)
-    machine = FMClassifier(factorSize=4, stepSize=0.05, maxIter=60, regParam=1e-4, seed=1).fit(vectorizer.transform(terms))
+    vectors = vectorizer.transform(terms).select("features", "label").coalesce(SAMPLE_PARTITIONS)
+    machine = FMClassifier(factorSize=4, stepSize=0.05, maxIter=60, regParam=1e-4, seed=1).fit(vectors)
     terms.unpersist()
     return PipelineModel([vectorizer, machine])
 
