@@ -29,12 +29,13 @@ def count_merged(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
     """Symbols left after all merges, lowest rank first and leftmost among equals."""
     size = left = len(symbols)
     after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-    heap = [(ranks[pair], i) for i, pair in enumerate(zip(symbols, symbols[1:])) if pair in ranks]
+    rank_of = ranks.get
+    heap = [(rank, i) for i, pair in enumerate(zip(symbols, symbols[1:])) if (rank := rank_of(pair)) is not None]
     heapify(heap)
     while heap:
         rank, i = heappop(heap)
         j = after[i]
-        if j >= size or ranks.get((symbols[i], symbols[j])) != rank:
+        if j >= size or rank_of((symbols[i], symbols[j])) != rank:
             continue  # one of the two has been merged meanwhile
         symbols[i] += symbols[j]
         symbols[j] = ""
@@ -43,9 +44,9 @@ def count_merged(symbols: list[str], ranks: dict[tuple[str, str], int]) -> int:
         left -= 1
         if k < size:
             before[k] = i
-            if (new := ranks.get((symbols[i], symbols[k]))) is not None:
+            if (new := rank_of((symbols[i], symbols[k]))) is not None:
                 heappush(heap, (new, i))
-        if (h := before[i]) >= 0 and (new := ranks.get((symbols[h], symbols[i]))) is not None:
+        if (h := before[i]) >= 0 and (new := rank_of((symbols[h], symbols[i]))) is not None:
             heappush(heap, (new, h))
     return left
 
