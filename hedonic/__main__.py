@@ -3,7 +3,9 @@
     spark-submit --py-files hedonic.zip hedonic/__main__.py train \\
         --sales hdfs:///data/house_sales --grid hdfs:///data/tuning_grid --out hdfs:///models/price/v1
 
-Paths are folders (or files) of Parquet tables. The session comes from
+Paths are folders (or files) of Parquet tables; ``train`` also reads CSV files
+with a header line (``--format csv``), and ``stream`` a Kafka topic
+(``--servers``, with the connector on the classpath). The session comes from
 spark-submit; the shared folder for stream checkpoints is
 ``spark.checkpoint.dir``.
 """
@@ -19,9 +21,11 @@ from pyspark.sql import SparkSession
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     from hedonic.operators.tuning import collect_grid
     from hedonic.plans.training import train_job
+    from hedonic.sources.csv_files import read_sales_csv
 
-    sales = spark.read.parquet(args.sales)
-    metrics = train_job(sales, collect_grid(spark.read.parquet(args.grid)), f"{args.out}/model", f"{args.out}/metrics", overwrite=args.overwrite)
+    sales = read_sales_csv(spark, args.sales) if args.format == "csv" else spark.read.parquet(args.sales)
+    grid = collect_grid(spark.read.parquet(args.grid))
+    metrics = train_job(sales, grid, f"{args.out}/model", f"{args.out}/metrics", overwrite=args.overwrite)
     print(json.dumps(metrics.first().asDict()))
 
 
@@ -44,13 +48,21 @@ def _ingest(spark: SparkSession, args: argparse.Namespace) -> None:
 
 
 def _stream(spark: SparkSession, args: argparse.Namespace) -> None:
-    from hedonic.sources.messages import after_positions, start_positions, table_stream
-    from hedonic.streaming.scoring import DRAIN, STRICT, ROUTE, Trigger, start_scoring_stream
+    from hedonic.sources.messages import after_positions, kafka_stream, start_positions, table_stream
+    from hedonic.streaming.scoring import DRAIN, ROUTE, STRICT, Trigger, start_kafka_scoring_stream, start_scoring_stream
 
+    trigger = DRAIN if args.drain else Trigger(processing_time=args.every)
+    if args.servers:
+        start = "latest" if args.from_latest else "earliest"
+        options = {"maxOffsetsPerTrigger": str(args.max_records)} if args.max_records else None
+        stream = kafka_stream(spark, args.servers, args.topic, start, options)
+        start_kafka_scoring_stream(
+            stream, args.model, args.servers, args.reply_topic, args.out, args.checkpoint, trigger
+        ).awaitTermination()
+        return
     stream = table_stream(spark, args.topic, max_files_per_trigger=args.max_files)
     if args.from_latest:
         stream = after_positions(stream, start_positions(spark, args.topic, args.checkpoint))
-    trigger = DRAIN if args.drain else Trigger(processing_time=args.every)
     policy = STRICT if args.strict else ROUTE
     start_scoring_stream(stream, args.model, args.out, args.checkpoint, policy=policy, trigger=trigger).awaitTermination()
 
@@ -61,6 +73,7 @@ def main(argv: list[str] | None = None) -> None:
 
     p = sub.add_parser("train", help="tune, evaluate and save the price model")
     p.add_argument("--sales", required=True)
+    p.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the sales")
     p.add_argument("--grid", required=True)
     p.add_argument("--out", required=True, help="folder for model/ and metrics/")
     p.add_argument("--overwrite", action="store_true")
@@ -83,8 +96,11 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--out", required=True)
     p.set_defaults(run=_ingest)
 
-    p = sub.add_parser("stream", help="score an exported topic folder as a stream")
-    p.add_argument("--topic", required=True)
+    p = sub.add_parser("stream", help="score a Kafka topic or an exported topic folder as a stream")
+    p.add_argument("--topic", required=True, help="folder, or topic name with --servers")
+    p.add_argument("--servers", help="Kafka bootstrap servers; without them --topic is a folder")
+    p.add_argument("--reply-topic", help="Kafka topic for the replies; rejects go to --out")
+    p.add_argument("--max-records", type=int, default=None, help="most Kafka records in a micro-batch")
     p.add_argument("--model", required=True)
     p.add_argument("--out", required=True)
     p.add_argument("--checkpoint", required=True)
@@ -97,6 +113,8 @@ def main(argv: list[str] | None = None) -> None:
 
     parser.add_argument("--ui", action="store_true", help="start Spark's web UI (off by default)")
     args = parser.parse_args(argv)
+    if args.command == "stream" and args.servers and (args.strict or not args.reply_topic):
+        parser.error("--servers needs --reply-topic and cannot be combined with --strict")
     builder = SparkSession.builder.appName(f"hedonic-{args.command}")
     if not args.ui:
         builder = builder.config("spark.ui.enabled", "false")

@@ -9,12 +9,16 @@ and βⱼ = 0 for constant features; this is the objective of Spark ML's
 ``LinearRegression`` with standardization. In standardized coordinates
 wⱼ = σⱼβⱼ it reads ½wᵀGw − cᵀw + ½l₂‖w‖² + l₁‖w‖₁, with G the feature
 correlation matrix, c the feature–label covariances over σ, l₁ = λα and
-l₂ = λ(1−α)/σy, so it is solved on the driver from (d+1)² moments, exactly:
+l₂ = λ(1−α)/σy, so it is solved on the driver from the moments, exactly and in
+the same way at every width.
 
-* without an L1 term, by one linear solve;
-* with one, by feature-sign search: an active-set method that solves the
-  linear system of the current signs, line-searches across sign changes and
-  stops when the optimality conditions hold to rounding error.
+The values of the widest categorical column exclude each other, so with the
+intercept as an unknown of its own their part of the matrix is diagonal: given
+the few other unknowns, each value's best weight is one soft-thresholded
+quotient. Putting these in leaves a small convex, piecewise quadratic problem in
+the others. Each step solves the current piece by feature-sign search (an
+active-set method), then moves to the lowest point on the way there; it ends
+when that solution lies in the piece it was computed for.
 
 Full one-hot blocks are collinear with the intercept, which leaves the
 objective nearly flat along some directions; iterative solvers stop early
@@ -46,52 +50,32 @@ class LinearFit:
         return self.intercept + x @ self.coefficients
 
 
-def _standardized(m: Moments):
-    d = m.d
-    std = m.std
-    sx, sy = std[:d], std[d]
-    live = sx > 0
-    idx = np.flatnonzero(live)
-    cov_xx = m.cov[:d, :d][np.ix_(idx, idx)]
-    gram = cov_xx / np.outer(sx[idx], sx[idx])
-    corr_y = m.cov[:d, d][idx] / sx[idx]
-    return idx, sx, sy, gram, corr_y
-
-
-def _solve_ridge(gram: np.ndarray, c: np.ndarray, l2: float) -> np.ndarray:
-    a = gram + l2 * np.eye(len(c))
-    try:
-        return np.linalg.solve(a, c)
-    except np.linalg.LinAlgError:
-        return np.linalg.lstsq(a, c, rcond=None)[0]
-
-
-def _objective(a: np.ndarray, c: np.ndarray, l1: float, w: np.ndarray) -> float:
-    return 0.5 * w @ a @ w - c @ w + l1 * np.abs(w).sum()
+def _objective(a: np.ndarray, c: np.ndarray, l1: np.ndarray, w: np.ndarray) -> float:
+    return 0.5 * w @ a @ w - c @ w + l1 @ np.abs(w)
 
 
 def _feature_sign(
-    a: np.ndarray, c: np.ndarray, l1: float, start: np.ndarray | None = None, max_steps: int = 100_000
+    a: np.ndarray, c: np.ndarray, l1: np.ndarray, start: np.ndarray | None = None, max_steps: int = 100_000
 ) -> np.ndarray:
-    """Minimize ½wᵀAw − cᵀw + l1‖w‖₁ for symmetric positive definite A (feature-sign search).
+    """Minimize ½wᵀAw − cᵀw + l1ᵀ|w| for symmetric positive definite A (feature-sign search).
 
     ``start`` warm-starts the search (its non-zeros form the first active set).
     """
     d = len(c)
     w = np.zeros(d) if start is None else start.astype(float).copy()
     active = w != 0.0
-    slack = l1 * 1e-10 + 1e-14 * max(1.0, float(np.abs(c).max(initial=0.0)))
+    slack = float(l1.max(initial=0.0)) * 1e-10 + 1e-14 * max(1.0, float(np.abs(c).max(initial=0.0)))
     steps = 0
     while steps < max_steps:
         grad = a @ w - c
         on = np.flatnonzero(active)
-        settled = np.all(np.abs(grad[on] + l1 * np.sign(w[on])) <= slack * 1e3) if on.size else True
+        settled = np.all(np.abs(grad[on] + l1[on] * np.sign(w[on])) <= slack * 1e3) if on.size else True
         theta = np.sign(w)
         if settled:
             outside = np.flatnonzero(~active & (np.abs(grad) > l1 + slack))
             if outside.size == 0:
                 return w
-            i = outside[np.argmax(np.abs(grad[outside]))]
+            i = outside[np.argmax(np.abs(grad[outside]) - l1[outside])]
             active[i] = True
             theta[i] = -np.sign(grad[i])
         # Solve for the current signs; when the path crosses zero, stop at the best crossing and repeat.
@@ -99,7 +83,7 @@ def _feature_sign(
             steps += 1
             nz = np.flatnonzero(active)
             a_nz = a[np.ix_(nz, nz)]
-            rhs = c[nz] - l1 * theta[nz]
+            rhs = c[nz] - l1[nz] * theta[nz]
             try:
                 target = np.linalg.solve(a_nz, rhs)
             except np.linalg.LinAlgError:
@@ -129,6 +113,55 @@ def _feature_sign(
     return w
 
 
+@dataclass(frozen=True)
+class _Split:
+    """½xᵀAx − cᵀx + l1ᵀ|x| over the small unknowns x, plus xᵀBz + ½zᵀDz − gᵀz + k‖z‖₁ over the wide block z."""
+
+    a: np.ndarray
+    c: np.ndarray
+    l1: np.ndarray
+    b: np.ndarray
+    diagonal: np.ndarray
+    g: np.ndarray
+    k: float
+
+    def wide(self, pull: np.ndarray) -> np.ndarray:
+        """The best z where ``pull`` = g − Bᵀx."""
+        return np.sign(pull) * np.maximum(np.abs(pull) - self.k, 0.0) / self.diagonal
+
+    def slope(self, x: np.ndarray, step: np.ndarray, pull: np.ndarray, pull_step: np.ndarray, t: float) -> float:
+        """Derivative at x + t·step along the step, with the best z everywhere."""
+        at = x + t * step
+        return step @ (self.a @ at - self.c + self.l1 * np.sign(at)) - pull_step @ self.wide(pull + t * pull_step)
+
+    def minimize(self, x: np.ndarray, max_steps: int = 10_000) -> tuple[np.ndarray, np.ndarray]:
+        for _ in range(max_steps):
+            pull = self.g - self.b.T @ x
+            signs = np.where(np.abs(pull) > self.k, np.sign(pull), 0.0)
+            scaled = self.b * (np.abs(signs) / self.diagonal)
+            piece = self.a - scaled @ self.b.T
+            target = _feature_sign((piece + piece.T) / 2.0, self.c - scaled @ (self.g - self.k * signs), self.l1, x)
+            step = target - x
+            pull_step = -(self.b.T @ step)
+            reached = pull + pull_step
+            if np.array_equal(signs, np.where(np.abs(reached) > self.k, np.sign(reached), 0.0)):
+                return target, self.wide(reached)
+            low, high = 0.0, 1.0
+            if self.slope(x, step, pull, pull_step, high) > 0.0:
+                while high - low > 1e-15 * high:
+                    middle = (low + high) / 2.0
+                    if middle in (low, high):
+                        break
+                    if self.slope(x, step, pull, pull_step, middle) > 0.0:
+                        high = middle
+                    else:
+                        low = middle
+            if np.array_equal(x + high * step, x):
+                break
+            x = x + high * step
+        return x, self.wide(self.g - self.b.T @ x)
+
+
 def solve(m: Moments, reg_param: float, elastic_net_param: float, start: LinearFit | None = None) -> LinearFit:
     """The exact minimizer for one (λ, α) from the moments of the training rows.
 
@@ -137,22 +170,35 @@ def solve(m: Moments, reg_param: float, elastic_net_param: float, start: LinearF
     d = m.d
     if m.n == 0:
         raise ValueError("cannot fit a model on zero rows")
-    mean_x, mean_y = m.mean[:d], m.mean[d]
-    idx, sx, sy, gram, corr_y = _standardized(m)
+    sx, sy = m.std[:d], m.std[d]
     beta = np.zeros(d)
-    if sy > 0 and idx.size:
+    small = m.rest[:-1]
+    live = np.flatnonzero(sx[small] > 0)
+    wide = np.flatnonzero(sx[m.wide.start : m.wide.stop] > 0)
+    small, block = small[live], wide + m.wide.start
+    if sy > 0 and small.size + block.size:
         l1 = reg_param * elastic_net_param
-        l2 = reg_param * (1.0 - elastic_net_param) / sy
-        if l1 == 0.0:
-            w = _solve_ridge(gram, corr_y, l2)
-        else:
-            # A ridge far below any penalty in use keeps the active systems positive definite where
-            # one-hot blocks are exactly collinear; L1 kinks pin the solution, so it does not move.
-            a = gram + (l2 + _TINY_RIDGE) * np.eye(idx.size)
-            w0 = None if start is None else start.coefficients[idx] * sx[idx]
-            w = _feature_sign(a, corr_y, l1, w0)
-        beta[idx] = w / sx[idx]
-    return LinearFit(float(mean_y - beta @ mean_x), beta)
+        # A ridge far below any penalty in use keeps the systems positive definite where one-hot
+        # blocks are exactly collinear; L1 kinks pin the solution, so it does not move.
+        l2 = reg_param * (1.0 - elastic_net_param) / sy + (_TINY_RIDGE if l1 or not reg_param else 0.0)
+        a = np.eye(1 + small.size)
+        a[1:, 1:] = m.core[np.ix_(live, live)] / np.outer(sx[small], sx[small]) + l2 * np.eye(small.size)
+        b = np.vstack([m.share[wide] / sx[block], m.cross[np.ix_(live, wide)] / np.outer(sx[small], sx[block])])
+        split = _Split(
+            a=a,
+            c=np.append(0.0, m.core[live, -1] / sx[small]),
+            l1=np.append(0.0, np.full(small.size, l1)),
+            b=b,
+            diagonal=1.0 / (1.0 - m.share[wide]) + l2,
+            g=m.cross[-1, wide] / sx[block],
+            k=l1,
+        )
+        x = np.zeros(1 + small.size)
+        if start is not None:
+            x = np.append(-m.share[wide] @ start.coefficients[block], start.coefficients[small] * sx[small])
+        x, z = split.minimize(x)
+        beta[small], beta[block] = x[1:] / sx[small], z / sx[block]
+    return LinearFit(float(m.mean[d] - beta @ m.mean[:d]), beta)
 
 
 def scores(fit: LinearFit, m: Moments) -> Scores:
@@ -160,7 +206,6 @@ def scores(fit: LinearFit, m: Moments) -> Scores:
     d = m.d
     theta = np.append(-fit.coefficients, 1.0)
     residual_mean = m.mean[d] - fit.intercept - fit.coefficients @ m.mean[:d]
-    residual_var = max(theta @ m.cov @ theta, 0.0)
-    sse = m.n * (residual_var + residual_mean**2)
+    sse = m.n * (m.variance_of(theta) + residual_mean**2)
     sst = m.n * m.std[d] ** 2
     return Scores(m.n, float(sse), float(sst))

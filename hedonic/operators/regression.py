@@ -13,7 +13,6 @@ from __future__ import annotations
 
 import numpy as np
 from pyspark.ml.feature import SQLTransformer
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 
 from hedonic.operators.elastic_net import LinearFit
@@ -94,23 +93,3 @@ def fit_from_rows(rows: list) -> LinearFit:
     intercept = [w for p, w in by_position if p == -1]
     weights = np.array([w for p, w in by_position if p >= 0])
     return LinearFit(intercept[0] if intercept else 0.0, weights)
-
-
-def spark_ml_estimator(
-    reg_param: float, elastic_net_param: float, spec: FeatureSpec = DEFAULT_SPEC
-) -> LinearRegression:
-    """Spark ML's estimator for the same objective, for vectors wider than the moment solver takes.
-
-    It iterates over the data (L-BFGS, or OWL-QN with an L1 term) and stops at
-    its tolerance, so with an L1 term its predictions for rows with unseen
-    categories can sit a percent from the exact minimizer.
-    """
-    return LinearRegression(
-        featuresCol=spec.features_col,
-        labelCol=spec.label,
-        predictionCol=spec.prediction_col,
-        regParam=float(reg_param),
-        elasticNetParam=float(elastic_net_param),
-        standardization=True,
-        fitIntercept=True,
-    )

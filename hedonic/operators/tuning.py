@@ -16,9 +16,6 @@ from hedonic.operators.elastic_net import LinearFit, scores, solve
 from hedonic.operators.evaluation import Scores
 from hedonic.operators.moments import Moments
 
-# The largest grid that is collected to the driver.
-MAX_GRID_POINTS = 10_000
-
 
 @dataclass(frozen=True)
 class GridPoint:
@@ -28,10 +25,7 @@ class GridPoint:
 
 
 def collect_grid(grid: DataFrame) -> list[GridPoint]:
-    """Read a (grid_point, reg_param, elastic_net_param) table, checking its size."""
-    size = grid.count()
-    if size > MAX_GRID_POINTS:
-        raise ValueError(f"tuning grid has {size} points, more than {MAX_GRID_POINTS}")
+    """Read a (grid_point, reg_param, elastic_net_param) table, one row per setting to try."""
     rows = grid.select("grid_point", "reg_param", "elastic_net_param").orderBy("grid_point").collect()
     return [GridPoint(int(r[0]), float(r[1]), float(r[2])) for r in rows]
 

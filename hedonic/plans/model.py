@@ -11,17 +11,13 @@ and the coefficients to other jobs.
 Training data is summarized once: the clean rows are split by key hash and
 reduced, in a single grouped aggregation, to the vocabularies and per-side
 moments (see :mod:`hedonic.operators.moments`). Every fit, grid point and
-metric afterwards works from those moments on the driver. Feature vectors too
-wide for dense moments fall back to Spark ML's iterative estimator over a
-cached compact frame.
+metric afterwards works from those moments on the driver.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass, field
-from multiprocessing.pool import ThreadPool
 
-from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel
 from pyspark.sql import DataFrame, SparkSession
@@ -29,19 +25,17 @@ from pyspark.sql import functions as F
 
 from hedonic.operators.cleaning import clean_rows
 from hedonic.operators.elastic_net import LinearFit
-from hedonic.operators.encoding import assemble, feature_layout
+from hedonic.operators.encoding import feature_layout
 from hedonic.operators.evaluation import Scores
-from hedonic.operators.moments import Moments, TooManyFeatures, training_moments
+from hedonic.operators.moments import Moments, training_moments
 from hedonic.operators.regression import (
     coefficient_table,
     fit_from_rows,
-    predictor_expression,
     predictor_stage,
-    spark_ml_estimator,
 )
 from hedonic.operators.splitting import three_way_side
 from hedonic.operators.tuning import GridPoint, evaluate_grid, fit_grid
-from hedonic.operators.vocabulary import Vocabulary, learn_vocabulary
+from hedonic.operators.vocabulary import Vocabulary
 from hedonic.schema import DEFAULT_SPEC, FeatureSpec
 from hedonic.storage import path_exists
 
@@ -101,44 +95,18 @@ class PriceModel:
         return cls(vocab, fit, spec, pipeline)
 
 
+@dataclass
 class TrainingData:
-    """Clean rows with their split side and the learned vocabulary, ready to fit and score candidates."""
+    """Clean rows with their split side, the vocabulary, and the moments that every fit and score comes from."""
 
     sided: DataFrame
     vocab: Vocabulary
-    spec: FeatureSpec
+    moments: dict[str, Moments]
+    spec: FeatureSpec = DEFAULT_SPEC
 
     def rows(self, *sides: str) -> DataFrame:
         return self.sided.where(F.col("side").isin(*sides))
 
-    def count(self, *sides: str) -> int:
-        raise NotImplementedError
-
-    def fit_grid(self, grid: list[GridPoint], sides: tuple[str, ...]) -> list[LinearFit]:
-        """One fit per grid point on the ``sides`` rows, in grid order."""
-        raise NotImplementedError
-
-    def evaluate(self, fits: list[LinearFit], side: str) -> list[Scores]:
-        """Count and error sums of every fit over the rows of one side."""
-        raise NotImplementedError
-
-    def fit(self, reg_param: float, elastic_net_param: float, sides: tuple[str, ...] = TRAIN) -> PriceModel:
-        point = GridPoint(0, float(reg_param), float(elastic_net_param))
-        return PriceModel(self.vocab, self.fit_grid([point], sides)[0], self.spec)
-
-    def release(self) -> None:
-        """Free anything cached for this training run."""
-
-
-@dataclass
-class MomentTrainingData(TrainingData):
-    """Training data summarized as per-side moments; fits are exact driver-side solves."""
-
-    sided: DataFrame
-    vocab: Vocabulary
-    moments: dict[str, Moments]
-    spec: FeatureSpec = DEFAULT_SPEC
-
     def pooled(self, *sides: str) -> Moments:
         out = self.moments[sides[0]]
         for s in sides[1:]:
@@ -149,86 +117,23 @@ class MomentTrainingData(TrainingData):
         return sum(self.moments[s].n for s in sides)
 
     def fit_grid(self, grid: list[GridPoint], sides: tuple[str, ...]) -> list[LinearFit]:
+        """One fit per grid point on the ``sides`` rows, in grid order."""
         return fit_grid(self.pooled(*sides), grid)
 
     def evaluate(self, fits: list[LinearFit], side: str) -> list[Scores]:
+        """Count and error sums of every fit over the rows of one side."""
         return evaluate_grid(fits, self.moments[side])
 
-
-@dataclass
-class IterativeTrainingData(TrainingData):
-    """Training data for feature vectors too wide to summarize densely.
-
-    A compact frame (side, label, numeric inputs, category indexes, sparse
-    features) is cached; grid points are fitted with Spark ML's
-    ``LinearRegression.fitMultiple`` as concurrent jobs (iterative, so an L1
-    fit stops at the estimator's tolerance rather than at the exact
-    minimizer), and all candidates are scored in one pass with their SQL
-    predictors.
-    """
-
-    sided: DataFrame
-    vocab: Vocabulary
-    frame: DataFrame
-    counts: dict[str, int]
-    spec: FeatureSpec = DEFAULT_SPEC
-    parallelism: int = 4
-    fits_per_pass: int = 8
-
-    def count(self, *sides: str) -> int:
-        return sum(self.counts.get(s, 0) for s in sides)
-
-    def fit_grid(self, grid: list[GridPoint], sides: tuple[str, ...]) -> list[LinearFit]:
-        estimator = spark_ml_estimator(0.0, 0.0, self.spec)
-        maps = [{estimator.regParam: p.reg_param, estimator.elasticNetParam: p.elastic_net_param} for p in grid]
-        fits = estimator.fitMultiple(self.frame.where(F.col("side").isin(*sides)), maps)
-        by_index: dict[int, LinearFit] = {}
-        with ThreadPool(max(1, min(self.parallelism, len(grid)))) as pool:
-            for i, model in pool.imap_unordered(lambda _: fits.__next__(), range(len(grid))):
-                by_index[i] = LinearFit(float(model.intercept), model.coefficients.toArray())
-        return [by_index[i] for i in range(len(grid))]
-
-    def evaluate(self, fits: list[LinearFit], side: str) -> list[Scores]:
-        """Scores of the fits, a group of candidates per pass so each projection stays small."""
-        rows = self.frame.where(F.col("side") == F.lit(side))
-        y = F.col(self.spec.label)
-        n = F.count(F.lit(1))
-        out: list[Scores] = []
-        for first in range(0, len(fits), self.fits_per_pass):
-            group = fits[first : first + self.fits_per_pass]
-            errors = [F.sum(F.pow(y - F.expr(predictor_expression(f, self.vocab, self.spec)), 2)) for f in group]
-            row = rows.agg(
-                n.alias("n"), (F.var_pop(y) * n).alias("sst"), *[e.alias(f"e{i}") for i, e in enumerate(errors)]
-            ).first()
-            sst = float(row["sst"] or 0.0)
-            out += [Scores(int(row["n"]), float(row[f"e{i}"] or 0.0), sst) for i in range(len(group))]
-        return out
-
-    def release(self) -> None:
-        self.frame.unpersist()
+    def fit(self, reg_param: float, elastic_net_param: float, sides: tuple[str, ...] = TRAIN) -> PriceModel:
+        point = GridPoint(0, float(reg_param), float(elastic_net_param))
+        return PriceModel(self.vocab, self.fit_grid([point], sides)[0], self.spec)
 
 
 def prepare_training(sales: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> TrainingData:
-    """Clean, split, learn vocabularies on all clean rows and summarize each side.
-
-    One grouped aggregation gives the vocabularies and per-side moments. If the
-    feature vector is too wide for dense moments, the iterative path is used.
-    """
+    """Clean, split, learn vocabularies on all clean rows and summarize each side, in one grouped aggregation."""
     sided = clean_rows(sales, spec).withColumn("side", three_way_side(F.col(spec.key)))
-    try:
-        vocab, moments = training_moments(sided, SIDES, spec)
-    except TooManyFeatures:
-        return prepare_iterative(sided, spec)
-    return MomentTrainingData(sided, vocab, moments, spec)
-
-
-def prepare_iterative(sided: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> IterativeTrainingData:
-    """Vocabularies, then a cached compact frame with side counts, for wide feature vectors."""
-    vocab = learn_vocabulary(sided, spec)
-    keep = ["side", F.col(spec.label).cast("double").alias(spec.label), *spec.numeric, *spec.index_cols, spec.features_col]
-    frame = assemble(sided, vocab, spec).select(*keep).persist(StorageLevel.MEMORY_AND_DISK)
-    counts = {r["side"]: int(r["count"]) for r in frame.groupBy("side").count().collect()}
-    return IterativeTrainingData(sided, vocab, frame, counts, spec)
+    vocab, moments = training_moments(sided, SIDES, spec)
+    return TrainingData(sided, vocab, moments, spec)
 
 
 def fit_price_model(
@@ -240,8 +145,4 @@ def fit_price_model(
 ) -> tuple[PriceModel, TrainingData]:
     """Fit one (λ, α) setting on the ``train_sides`` rows; vocabularies come from all clean rows."""
     data = prepare_training(sales, spec)
-    try:
-        return data.fit(reg_param, elastic_net_param, train_sides), data
-    finally:
-        data.release()
-
+    return data.fit(reg_param, elastic_net_param, train_sides), data

@@ -13,31 +13,38 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hedonic.schema import LISTING_FIELDS
+from hedonic.schema import LISTING_FIELDS, listing_schema, spark_type
 
-_TYPE_NAMES = {
-    T.IntegerType: "INT",
-    T.LongType: "BIGINT",
-    T.DoubleType: "DOUBLE",
-    T.StringType: "STRING",
-    T.DateType: "DATE",
-    T.BooleanType: "BOOLEAN",
-    T.TimestampType: "TIMESTAMP",
-}
+# The types a CSV column can be inferred as; a fractional or very long number is DOUBLE, anything else STRING.
+_TYPE_NAMES = {T.IntegerType: "INT", T.LongType: "BIGINT", T.DoubleType: "DOUBLE", T.DecimalType: "DOUBLE"}
 
+SALES_SCHEMA = listing_schema({"date": "STRING", "price": "DOUBLE"})
 
-def csv_scan(spark: SparkSession, path: str, infer_schema: bool = True, schema: str | None = None) -> DataFrame:
-    """Read CSV files with a header line; infer types unless a schema is given.
+
+def csv_scan(spark: SparkSession, path: str, infer_schema: bool = True, schema: T.StructType | str | None = None) -> DataFrame:
+    """Read CSV files with a header line; infer INT, BIGINT, DOUBLE or STRING unless a schema is given.
 
     Every file's first line is its header. Sub-folders are read too, and no
-    partition columns are derived from folder names.
+    partition columns are derived from folder names. Dates, timestamps and
+    true/false keep their text.
     """
     reader = spark.read.option("header", "true").option("recursiveFileLookup", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    else:
-        reader = reader.option("inferSchema", "true" if infer_schema else "false")
-    return reader.csv(path)
+    if schema is None:
+        found = reader.option("inferSchema", "true" if infer_schema else "false").csv(path)
+        schema = T.StructType([T.StructField(f.name, spark_type(type_name(f.dataType))) for f in found.schema.fields])
+        if schema == found.schema:
+            return found
+        reader = reader.option("inferSchema", "false")
+    return reader.schema(schema).csv(path)
+
+
+def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Sales from CSV files with the 21 listing columns in order, typed as in a sales table.
+
+    Ids keep their leading zeros. Cells that do not parse are null, and header
+    lines repeated inside a file are dropped.
+    """
+    return drop_repeated_headers(csv_scan(spark, path, schema=SALES_SCHEMA))
 
 
 def drop_repeated_headers(df: DataFrame) -> DataFrame:
@@ -60,11 +67,8 @@ def drop_repeated_headers(df: DataFrame) -> DataFrame:
 
 
 def type_name(data_type: T.DataType) -> str:
-    """SQL name of a Spark type: INT, BIGINT, DOUBLE, STRING, …"""
-    for cls, name in _TYPE_NAMES.items():
-        if isinstance(data_type, cls):
-            return name
-    return data_type.simpleString().upper()
+    """The name under which an inferred type is reported: INT, BIGINT, DOUBLE or STRING."""
+    return _TYPE_NAMES.get(type(data_type), "STRING")
 
 
 def inferred_schema(df: DataFrame) -> DataFrame:
@@ -86,4 +90,3 @@ def schema_drift(inferred: DataFrame) -> DataFrame:
     joined = declared.join(F.broadcast(inferred.select("column_name", "inferred_type")), "column_name", "left")
     same = F.coalesce(F.col("inferred_type") == F.col("declared_type"), F.lit(False))
     return joined.orderBy("_order").select("column_name", "inferred_type", "declared_type", same.alias("same"))
-

@@ -13,7 +13,8 @@ Sinks:
   from the checkpoint neither loses nor repeats output.
 * Kafka: replies are appended to the output topic, unkeyed, and rejects to a
   folder, from ``foreachBatch``. Kafka delivery is at least once; the rejects
-  folder of a batch is overwritten when the batch is replayed.
+  folder of a batch is overwritten when the batch is replayed, and a query with
+  a new checkpoint writes beside the rejects of earlier ones.
 
 The default policy routes unscorable records to the rejects. The strict policy
 does not route: a record missing a numeric input stops the query, and every
@@ -84,10 +85,10 @@ def start_scoring_stream(
     return trigger.apply(writer).start()
 
 
-def kafka_reply_writer(bootstrap_servers: str, reply_topic: str) -> Callable[[DataFrame, int], None]:
+def kafka_reply_writer(bootstrap_servers: str, reply_topic: str) -> Callable[[DataFrame, str], None]:
     """Append a batch's reply values to a Kafka topic, unkeyed (at-least-once: a replayed batch is sent again)."""
 
-    def write(replies_batch: DataFrame, batch_id: int) -> None:
+    def write(replies_batch: DataFrame, batch: str) -> None:
         (
             replies_batch.select("value")
             .write.format("kafka")
@@ -99,11 +100,11 @@ def kafka_reply_writer(bootstrap_servers: str, reply_topic: str) -> Callable[[Da
     return write
 
 
-def folder_reply_writer(path: str) -> Callable[[DataFrame, int], None]:
-    """Write a batch's replies to ``<path>/batch_id=<n>``, replacing that folder when the batch is replayed."""
+def folder_reply_writer(path: str) -> Callable[[DataFrame, str], None]:
+    """Write a batch's replies to its own folder under ``path``, replacing that folder when the batch is replayed."""
 
-    def write(replies_batch: DataFrame, batch_id: int) -> None:
-        replies_batch.write.mode("overwrite").parquet(f"{path}/batch_id={batch_id}")
+    def write(replies_batch: DataFrame, batch: str) -> None:
+        replies_batch.write.mode("overwrite").parquet(f"{path}/{batch}")
 
     return write
 
@@ -111,7 +112,7 @@ def folder_reply_writer(path: str) -> Callable[[DataFrame, int], None]:
 def start_batch_sink_stream(
     stream: DataFrame,
     model_path: str,
-    write_replies: Callable[[DataFrame, int], None],
+    write_replies: Callable[[DataFrame, str], None],
     rejects_path: str,
     checkpoint: str,
     trigger: Trigger = Trigger(),
@@ -119,17 +120,20 @@ def start_batch_sink_stream(
     """Start the scoring query with a per-batch reply writer (for example Kafka) and a rejects folder.
 
     Each micro-batch is persisted while its two outputs are written, so it is
-    decoded and scored once. Rejects go to ``<rejects_path>/batch_id=<n>``,
-    replaced when the batch is replayed; both outputs share the checkpoint.
+    decoded and scored once. Rejects go to ``query_id=<id>/batch_id=<n>`` under
+    ``rejects_path``, replaced when the batch is replayed; the id is that of the
+    checkpoint, which both outputs share.
     """
     model = PriceModel.load(stream.sparkSession, model_path)
     routed = route_messages(model, stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
+        query_id = batch.sparkSession.read.json(f"{checkpoint}/metadata").first()["id"]
+        name = f"query_id={query_id}/batch_id={batch_id}"
         batch.persist()
         try:
-            write_replies(replies(batch), batch_id)
-            rejects(batch).write.mode("overwrite").parquet(f"{rejects_path}/batch_id={batch_id}")
+            write_replies(replies(batch), name)
+            rejects(batch).write.mode("overwrite").parquet(f"{rejects_path}/{name}")
         finally:
             batch.unpersist()
 

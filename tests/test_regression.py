@@ -8,11 +8,12 @@ import duckdb
 import numpy as np
 import pytest
 from pyspark.ml.functions import vector_to_array
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import functions as F
 
 from hedonic.operators.encoding import assemble
 from hedonic.operators.evaluation import regression_metrics
-from hedonic.operators.regression import ELASTIC_NET, LASSO, RIDGE, spark_ml_estimator
+from hedonic.operators.regression import ELASTIC_NET, LASSO, RIDGE
 from hedonic.operators.splitting import random_side, three_way_side, with_holdout_split
 from hedonic.operators.tuning import GridPoint, best_index
 from hedonic.plans.model import fit_price_model, prepare_training
@@ -70,7 +71,7 @@ def test_ridge_matches_spark_ml(spark, small):
     sales = read_table(spark, small, "house_sales")
     model, data = fit_price_model(sales, *RIDGE)
     train = assemble(data.rows("fit", "validation"), data.vocab)
-    spark_ml = spark_ml_estimator(*RIDGE).fit(train)
+    spark_ml = LinearRegression(labelCol="price", regParam=RIDGE[0], elasticNetParam=RIDGE[1]).fit(train)
     assert np.allclose(spark_ml.coefficients.toArray(), model.fit.coefficients, rtol=1e-7, atol=1e-6)
     assert math.isclose(spark_ml.intercept, model.fit.intercept, rel_tol=1e-9)
 
