@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.operators.tuning import collect_grid
-from hedonic.operators.vocabulary import MAX_VOCABULARY, category_pairs, split_by_membership
+from hedonic.operators.vocabulary import category_pairs
 from hedonic.plans.training import train_job
 from hedonic.schema import DEFAULT_SPEC, LISTING_FIELDS
 from hedonic.sources.csv_files import csv_scan, drop_repeated_headers, inferred_schema, schema_drift, type_name
@@ -75,30 +75,17 @@ def category_match(sales_csv: DataFrame, messages: DataFrame) -> DataFrame:
     The vocabulary is each column's distinct values, as text of the inferred
     type (a DOUBLE column gives "7.0"). Message values are integer text, so a
     type that drifted to DOUBLE or was read differently matches nothing.
-    Membership is an in-list test inside the scan for small vocabularies and a
-    broadcast semi-join for large ones.
+    Message values are counted before they meet the vocabulary, so a hot value
+    is one row in the join.
     """
-    spark = sales_csv.sparkSession
     columns = DEFAULT_SPEC.categorical
-    vocab_rows = (
-        drop_repeated_headers(sales_csv).select(
-            F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns])).alias("p")
-        )
-        .select("p.c", "p.v")
-        .where(F.col("v").isNotNull())
-        .distinct()
-        .limit(MAX_VOCABULARY + 1)
-        .collect()
-    )
-    if len(vocab_rows) > MAX_VOCABULARY:
-        raise ValueError(f"category vocabulary of the CSV files exceeds {MAX_VOCABULARY} values")
-    vocab = {c: sorted({r["v"] for r in vocab_rows if r["c"] == c}) for c in columns}
-    types = {f.name: type_name(f.dataType) for f in sales_csv.schema.fields}
-    pairs = category_pairs(decoded_messages(messages), columns).where(F.col("value").isNotNull())
-    matched, _ = split_by_membership(pairs, vocab)
-    counts = {r["column_name"]: int(r["count"]) for r in matched.groupBy("column_name").count().collect()}
-    rows = [(c, types.get(c), len(vocab[c]), counts.get(c, 0)) for c in columns]
-    return spark.createDataFrame(rows, "column_name STRING, inferred_type STRING, n_vocab BIGINT, n_records_matched BIGINT")
+    vocab = category_pairs(drop_repeated_headers(sales_csv), columns).where(F.col("value").isNotNull()).distinct()
+    counts = category_pairs(decoded_messages(messages), columns).groupBy("column_name", "value").count()
+    matched = vocab.join(counts, ["column_name", "value"], "left").groupBy("column_name")
+    matched = matched.agg(F.count(F.lit(1)).alias("n_vocab"), F.sum("count").alias("n_records_matched"))
+    types = [(f.name, type_name(f.dataType)) for f in sales_csv.schema.fields if f.name in columns]
+    report = sales_csv.sparkSession.createDataFrame(types, "column_name STRING, inferred_type STRING")
+    return report.join(matched, "column_name", "left").na.fill(0)
 
 
 # DuckDB reference SQL: the export lines classified with the same rules, per file and per valid line.

@@ -4,7 +4,8 @@ Each export file starts with a header naming the 21 listing columns. Lines
 are classified as header (equal to the file's first line), blank, valid or
 invalid. A data line is valid when it has exactly 21 cells and every
 non-empty cell parses as its column's type; empty cells are nulls. Invalid
-lines go to a quarantine with a reason instead of stopping the job.
+lines go to a quarantine with a reason instead of stopping the job, and so do
+all lines of a file whose first line names no listing column.
 
 Cells are mapped to columns by the file's own header, so files with a
 different column order still load correctly. The header of each file is
@@ -60,7 +61,8 @@ def _parse(cell: Column, type_name: str) -> tuple[Column, Column]:
 def attach_headers(lines: DataFrame) -> DataFrame:
     """Lines with the trailing carriage return dropped, and their file's header line and column names.
 
-    Header names are unquoted once per file, on the small header table.
+    Header names are unquoted once per file, on the small header table. A first
+    line that names no listing column is no header; such a file has nulls there.
     """
     stripped = lines.select(
         "file_name", "line_no", F.regexp_replace(F.col("line"), "\r$", "").alias("text")
@@ -68,6 +70,7 @@ def attach_headers(lines: DataFrame) -> DataFrame:
     headers = stripped.where(F.col("line_no") == F.lit(0)).select(
         "file_name", F.col("text").alias("header"), F.transform(F.split(F.col("text"), ",", -1), _unquote).alias("_names")
     )
+    headers = headers.where(F.arrays_overlap("_names", F.array(*[F.lit(name) for name, _ in LISTING_FIELDS])))
     n_files = headers.limit(MAX_BROADCAST_FILES + 1).count()
     if n_files <= MAX_BROADCAST_FILES:
         headers = F.broadcast(headers)
@@ -103,7 +106,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
         parsed_cols.append(value.alias(name))
         ok_cols.append(ok.alias(f"_ok_{name}"))
     parsed = picked.select("file_name", "line_no", "text", "header", "_width", *parsed_cols, *ok_cols)
-    reason = F.when(F.col("_width") != F.lit(len(LISTING_FIELDS)), F.lit("wrong_cell_count"))
+    reason = F.when(F.col("header").isNull(), F.lit("no_header")).when(F.col("_width") != F.lit(len(LISTING_FIELDS)), F.lit("wrong_cell_count"))
     for name, _ in LISTING_FIELDS:
         reason = reason.when(~F.col(f"_ok_{name}"), F.lit(f"bad_{name}"))
     with_reason = parsed.withColumn("_reason", reason)

@@ -56,6 +56,20 @@ def test_classify_edge_lines(spark):
     assert got[("a.csv", 8)]["sqft_above"] == 910
 
 
+def test_lines_of_a_file_without_header_are_quarantined(spark):
+    # Made-up export files for the test: one starts with data, one lacks its first line.
+    rows = [("c.csv", 0, GOOD), ("c.csv", 1, GOOD), ("c.csv", 2, ""), ("d.csv", 1, GOOD), ("a.csv", 0, HEADER), ("a.csv", 1, GOOD)]
+    got = {(r["file_name"], r["line_no"]): (r["kind"], r["reason"]) for r in classify_lines(_lines(spark, rows)).collect()}
+    assert got == {
+        ("c.csv", 0): ("invalid", "no_header"),
+        ("c.csv", 1): ("invalid", "no_header"),
+        ("c.csv", 2): ("blank", None),
+        ("d.csv", 1): ("invalid", "no_header"),
+        ("a.csv", 0): ("header", None),
+        ("a.csv", 1): ("valid", None),
+    }
+
+
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_classify_matches_oracle(spark, folder):
     lines = read_table(spark, str(DATA_ROOT / folder), "sale_exports")
