@@ -20,12 +20,14 @@ from pyspark.sql import SparkSession
 
 def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     from hedonic.operators.tuning import collect_grid
-    from hedonic.plans.training import train_job
-    from hedonic.sources.csv_files import read_sales_csv
+    from hedonic.plans.training import train_from_csv_job, train_job
 
-    sales = read_sales_csv(spark, args.sales) if args.format == "csv" else spark.read.parquet(args.sales)
     grid = collect_grid(spark.read.parquet(args.grid))
-    metrics = train_job(sales, grid, f"{args.out}/model", f"{args.out}/metrics", overwrite=args.overwrite)
+    results = (f"{args.out}/model", f"{args.out}/metrics", args.overwrite)
+    if args.format == "csv":
+        metrics = train_from_csv_job(spark, args.sales, grid, *results)
+    else:
+        metrics = train_job(spark.read.parquet(args.sales), grid, *results)
     print(json.dumps(metrics.first().asDict()))
 
 

@@ -21,6 +21,7 @@ from hedonic.operators.tuning import GridPoint, best_index, collect_grid
 from hedonic.plans.features import MODEL_FEATURE_LAYOUT_SQL
 from hedonic.plans.model import TRAIN, TrainingData, fit_price_model, prepare_training
 from hedonic.schema import DEFAULT_SPEC, FeatureSpec
+from hedonic.sources.csv_files import ingest_sales_csv
 from hedonic.storage import new_output_path, path_exists, read_table
 
 METRICS_SCHEMA = (
@@ -192,6 +193,17 @@ def train_job(
     return spark.read.parquet(metrics_path)
 
 
+def train_from_csv_job(
+    spark: SparkSession, folder: str, grid: list[GridPoint], model_path: str, metrics_path: str, overwrite: bool = False
+) -> DataFrame:
+    """Train on all sales CSV files of a folder, leaving malformed lines out; see :func:`train_job`.
+
+    Run again with ``overwrite`` when files have arrived, it retrains in place.
+    """
+    sales = ingest_sales_csv(spark, folder, new_output_path(spark, "csv-sales"))
+    return train_job(sales, grid, model_path, metrics_path, overwrite)
+
+
 def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, tune over the 72-point grid, evaluate on the holdout and save the price model."""
     run = new_output_path(spark, "train-price-model")

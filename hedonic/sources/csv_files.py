@@ -38,13 +38,24 @@ def csv_scan(spark: SparkSession, path: str, infer_schema: bool = True, schema:
     return reader.schema(schema).csv(path)
 
 
-def read_sales_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Sales from CSV files with the 21 listing columns in order, typed as in a sales table.
+def ingest_sales_csv(spark: SparkSession, path: str, out_path: str) -> DataFrame:
+    """Load sales CSV files into a table, typed as in a sales table, and return its valid rows.
 
-    Ids keep their leading zeros. Cells that do not parse are null, and header
-    lines repeated inside a file are dropped.
+    Ids keep their leading zeros and empty cells are null. A line with too few
+    or too many cells, or with a cell that does not parse, is kept whole in
+    ``malformed_line`` (see :func:`malformed_lines`) instead of becoming a
+    sale; header lines repeated inside a file are such lines.
     """
-    return drop_repeated_headers(csv_scan(spark, path, schema=SALES_SCHEMA))
+    schema = T.StructType([*SALES_SCHEMA.fields, T.StructField("malformed_line", T.StringType())])
+    reader = spark.read.option("header", "true").option("recursiveFileLookup", "true").option("columnPruning", "false")
+    lines = reader.option("columnNameOfCorruptRecord", "malformed_line").schema(schema).csv(path)
+    lines.write.parquet(out_path)
+    return spark.read.schema(schema).parquet(out_path).where("malformed_line is null").drop("malformed_line")
+
+
+def malformed_lines(spark: SparkSession, out_path: str) -> DataFrame:
+    """The lines that :func:`ingest_sales_csv` set aside."""
+    return spark.read.schema("malformed_line STRING").parquet(out_path).where("malformed_line is not null")
 
 
 def drop_repeated_headers(df: DataFrame) -> DataFrame:
