@@ -7,15 +7,19 @@ keeps its smallest id.
 1. Equal sets collapse to one representative, so exact copies cost nothing.
 2. Each representative gets a sketch of minwise tokens. A tree sends it down a
    path: at every node, the node itself chooses which token decides the next
-   branch. A node that is small enough is compared exhaustively by sketch; a
-   larger one branches again. Independent trees repeat this until a pair at
-   the threshold is missed only with a chance below ``MISS_CHANCE``.
+   branch. All members of a node are compared by sketch. There are as many
+   independent trees as their depth needs for a pair at the threshold to be
+   missed only with a chance below ``MISS_CHANCE``.
 3. Documents with similar sketches form candidate clusters. Each document's
    full set travels once, to its cluster, where links are confirmed exactly. A
    cluster beyond the size of one task is branched by trees in the same way.
 
-Within a node or cluster only documents that are not yet connected are
-compared, so a group of thousands of alike copies takes nearly linear time.
+A node beyond the size of one task is compared in parts: first each part in
+itself, then all members that are outside the node's largest connected group
+with every part. So no pair is left out, however large a group is.
+
+Only documents that are not yet connected are compared, so a group of
+thousands of alike copies takes nearly linear time.
 """
 
 from __future__ import annotations
@@ -27,7 +31,7 @@ from hashlib import md5
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.llm.batches import map_columns
@@ -41,9 +45,12 @@ SHINGLE_WORDS = 5
 SKETCH_TOKENS = 128
 #: How far the share of equal tokens may fall below the similarity, in standard deviations.
 SKETCH_SLACK = 4.0
-#: Chance that all trees miss a pair at the threshold, when nodes lie at the first depth.
+#: Chance that all trees miss a pair at the threshold.
 MISS_CHANCE = 1e-6
-FIRST_DEPTH, LAST_DEPTH = 2, 24
+#: Depths that trees can have. Deeper ones part unlike documents better, but more of them are needed.
+DEPTHS = (2, 3, 4, 6, 8)
+#: Trees that tell what a depth would cost.
+SAMPLE_TREES = 3
 #: Sketches in one node, and shingles in one cluster, that a task compares.
 NODE_SKETCHES, CLUSTER_SHINGLES = 4_000, 4_000_000
 
@@ -110,90 +117,155 @@ def _paths(active: DataFrame, depth: int) -> DataFrame:
     return map_columns(active.select("rep", "tree", "weight", "sketch"), run, "node long, rep long, tree int, weight long", rows=5000)
 
 
-def branch(reps: DataFrame, trees: range, capacity: int) -> DataFrame:
-    """Send each representative (rep, weight, sketch) down every tree to a node whose weights sum to ``capacity`` at most.
+def trees_needed(threshold: float, depth: int) -> int:
+    """How many trees of a depth miss a pair at the threshold with ``MISS_CHANCE`` at most.
+
+    The share of equal tokens in two sketches varies around the similarity, and a
+    tree keeps the pair together with that share to the power of the depth.
+    """
+    equal = np.arange(SKETCH_TOKENS + 1)
+    chance = np.array([math.comb(SKETCH_TOKENS, k) * threshold**k * (1 - threshold) ** (SKETCH_TOKENS - k) for k in equal.tolist()])
+    parted = 1 - (equal / SKETCH_TOKENS) ** depth
+    trees = 1
+    while chance @ parted**trees > MISS_CHANCE:
+        trees += 1
+    return trees
+
+
+def _nodes(reps: DataFrame, trees: range, depth: int) -> DataFrame:
+    """The nodes with company that trees of a depth lead to: node, rep, weight and the node's total weight."""
+    placed = saved(_paths(reps.withColumn("tree", F.explode(F.array(*map(F.lit, trees)))), depth), "tree-nodes")
+    sizes = placed.groupBy("node").agg(F.count("*").alias("members"), F.sum("weight").alias("total"))
+    return saved(placed.join(saved(sizes.where("members > 1"), "node-sizes"), "node").select("node", "rep", "weight", "total"), "shared-nodes")
+
 
-    Returns node and rep for the nodes with company. At the last depth, where
-    members agree in all tokens of a long path, a node still too large is dealt
-    into parts that each also get its smallest member.
+def branch(reps: DataFrame, capacity: int, threshold: float) -> DataFrame:
+    """Send each representative (rep, weight, sketch) down enough trees to meet all that are similar to it.
+
+    Returns node, rep, weight and total. Where nodes of the first depth exceed
+    ``capacity``, trees take the depth at which comparing all nodes moves the
+    least weight.
     """
-    active = reps.withColumn("tree", F.explode(F.array(*map(F.lit, trees))))
-    done = None
-    for depth in range(FIRST_DEPTH, LAST_DEPTH + 1):
-        placed = saved(_paths(active, depth), "tree-nodes")
-        sizes = placed.groupBy("node").agg(F.count("*").alias("members"), F.sum("weight").alias("total"), F.min("rep").alias("least"))
-        shared = saved(placed.join(saved(sizes.where("members > 1"), "node-sizes"), "node"), "shared-nodes")
-        fitting = shared.where(F.col("total") <= capacity).select("node", "rep")
-        done = fitting if done is None else done.union(fitting)
-        large = shared.where(F.col("total") > capacity)
-        if large.isEmpty():
-            return done
-        active = large.select("rep", "tree").join(reps, "rep")
-    parts = F.ceil(F.col("total") / capacity)
-    part = F.pmod(F.xxhash64("rep"), parts)
-    every = large.select("node", "least", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part")).distinct()
-    dealt = large.select("node", "rep", part.alias("part")).union(every.select("node", "least", "part")).distinct()
-    return done.union(dealt.select(F.xxhash64("node", "part").alias("node"), "rep"))
-
-
-def _linked(count: int, similar: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
-    """Connected groups of the graph over ``range(count)`` where ``similar(i, others)`` tells i's neighbours.
-
-    Yields each group as links from its first item to all others. Each item is
-    compared only with those that nothing has reached yet.
+    nodes = _nodes(reps, range(trees_needed(threshold, DEPTHS[0])), DEPTHS[0])
+    if nodes.where(F.col("total") > capacity).isEmpty():
+        return nodes
+
+    def cost(depth: int) -> float:
+        sample = reps.withColumn("tree", F.explode(F.array(*map(F.lit, range(SAMPLE_TREES)))))
+        sizes = _paths(sample, depth).groupBy("node").agg(F.sum("weight").alias("total"))
+        moved = F.sum(F.col("total") * F.greatest(F.lit(1.0), 4 * F.col("total") / capacity))
+        return trees_needed(threshold, depth) * sizes.agg(moved).first()[0]
+
+    depth = min(DEPTHS, key=cost)
+    return nodes if depth == DEPTHS[0] else _nodes(reps, range(trees_needed(threshold, depth)), depth)
+
+
+def _linked(labels: np.ndarray, similar: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
+    """Connected groups of the graph over the places of ``labels`` where ``similar(i, others)`` tells i's neighbours.
+
+    Items of one label are known to be connected. Yields links that connect
+    these labels further. Each item is compared only with those that nothing
+    has reached yet.
     """
-    apart = np.arange(count)
+    apart = np.arange(len(labels))
     while len(apart) > 1:
-        first, apart = apart[0], apart[1:]
-        reached = [first]
+        known = labels[apart] == labels[apart[0]]
+        first, reached, apart = apart[0], apart[known].tolist(), apart[~known]
         while reached and len(apart):
-            item = reached.pop()
-            near = similar(item, apart)
-            for other in apart[near]:
-                yield first, other
-            reached += apart[near].tolist()
-            apart = apart[~near]
+            near = similar(reached.pop(), apart)
+            if near.any():
+                for other in apart[near]:
+                    yield first, other
+                near = np.isin(labels[apart], labels[apart[near]])
+                reached += apart[near].tolist()
+                apart = apart[~near]
 
 
-def _links_in_groups(rows: DataFrame, links: Callable[[list], Iterator[tuple[int, int]]]) -> DataFrame:
-    """Bring the rows (node, rep, content) of each node together and link (a, b) the connected ones to their smallest."""
+Links = Callable[[list, np.ndarray], Iterator[tuple[int, int]]]
+
+
+def _links_in_groups(rows: DataFrame, links: Links) -> DataFrame:
+    """Bring the rows (node, rep, label, content) of each node together and link (a, b) the connected ones."""
     schema = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
-    def found(reps: list, contents: list) -> Iterator[tuple[int, int]]:
+    def found(reps: list, labels: list, contents: list) -> Iterator[tuple[int, int]]:
         if len(reps) > 1:
-            yield from ((reps[i], reps[j]) for i, j in links(contents))
+            yield from ((reps[i], reps[j]) for i, j in links(contents, np.array(labels)))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        node, reps, contents = None, [], []
+        node, reps, labels, contents = None, [], [], []
         for batch in batches:
             pairs = []
-            for next_node, rep, content in zip(*(c.to_pylist() for c in batch.columns)):
+            for next_node, rep, label, content in zip(*(c.to_pylist() for c in batch.columns)):
                 if next_node != node:
-                    pairs += found(reps, contents)
-                    node, reps, contents = next_node, [], []
+                    pairs += found(reps, labels, contents)
+                    node, reps, labels, contents = next_node, [], [], []
                 reps.append(rep)
+                labels.append(label)
                 contents.append(content)
             yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*pairs) if pairs else ([], []))], schema=schema)
-        last = list(found(reps, contents))
+        last = list(found(reps, labels, contents))
         yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in (zip(*last) if last else ([], []))], schema=schema)
 
-    return rows.select("node", "rep", "content").repartition("node").sortWithinPartitions("node", "rep").mapInArrow(run, "a long, b long")
+    rows = rows.select("node", "rep", "label", "content").repartition("node").sortWithinPartitions("node", "rep")
+    return rows.mapInArrow(run, "a long, b long")
+
 
+def _meetings(large: DataFrame, components: DataFrame, capacity: int) -> DataFrame:
+    """Groups (node, rep, label) in which the members of large nodes meet all that they may still be linked to.
+
+    ``large`` has node, rep, weight, parts and part. Members of a node's largest
+    component need not meet each other; all others meet every part of the node.
+    """
+    known = components.select(F.col("node").alias("rep"), "component")
+    members = saved(large.join(known, "rep", "left").withColumn("label", F.coalesce("component", "rep")).drop("component"), "large-nodes")
+    labels = members.groupBy("node", "label").agg(F.sum("weight").alias("weight"))
+    sizes = labels.groupBy("node").agg(
+        F.max_by("label", F.struct("weight", "label")).alias("largest"), (F.sum("weight") - F.max("weight")).alias("outside")
+    )
+    sizes = saved(sizes.where("outside > 0").withColumn("blocks", F.ceil(2 * F.col("outside") / capacity)), "large-node-sizes")
+    members = members.join(sizes, "node")
 
-def _sketch_links(threshold: float) -> Callable[[list], Iterator[tuple[int, int]]]:
+    def every(count: str) -> Column:
+        return F.explode(F.sequence(F.lit(0).cast("long"), F.col(count) - 1))
+
+    block = F.pmod(F.xxhash64("rep", "node"), "blocks")
+    outside = members.where("label != largest").select("node", "rep", "label", block.alias("block"), every("parts").alias("part"))
+    whole = members.select("node", "rep", "label", every("blocks").alias("block"), "part")
+    return outside.union(whole).distinct().select(F.xxhash64("node", "block", "part").alias("node"), "rep", "label")
+
+
+def _connected(nodes: DataFrame, contents: DataFrame, links: Links, capacity: int) -> DataFrame:
+    """Components of the links between all members of each node.
+
+    ``nodes`` has node, rep, weight and total, ``contents`` rep and content.
+    """
+    parts = F.ceil(2 * F.col("total") / capacity)
+    large = nodes.where(F.col("total") > capacity).withColumn("parts", parts).withColumn("part", F.pmod(F.xxhash64("node", "rep"), "parts"))
+    groups = nodes.where(F.col("total") <= capacity).select("node", "rep")
+    groups = groups.union(large.select(F.xxhash64("node", "part").alias("node"), "rep")).withColumn("label", F.col("rep"))
+    found = saved(_links_in_groups(groups.join(contents, "rep"), links), "found-links")
+    components = saved(connected_components(found), "components")
+    if large.isEmpty():
+        return components
+    more = _links_in_groups(_meetings(large, components, capacity).join(contents, "rep"), links)
+    return saved(connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).union(more)), "components")
+
+
+def _sketch_links(threshold: float) -> Links:
     least = SKETCH_TOKENS * threshold - SKETCH_SLACK * math.sqrt(SKETCH_TOKENS * threshold * (1 - threshold))
 
-    def links(sketches: list) -> Iterator[tuple[int, int]]:
+    def links(sketches: list, labels: np.ndarray) -> Iterator[tuple[int, int]]:
         tokens = np.frombuffer(b"".join(sketches), dtype=np.uint16).reshape(len(sketches), SKETCH_TOKENS)
-        return _linked(len(sketches), lambda i, others: (tokens[others] == tokens[i]).sum(axis=1) >= least)
+        return _linked(labels, lambda i, others: (tokens[others] == tokens[i]).sum(axis=1) >= least)
 
     return links
 
 
-def _set_links(threshold: float) -> Callable[[list], Iterator[tuple[int, int]]]:
+def _set_links(threshold: float) -> Links:
     percent = round(100 * threshold)
 
-    def links(contents: list) -> Iterator[tuple[int, int]]:
+    def links(contents: list, labels: np.ndarray) -> Iterator[tuple[int, int]]:
         sizes = np.array([len(c) // 8 for c in contents])
         ends = np.cumsum(sizes)
         _, places = np.unique(np.frombuffer(b"".join(contents), dtype=np.uint64), return_inverse=True)
@@ -211,7 +283,7 @@ def _set_links(threshold: float) -> Callable[[list], Iterator[tuple[int, int]]]:
             mark[own] = False
             return near
 
-        return _linked(len(contents), similar)
+        return _linked(labels, similar)
 
     return links
 
@@ -228,28 +300,25 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresho
     profiles = saved(_profiles(docs, shingle_words), "set-profiles")
     classes = profiles.where("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("r"))
     classes = saved(classes.select("set_key", F.col("r.doc_id").alias("rep"), "r.n_shingles", "r.sketch"), "set-classes")
-    trees = math.ceil(math.log(MISS_CHANCE) / math.log(1 - threshold**FIRST_DEPTH))
 
-    nodes = branch(classes.select("rep", F.lit(1).cast("long").alias("weight"), "sketch"), range(trees), NODE_SKETCHES)
-    sketches = nodes.join(classes.select("rep", F.col("sketch").alias("content")), "rep")
-    candidates = saved(connected_components(_links_in_groups(sketches, _sketch_links(threshold))), "candidate-clusters")
+    nodes = branch(classes.select("rep", F.lit(1).cast("long").alias("weight"), "sketch"), NODE_SKETCHES, threshold)
+    candidates = _connected(nodes, classes.select("rep", F.col("sketch").alias("content")), _sketch_links(threshold), NODE_SKETCHES)
 
     clustered = candidates.join(classes.select(F.col("rep").alias("node"), "n_shingles", "sketch"), "node")
     clustered = clustered.select(F.col("node").alias("rep"), "component", F.col("n_shingles").alias("weight"), "sketch")
     totals = saved(clustered.groupBy("component").agg(F.sum("weight").alias("total")), "cluster-sizes")
     sized = clustered.join(totals, "component")
-    blocks = sized.where(F.col("total") <= CLUSTER_SHINGLES).select(F.col("component").alias("node"), "rep")
+    clusters = sized.where(F.col("total") <= CLUSTER_SHINGLES).select(F.col("component").alias("node"), "rep", "weight", "total")
     large = saved(sized.where(F.col("total") > CLUSTER_SHINGLES).select("rep", "weight", "sketch"), "large-clusters")
     if not large.isEmpty():
-        blocks = blocks.union(branch(large, range(trees, 2 * trees), CLUSTER_SHINGLES))
+        clusters = clusters.union(branch(large, CLUSTER_SHINGLES, threshold))
 
     def run(doc_ids: list, texts: list) -> list[list]:
         return [doc_ids, [shingle_set(t or "", shingle_words).tobytes() for t in texts]]
 
     texts = docs.select("doc_id", "text").join(candidates.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
     sets = map_columns(texts, run, "rep long, content binary")
-    links = _links_in_groups(blocks.join(sets, "rep"), _set_links(threshold))
-    components = saved(connected_components(links), "components")
+    components = _connected(clusters, sets, _set_links(threshold), CLUSTER_SHINGLES)
 
     groups = classes.select("set_key", "rep").join(components.withColumnRenamed("node", "rep"), "rep", "left")
     groups = saved(groups.select("set_key", F.coalesce("component", "rep").alias("component")), "set-components")

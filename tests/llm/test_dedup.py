@@ -79,3 +79,20 @@ def test_near_duplicates_equal_all_pairs(spark, monkeypatch, capacity):
     assert [got[i]["n_shingles"] for i in range(len(texts))] == [len(s) for s in sets]
     assert [got[i]["component_id"] for i in range(len(texts))] == component
     assert all(r["kept"] == (r["doc_id"] == r["component_id"]) for r in got.values())
+
+
+def test_distant_members_of_a_large_group_are_found(spark, monkeypatch):
+    """Copies that differ more than most still join a group far larger than one task compares."""
+    monkeypatch.setattr(near_dedup, "CLUSTER_SHINGLES", 3000)
+    monkeypatch.setattr(near_dedup, "NODE_SKETCHES", 20)
+    rng = random.Random(11)
+    base = [f"w{i}" for i in range(120)]
+    texts = []
+    for i in range(400):
+        words = list(base)
+        for place in rng.sample(range(120), 5 if i % 4 == 0 else 1):
+            words[place] = f"x{i}-{place}"
+        texts.append(" ".join(words))
+    _, component = _brute_force(texts, 2)
+    got = by_id(near_dedup.near_duplicates(documents(spark, texts), shingle_words=2))
+    assert [got[i]["component_id"] for i in range(len(texts))] == component
