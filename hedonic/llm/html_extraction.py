@@ -29,6 +29,9 @@ INLINE = frozenset(
     "rp rt ruby s samp small source span strike strong sub sup time track tt u var wbr br".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements that can stand in a page's head, and those of them that can hold others there.
+HEAD_TAGS = frozenset("head title meta link base style script noscript template".split())
+HEAD_HOLDERS = ("noscript", "template")
 #: Elements, roles and words in class or id that mark boilerplate, and those that mark the article.
 BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog header".split())
 BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
@@ -84,6 +87,8 @@ class PageBlocks(HTMLParser):
         self.fresh = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if self.open_tags["head"] and tag not in HEAD_TAGS and (tag == "body" or not any(self.open_tags[t] for t in HEAD_HOLDERS)):
+            self.handle_endtag("head")  # its end tag can be omitted
         if tag == "br":
             self.handle_data(" ")
             return
@@ -112,6 +117,8 @@ class PageBlocks(HTMLParser):
                     return
 
     def handle_data(self, data: str) -> None:
+        if self.open[-1].tag == "head" and not data.isspace():
+            self.handle_endtag("head")
         at = self.open[-1]
         if at.unseen:
             return

@@ -25,6 +25,13 @@ def test_article_without_its_surroundings():
     assert main_text(None) == main_text("") == main_text("<!-- <p>x") == main_text("</p></div><") == ""
 
 
+def test_head_without_end_tag():
+    assert main_text("<html><head><title>T</title><body><article><p>Yes.") == "Yes."
+    assert main_text("<head><title>T</title><style>p {}</style><article><p>Yes.</article>") == "Yes."
+    assert main_text(f"<head><title>T</title>{PROSE}") == main_text(PROSE) != ""
+    assert main_text("<head><noscript><p>No</p></noscript><title>T</title></head><article><p>Yes.</article>") == "Yes."
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(50):
