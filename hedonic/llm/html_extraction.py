@@ -6,6 +6,9 @@ capacities from the source and to the sink of a flow network. Edges between
 neighbouring blocks, stronger inside one parent element, make it costly to
 label them differently. The minimum cut is the cheapest labelling, so a short
 line inside an article stays and a long notice beside it goes.
+
+An element's name is only a guess about it: a wrapper that holds the page's
+article is not boilerplate, whatever it is called.
 """
 
 from __future__ import annotations
@@ -33,8 +36,8 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 HEAD_TAGS = frozenset("head title meta link base style script noscript template".split())
 HEAD_HOLDERS = ("noscript", "template")
 #: Elements, roles and words in class or id that mark boilerplate, and those that mark the article.
-BOILERPLATE_TAGS = frozenset("nav footer aside form menu dialog header".split())
-BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar form".split())
+BOILERPLATE_TAGS = frozenset("nav footer aside menu dialog header".split())
+BOILERPLATE_ROLES = frozenset("navigation banner contentinfo complementary search dialog alertdialog alert menu menubar".split())
 BOILERPLATE_WORDS = frozenset(
     "ad ads advert advertisement adverts advertising banner sponsor sponsored promo promotion sidebar menu nav navbar navigation breadcrumb "
     "breadcrumbs footer masthead topbar cookie cookies consent gdpr notice alert popup modal overlay comment comments disqus replies respond "
@@ -49,6 +52,8 @@ PART_NEIGHBOURS, PART_SIBLINGS = 0.3, 1.5
 SHORT_TEXT = -0.5
 
 _NAME_WORDS = re.compile(r"[a-z]+")
+#: Names that tell what a page has or lacks, such as has-sidebar, not what the element is.
+_STATES = re.compile(r"(?<![^\s])(?:has|no|with|without)[-_]\S+")
 
 
 @dataclass
@@ -58,6 +63,8 @@ class Block:
     parent: int
     marked: bool
     in_article: bool
+    named: int
+    article: int
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
 
@@ -73,6 +80,8 @@ class Surroundings:
     marked: bool = False
     in_article: bool = False
     in_link: bool = False
+    named: int = 0  # the innermost one named like boilerplate
+    article: int = 0  # the innermost article element
 
 
 class PageBlocks(HTMLParser):
@@ -84,6 +93,7 @@ class PageBlocks(HTMLParser):
         self.open = [Surroundings()]
         self.open_tags: Counter[str] = Counter()
         self.elements = 0
+        self.named_around: dict[int, int] = {}  # for each element named like boilerplate, the next such one around it
         self.fresh = True
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -101,9 +111,18 @@ class PageBlocks(HTMLParser):
         outer = self.open[-1]
         self.elements += 1
         in_article = outer.in_article or tag in ARTICLE_TAGS
-        marked = outer.marked or (tag in BOILERPLATE_TAGS and not (tag == "header" and in_article)) or (bool(attrs) and marks_boilerplate(tag, dict(attrs)))
+        values = dict(attrs)
+        marked = outer.marked or (tag in BOILERPLATE_TAGS and not (tag == "header" and in_article)) or (bool(attrs) and marks_boilerplate(values))
+        named = outer.named
+        if tag == "main":
+            named = 0
+        elif tag == "form" or (bool(attrs) and names_boilerplate(tag, values)):
+            named = self.elements
+            self.named_around[named] = outer.named
+        article = self.elements if tag == "article" else outer.article
         element, parent = (outer.element, outer.parent) if tag in INLINE else (self.elements, outer.element)
-        self.open.append(Surroundings(tag, element, parent, outer.unseen or tag in UNSEEN, marked, in_article, outer.in_link or tag == "a"))
+        unseen, in_link = outer.unseen or tag in UNSEEN, outer.in_link or tag == "a"
+        self.open.append(Surroundings(tag, element, parent, unseen, marked, in_article, in_link, named, article))
         self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -125,7 +144,7 @@ class PageBlocks(HTMLParser):
         if self.fresh:
             if data.isspace():
                 return
-            self.blocks.append(Block(at.parent, at.marked, at.in_article))
+            self.blocks.append(Block(at.parent, at.marked, at.in_article, at.named, at.article))
             self.fresh = False
         block = self.blocks[-1]
         block.parts.append(data)
@@ -133,16 +152,19 @@ class PageBlocks(HTMLParser):
             block.link_chars += len(data)
 
 
-def marks_boilerplate(tag: str, attrs: dict[str, str | None]) -> bool:
-    """Whether an element's attributes hide it or name a part of the page beside its article."""
+def marks_boilerplate(attrs: dict[str, str | None]) -> bool:
+    """Whether an element's attributes hide it or give it a role beside the page's article."""
     if "hidden" in attrs or attrs.get("aria-hidden") == "true" or attrs.get("role") in BOILERPLATE_ROLES:
         return True
-    if "display:none" in (attrs.get("style") or "").replace(" ", "").lower():
-        return True
+    return "display:none" in (attrs.get("style") or "").replace(" ", "").lower()
+
+
+def names_boilerplate(tag: str, attrs: dict[str, str | None]) -> bool:
+    """Whether an element is named like a part of the page beside its article."""
     if tag in ("html", "body"):
         return False
-    names = f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()
-    return not BOILERPLATE_WORDS.isdisjoint(_NAME_WORDS.findall(names))
+    names = _STATES.sub(" ", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())
+    return attrs.get("role") == "form" or not BOILERPLATE_WORDS.isdisjoint(_NAME_WORDS.findall(names))
 
 
 def evidence(block: Block, text: str) -> float:
@@ -153,6 +175,34 @@ def evidence(block: Block, text: str) -> float:
     return prose + MARKED_ARTICLE if block.in_article else prose
 
 
+def mark_named(blocks: list[Block], texts: list[str], named_around: dict[int, int]) -> None:
+    """Mark the blocks in elements named like boilerplate, except for wrappers around the page's article.
+
+    Such a wrapper holds the only article element and most of the prose, or the
+    page has no article outside it and the prose inside outweighs the mark.
+    """
+    own, last_article = dict.fromkeys((0, *named_around), 0.0), dict.fromkeys((0, *named_around), 0)
+    for block, text in zip(blocks, texts):
+        if not block.marked:
+            own[block.named] += max(0.0, evidence(block, text))
+            last_article[block.named] = max(last_article[block.named], block.article)
+    inside = dict(own)
+    for element, around in reversed(named_around.items()):
+        inside[around] += inside[element]
+        last_article[around] = max(last_article[around], last_article[element])
+    articles = {b.article for b in blocks if b.article and not b.marked}
+    outside, clear = own[0], {0}
+    for element, around in named_around.items():
+        has_article = last_article[element] >= element
+        only_article = has_article and len(articles) == 1 and inside[element] > outside
+        no_other = outside < SHORT_TEXT + MARKED_ARTICLE and (has_article or inside[element] > MARKED_BOILERPLATE)
+        if around in clear and (only_article or no_other):
+            clear.add(element)
+            outside += own[element]
+    for block in blocks:
+        block.marked = block.marked or block.named not in clear
+
+
 def minimum_cut(balance: list[float], edges: list[tuple[int, int, float]]) -> list[bool]:
     """Label each node of a network: True on the sink's side of the minimum cut.
 
@@ -212,6 +262,7 @@ def main_text(html: str | None) -> str:
         if text := " ".join("".join(block.parts).split()):
             blocks.append(block)
             texts.append(text)
+    mark_named(blocks, texts, page.named_around)
     edges, last_child = [], {}
     for i, block in enumerate(blocks):
         if i:

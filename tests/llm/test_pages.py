@@ -32,6 +32,19 @@ def test_head_without_end_tag():
     assert main_text("<head><noscript><p>No</p></noscript><title>T</title></head><article><p>Yes.</article>") == "Yes."
 
 
+def test_wrapper_around_the_article_is_no_boilerplate():
+    prose = main_text(f"<p>{PROSE}")
+    comments = f"<div class=comments>{f'<article><p>{PROSE}</article>' * 20}</div>"
+    for wrapper in ("div class='site has-sidebar'", "div class='post no-comments'", "div class='sidebar layout'", "form action=/page"):
+        end = f"</{wrapper.split()[0]}>"
+        assert main_text(f"<nav>Home</nav><{wrapper}><article><p>Yes.</article>{end}") == "Yes."
+        assert main_text(f"<nav>Home</nav><{wrapper}><main><p>Yes.</main>{end}") == "Yes."
+        assert main_text(f"<nav>Home</nav><{wrapper}>{f'<p>{PROSE}' * 30}{end}") == " ".join([prose] * 30)
+        assert main_text(f"<{wrapper}><article>{f'<p>{PROSE}' * 3}</article>{comments}{end}") == " ".join([prose] * 3)
+    assert main_text(f"<article>{f'<p>{PROSE}' * 3}{comments}</article>") == " ".join([prose] * 3)
+    assert main_text(f"<div hidden>{f'<p>{PROSE}' * 30}</div>") == ""
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(50):
