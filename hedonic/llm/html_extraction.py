@@ -51,6 +51,8 @@ PART_NEIGHBOURS, PART_SIBLINGS = 0.3, 1.5
 #: A short text alone says little: the least evidence that length gives.
 SHORT_TEXT = -0.5
 
+#: Where a tag or comment starts; any other < is text.
+_TAG_START = re.compile(r"<(?:[A-Za-z/!?]|\Z)")
 _NAME_WORDS = re.compile(r"[a-z]+")
 #: Names that tell what a page has or lacks, such as has-sidebar, not what the element is.
 _STATES = re.compile(r"(?<![^\s])(?:has|no|with|without)[-_]\S+")
@@ -249,7 +251,8 @@ def without_open_end(html: str) -> str:
     comment = html.find("<!--", html.rfind("-->") + 1)
     if comment >= 0 and "</script" not in html[comment:].lower():
         html = html[:comment]
-    return html[: html.rfind("<")] if html.rfind("<") > html.rfind(">") else html
+    tag = _TAG_START.search(html, html.rfind(">") + 1)
+    return html[: tag.start()] if tag else html
 
 
 def main_text(html: str | None) -> str:

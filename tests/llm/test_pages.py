@@ -45,6 +45,11 @@ def test_wrapper_around_the_article_is_no_boilerplate():
     assert main_text(f"<div hidden>{f'<p>{PROSE}' * 30}</div>") == ""
 
 
+def test_less_than_sign_in_the_last_text():
+    assert main_text("<article><p>if a < b then c") == "if a < b then c"
+    assert main_text("<article><p>if 1 <2 then c <p class=") == "if 1 <2 then c"
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(50):
