@@ -29,7 +29,14 @@ KNOWN_FORMS = {
 #: A whole run of token characters, long enough to be tested.
 TOKEN_RUN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
 #: Inferred encodings: the characters of a run and the size of their alphabet; the first that fits counts.
-ENCODINGS = (("^[0-9a-f]+$|^[0-9A-F]+$", 16), ("^[A-Z2-7]+$", 32), ("", 64))
+ENCODINGS = (
+    ("^[0-9a-f]+$|^[0-9A-F]+$", 16),
+    ("^[a-z]+$|^[A-Z]+$", 26),
+    ("^[a-z2-7]+$|^[A-Z2-7]+$", 32),
+    ("^[a-z0-9]+$|^[A-Z0-9]+$", 36),
+    ("^[A-Za-z]+$", 52),
+    ("", 64),
+)
 #: In ordinary writing, the chance that two characters of a word agree, and that neighbours differ in class.
 WRITING_COLLISION, WRITING_CHANGE = 0.065, 0.15
 FALSE_DISCOVERY_RATE = 0.01
@@ -126,7 +133,7 @@ def scan_secrets(docs: DataFrame) -> DataFrame:
     known = ", ".join(
         f"transform({kind}, s -> struct(s.start as start, {i} as place, s.end as end, '{kind}' as kind))" for i, kind in enumerate(KNOWN_FORMS)
     )
-    runs = f"""transform(filter(runs, r -> r.value rlike '[0-9]' and r.value rlike '[A-Za-z]'), r -> struct(
+    runs = f"""transform(filter(runs, r -> r.value rlike '[A-Za-z]'), r -> struct(
         r.start as start, r.end as end, cast(log2(r.end - r.start) as int) as length_class, {randomness_bin("r.value")} as score))"""
     scanned = saved(found.select("doc_id", F.expr(f"array_sort(concat({known}))").alias("known"), F.expr(runs).alias("runs")), "secret-candidates")
     counts = scanned.select(F.explode("runs").alias("r")).groupBy("r.length_class", "r.score").count()
