@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from hedonic.llm.batches import map_columns
 from hedonic.llm.components import connected_components
-from hedonic.llm.tables import saved
+from hedonic.llm.tables import document_key, saved
 from hedonic.storage import read_table
 
 THRESHOLD = 0.8
@@ -91,16 +91,18 @@ def sketch(shingles: np.ndarray) -> bytes:
 
 
 def _profiles(docs: DataFrame, size: int) -> DataFrame:
-    def run(doc_ids: list, texts: list) -> list[list]:
+    def run(doc_ids: list, keys: list, texts: list) -> list[list]:
         sets = [shingle_set(t or "", size) for t in texts]
         return [
             doc_ids,
+            keys,
             [len(s) for s in sets],
             [md5(s.tobytes()).digest() if len(s) else None for s in sets],
             [sketch(s) if len(s) else None for s in sets],
         ]
 
-    return map_columns(docs.select("doc_id", "text"), run, "doc_id long, n_shingles long, set_key binary, sketch binary")
+    schema = "doc_id long, document_key long, n_shingles long, set_key binary, sketch binary"
+    return map_columns(docs.select("doc_id", document_key().alias("document_key"), "text"), run, schema)
 
 
 def _paths(active: DataFrame, depth: int) -> DataFrame:
@@ -289,17 +291,19 @@ def _set_links(threshold: float) -> Links:
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, threshold: float = THRESHOLD) -> DataFrame:
-    """Group near-duplicate documents: doc_id, n_shingles, component_id and kept, one row per document.
+    """Group near-duplicate documents: doc_id, n_shingles, component_id, kept and document_key, one row per document.
 
-    ``docs`` needs doc_id (unique) and text; other columns are ignored. Texts
+    ``docs`` needs doc_id and text; other columns are ignored. Texts
     are linked when the intersection of their shingle sets is at least
     ``threshold`` (a whole percentage) of the union. component_id is the
-    smallest doc_id reachable over links, and kept marks that document. A null
-    text or one without words has an empty set and stands alone.
+    smallest doc_id reachable over links, and kept marks that document. Documents
+    without an id come last: one of them is kept only where no other has an id.
+    A null text or one without words has an empty set and stands alone.
     """
     profiles = saved(_profiles(docs, shingle_words), "set-profiles")
-    classes = profiles.where("n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("doc_id", "n_shingles", "sketch")).alias("r"))
-    classes = saved(classes.select("set_key", F.col("r.doc_id").alias("rep"), "r.n_shingles", "r.sketch"), "set-classes")
+    first = F.min(F.struct(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "document_key").alias("least"), "n_shingles", "sketch"))
+    classes = profiles.where("n_shingles > 0").groupBy("set_key").agg(first.alias("r")).select("set_key", "r.*")
+    classes = saved(classes.withColumn("rep", F.monotonically_increasing_id()), "set-classes")
 
     nodes = branch(classes.select("rep", F.lit(1).cast("long").alias("weight"), "sketch"), NODE_SKETCHES, threshold)
     candidates = _connected(nodes, classes.select("rep", F.col("sketch").alias("content")), _sketch_links(threshold), NODE_SKETCHES)
@@ -313,21 +317,28 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresho
     if not large.isEmpty():
         clusters = clusters.union(branch(large, CLUSTER_SHINGLES, threshold))
 
-    def run(doc_ids: list, texts: list) -> list[list]:
-        return [doc_ids, [shingle_set(t or "", shingle_words).tobytes() for t in texts]]
+    def run(reps: list, texts: list) -> list[list]:
+        return [reps, [shingle_set(t or "", shingle_words).tobytes() for t in texts]]
 
-    texts = docs.select("doc_id", "text").join(candidates.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
-    sets = map_columns(texts, run, "rep long, content binary")
+    wanted = candidates.select(F.col("node").alias("rep")).join(classes.select("rep", "least.document_key"), "rep")
+    texts = docs.select(document_key().alias("document_key"), "text").join(saved(wanted, "compared-documents"), "document_key")
+    sets = map_columns(texts.select("rep", "text"), run, "rep long, content binary")
     components = _connected(clusters, sets, _set_links(threshold), CLUSTER_SHINGLES)
 
-    groups = classes.select("set_key", "rep").join(components.withColumnRenamed("node", "rep"), "rep", "left")
-    groups = saved(groups.select("set_key", F.coalesce("component", "rep").alias("component")), "set-components")
-    component_id = F.coalesce("component", "doc_id")
-    return profiles.select("doc_id", "n_shingles", "set_key").join(groups, "set_key", "left").select(
-        "doc_id", "n_shingles", component_id.alias("component_id"), (component_id == F.col("doc_id")).alias("kept")
+    groups = classes.select("set_key", "rep", "least").join(components.withColumnRenamed("node", "rep"), "rep", "left")
+    groups = saved(groups.select("set_key", F.coalesce("component", "rep").alias("component"), "least"), "set-components")
+    stays = saved(groups.groupBy("component").agg(F.min("least").alias("stays")), "kept-documents")
+    groups = saved(groups.join(stays, "component").select("set_key", "stays"), "set-groups")
+    alone = F.isnull("stays")
+    return profiles.select("doc_id", "document_key", "n_shingles", "set_key").join(groups, "set_key", "left").select(
+        "doc_id",
+        "n_shingles",
+        F.when(alone, F.col("doc_id")).otherwise(F.col("stays.doc_id")).alias("component_id"),
+        (alone | (F.col("document_key") == F.col("stays.document_key"))).alias("kept"),
+        "document_key",
     )
 
 
 def group_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the whole documents table by its two-word shingles."""
-    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2)
+    return near_duplicates(read_table(spark, data_dir, "documents"), shingle_words=2).drop("document_key")

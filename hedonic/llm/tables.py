@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from hedonic.storage import new_output_path
 
 
+def document_key() -> Column:
+    """A number that tells rows apart by doc_id and text, either of which can be null."""
+    return F.xxhash64("doc_id", "text")
+
+
 def saved(df: DataFrame, name: str) -> DataFrame:
     """Write a DataFrame to a new folder of the shared storage and read it back.
 

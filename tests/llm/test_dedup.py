@@ -96,3 +96,13 @@ def test_distant_members_of_a_large_group_are_found(spark, monkeypatch):
     _, component = _brute_force(texts, 2)
     got = by_id(near_dedup.near_duplicates(documents(spark, texts), shingle_words=2))
     assert [got[i]["component_id"] for i in range(len(texts))] == component
+
+
+def test_near_copies_without_an_id(spark):
+    words = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, words), (3, words), (2, words), (4, words + " more"), (None, "alone in here"), (None, "one two"), (None, "One two"), (7, "seven")]
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2).collect()
+    assert sorted((r["n_shingles"], r["doc_id"] or 0, r["component_id"] or 0, r["kept"]) for r in got) == [
+        (1, 0, 0, False), (1, 0, 0, True), (1, 7, 7, True), (2, 0, 0, True),
+        (59, 0, 2, False), (59, 2, 2, True), (59, 3, 2, False), (60, 4, 2, False),
+    ]
