@@ -10,32 +10,43 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.llm import byte_bpe, decontamination, exact_dedup, near_dedup, toxicity
 from hedonic.llm.labels import labelled_texts
-from hedonic.llm.tables import saved
+from hedonic.llm.tables import document_key, saved
 from hedonic.storage import new_output_path, read_table
 
 
-def keep(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose doc_id is in ``decisions``; a null id is compared like any other."""
-    ids = decisions.select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(ids, docs["doc_id"].eqNullSafe(ids["kept_id"]), "left_semi")
+def keep(docs: DataFrame, decisions: DataFrame, key: Column | None = None) -> DataFrame:
+    """The rows of ``docs`` whose key is in ``decisions`` as document_key; rows that share only their doc_id are told apart."""
+    keys = decisions.select(F.col("document_key").alias("kept_key")).distinct()
+    return docs.join(keys, (document_key() if key is None else key) == F.col("kept_key"), "left_semi")
+
+
+def by_key(docs: DataFrame) -> DataFrame:
+    """The texts under a doc_id that also tells rows with the same id apart."""
+    return docs.select(document_key().alias("doc_id"), "text")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the labelled ones calls toxic."""
     labels = read_table(spark, data_dir, "labels")
     model = toxicity.fit(labelled_texts(docs, labels, "toxic", F.lit(False)))
-    return keep(docs, toxicity.score(docs, model).where(F.col("score") < toxicity.THRESHOLD))
+    scores = toxicity.score(by_key(docs), model).withColumnRenamed("doc_id", "document_key")
+    return keep(docs, scores.where(F.col("score") < toxicity.THRESHOLD))
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each text, white space aside."""
+    """Keep one document of each text, white space aside, also where rows repeat their doc_id."""
     index = exact_dedup.DigestIndex(spark, new_output_path(spark, "digest-index"))
-    return keep(docs, exact_dedup.deduplicate(docs, index).where("kept"))
+    kept = exact_dedup.deduplicate(docs, index).where("kept").groupBy(F.xxhash64("doc_id", "text_sha256").alias("document_key"))
+    kept = saved(kept.agg(F.count("*").alias("copies")), "kept-texts")
+    key = F.xxhash64("doc_id", F.sha2(exact_dedup.without_white_space(F.coalesce("text", F.lit(""))), 256))
+    longest = F.max_by(F.struct(*docs.columns), F.struct(F.char_length("text"), "text"))
+    repeated = keep(docs, kept.where("copies > 1"), key).groupBy(key.alias("key")).agg(longest.alias("row")).select("row.*")
+    return keep(docs, kept.where("copies = 1"), key).union(repeated)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -45,8 +56,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that contain a passage of the benchmark."""
-    found = decontamination.find_benchmark_passages(docs, read_table(spark, data_dir, "benchmark"))
-    return keep(docs, found.where("n_hit = 0"))
+    found = decontamination.find_benchmark_passages(by_key(docs), read_table(spark, data_dir, "benchmark"))
+    return keep(docs, found.where("n_hit = 0").withColumnRenamed("doc_id", "document_key"))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

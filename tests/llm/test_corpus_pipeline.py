@@ -18,3 +18,14 @@ def test_stages(spark, odd):
     assert not any(b in (r["text"] or "") for r in left.collect() for b in benchmark)
     tokens = pipeline.STAGES[-1][1](spark, left, odd)
     assert tokens.count() == left.count()
+
+
+def test_rows_that_share_an_id_are_decided_alone(spark, odd):
+    passage = max((r["text"] or "" for r in read_table(spark, odd, "benchmark").collect()), key=len)
+    rows = [(1, "twice"), (1, "twice"), (2, "clean"), (2, passage), (None, "no id"), (None, passage + " "), (3, "a b"), (3, "a  b")]
+    docs = saved(spark.createDataFrame(rows, "doc_id long, text string"), "test-rows")
+    stages = dict(pipeline.STAGES)
+    left = docs
+    for name in ("exact copies", "near copies", "benchmark passages"):
+        left = saved(stages[name](spark, left, odd), "test-stage")
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in left.collect()) == [(0, "no id"), (1, "twice"), (2, "clean"), (3, "a  b")]
