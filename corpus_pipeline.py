@@ -61,7 +61,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document that is left: doc_id, ids."""
+    """Token ids of every document that is left, and a digest of what they decode to: doc_id, ids, decoded_sha256."""
     return byte_bpe.encode_texts(docs, os.path.join(os.environ["TOKENIZER_DIR"], byte_bpe.MULTILINGUAL_RANKS))
 
 

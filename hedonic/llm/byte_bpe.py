@@ -83,15 +83,19 @@ def encode(text: str, bpe: tiktoken.Encoding) -> list[int]:
 
 
 def encode_texts(docs: DataFrame, ranks_path: str) -> DataFrame:
-    """Token ids of each document: doc_id, ids. A null text has no tokens; other columns are ignored."""
+    """Token ids of each document: doc_id, ids and the SHA-256 digest of the bytes that the ids decode to.
+
+    A null text has no tokens; other columns are ignored.
+    """
     ranks = _read_ranks(ranks_path)
     shared = docs.sparkSession.sparkContext.broadcast(ranks)
 
     def run(doc_ids: list, texts: list) -> list[list]:
         bpe = encoder(shared.value)
-        return [doc_ids, [encode(t or "", bpe) for t in texts]]
+        ids = [encode(t or "", bpe) for t in texts]
+        return [doc_ids, ids, [sha256(bpe.decode_bytes(x)).hexdigest() for x in ids]]
 
-    return map_columns(docs.select("doc_id", "text"), run, "doc_id long, ids array<int>")
+    return map_columns(docs.select("doc_id", "text"), run, "doc_id long, ids array<int>, decoded_sha256 string")
 
 
 def decode_ids(encoded: DataFrame, ranks_path: str) -> DataFrame:

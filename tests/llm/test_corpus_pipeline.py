@@ -18,6 +18,8 @@ def test_stages(spark, odd):
     assert not any(b in (r["text"] or "") for r in left.collect() for b in benchmark)
     tokens = pipeline.STAGES[-1][1](spark, left, odd)
     assert tokens.count() == left.count()
+    want = left.selectExpr("sha2(coalesce(text, ''), 256) as decoded_sha256")
+    assert tokens.select("decoded_sha256").exceptAll(want).isEmpty()
 
 
 def test_rows_that_share_an_id_are_decided_alone(spark, odd):
