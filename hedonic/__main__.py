@@ -23,7 +23,7 @@ def _train(spark: SparkSession, args: argparse.Namespace) -> None:
     from hedonic.plans.training import train_from_csv_job, train_job
 
     grid = collect_grid(spark.read.parquet(args.grid))
-    results = (f"{args.out}/model", f"{args.out}/metrics", args.overwrite)
+    results = (f"{args.out}/model", args.overwrite)
     if args.format == "csv":
         metrics = train_from_csv_job(spark, args.sales, grid, *results)
     else:
@@ -77,7 +77,7 @@ def main(argv: list[str] | None = None) -> None:
     p.add_argument("--sales", required=True)
     p.add_argument("--format", choices=["parquet", "csv"], default="parquet", help="format of the sales")
     p.add_argument("--grid", required=True)
-    p.add_argument("--out", required=True, help="folder for model/ and metrics/")
+    p.add_argument("--out", required=True, help="folder for model/, which also holds the metrics")
     p.add_argument("--overwrite", action="store_true")
     p.set_defaults(run=_train)
 

@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hedonic.functions.dates import sale_day
 from hedonic.operators.cleaning import clean_rows
 from hedonic.operators.elastic_net import scores, solve
 from hedonic.operators.moments import training_moments
@@ -13,13 +14,6 @@ from hedonic.schema import DEFAULT_SPEC, FeatureSpec
 from hedonic.storage import read_table
 
 
-def sale_day(date: Column) -> Column:
-    """The day of a raw sale date, written yyyyMMddT000000 or yyyy-MM-dd; null for any other text."""
-    return F.when(date.rlike("^[0-9]{8}T000000$"), F.try_to_date(F.substring(date, 1, 8), "yyyyMMdd")).when(
-        date.rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(date, "yyyy-MM-dd")
-    )
-
-
 def backtest_by_quarter(sales: DataFrame, setting: tuple[float, float] = RIDGE, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """One row per quarter but the first: quarter_start, n_train, n_test, r2 and rmse.
 

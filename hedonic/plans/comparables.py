@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hedonic.plans.backtest import sale_day
+from hedonic.functions.dates import sale_day
 from hedonic.sources.messages import decoded_messages
 from hedonic.storage import new_output_path, read_table, spread
 

@@ -14,7 +14,7 @@ from hedonic.operators.tuning import collect_grid
 from hedonic.operators.vocabulary import category_pairs
 from hedonic.plans.training import train_job
 from hedonic.schema import DEFAULT_SPEC, LISTING_FIELDS
-from hedonic.sources.csv_files import csv_scan, drop_repeated_headers, inferred_schema, schema_drift, type_name
+from hedonic.sources.csv_files import csv_scan, inferred_schema, schema_drift, type_name
 from hedonic.sources.exports import classify_lines, line_audit, quarantined_lines, typed_sales
 from hedonic.sources.messages import decoded_messages
 from hedonic.storage import new_output_path, read_table
@@ -49,7 +49,7 @@ def export_line_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def train_from_exports_job(lines: DataFrame, grid: DataFrame, run: str) -> DataFrame:
     """Ingest export lines, then tune, evaluate and save the price model on the typed sales."""
     sales = ingest_job(lines, f"{run}/lines")
-    return train_job(sales, collect_grid(grid), f"{run}/model", f"{run}/metrics")
+    return train_job(sales, collect_grid(grid), f"{run}/model")
 
 
 def train_from_sale_exports(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,7 +79,7 @@ def category_match(sales_csv: DataFrame, messages: DataFrame) -> DataFrame:
     is one row in the join.
     """
     columns = DEFAULT_SPEC.categorical
-    vocab = category_pairs(drop_repeated_headers(sales_csv), columns).where(F.col("value").isNotNull()).distinct()
+    vocab = category_pairs(sales_csv, columns).where(F.col("value").isNotNull()).distinct()
     counts = category_pairs(decoded_messages(messages), columns).groupBy("column_name", "value").count()
     matched = vocab.join(counts, ["column_name", "value"], "left").groupBy("column_name")
     matched = matched.agg(F.count(F.lit(1)).alias("n_vocab"), F.sum("count").alias("n_records_matched"))

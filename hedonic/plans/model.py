@@ -3,10 +3,14 @@
 A model is the category vocabularies plus an intercept and one weight per
 feature. It is stored as a Spark ML ``PipelineModel`` (one keep-mode
 ``StringIndexerModel`` per categorical column, then a ``SQLTransformer``
-holding the linear predictor) together with a coefficient table, all in one
-folder on shared storage. That folder is the only artifact that passes from
-training to scoring, and it publishes the vocabularies, the feature layout
-and the coefficients to other jobs.
+holding the linear predictor) together with a coefficient table and its
+metrics, all in one folder on shared storage. That folder is the only artifact
+that passes from training to scoring, and it publishes the vocabularies, the
+feature layout and the coefficients to other jobs.
+
+Each save writes a new version beside the earlier ones and publishes it with
+one marker file at the end. So a job that loads the model gets one version
+whole, also while a retraining writes the next one or after it broke off.
 
 Training data is summarized once: the clean rows are split by key hash and
 reduced, in a single grouped aggregation, to the vocabularies and per-side
@@ -37,7 +41,7 @@ from hedonic.operators.splitting import three_way_side
 from hedonic.operators.tuning import GridPoint, evaluate_grid, fit_grid
 from hedonic.operators.vocabulary import Vocabulary
 from hedonic.schema import DEFAULT_SPEC, FeatureSpec
-from hedonic.storage import path_exists
+from hedonic.storage import new_version, publish, published_version
 
 SIDES = ("fit", "validation", "holdout")
 TRAIN = ("fit", "validation")
@@ -51,6 +55,7 @@ class PriceModel:
     fit: LinearFit
     spec: FeatureSpec = DEFAULT_SPEC
     pipeline: PipelineModel | None = field(default=None)
+    version: str | None = None  # name of the stored version it was loaded from
 
     def __post_init__(self) -> None:
         if self.pipeline is None:
@@ -72,27 +77,44 @@ class PriceModel:
     def layout(self, spark: SparkSession) -> DataFrame:
         return feature_layout(spark, self.vocab, self.spec)
 
-    def save(self, spark: SparkSession, path: str, overwrite: bool = False) -> str:
-        """Write the model folder; an existing folder is an error unless ``overwrite``."""
-        if not overwrite and path_exists(spark, path):
-            raise FileExistsError(f"model folder {path} exists; pass overwrite=True to replace it")
-        writer = self.pipeline.write()
-        if overwrite:
-            writer = writer.overwrite()
-        writer.save(f"{path}/pipeline")
-        self.coefficients(spark).coalesce(1).write.mode("overwrite" if overwrite else "errorifexists").parquet(
-            f"{path}/coefficients"
-        )
+    def save(self, spark: SparkSession, path: str, overwrite: bool = False, metrics: DataFrame | None = None) -> str:
+        """Publish the model at ``path``, with its metrics if there are any.
+
+        A model that is already there is an error unless ``overwrite``, which
+        replaces it for all later loads. If anything fails before the end,
+        nothing changes for readers.
+        """
+        if not overwrite and published_version(spark, path):
+            raise FileExistsError(f"there is a model at {path}; pass overwrite=True to replace it")
+        version = new_version(spark, path)
+        self.pipeline.save(f"{version}/pipeline")
+        self.coefficients(spark).coalesce(1).write.parquet(f"{version}/coefficients")
+        if metrics is not None:
+            metrics.coalesce(1).write.parquet(f"{version}/metrics")
+        publish(spark, version)
         return path
 
     @classmethod
     def load(cls, spark: SparkSession, path: str, spec: FeatureSpec = DEFAULT_SPEC) -> "PriceModel":
-        """Read a model folder; scoring uses the stored pipeline as written."""
-        pipeline = PipelineModel.load(f"{path}/pipeline")
+        """Read the model published at ``path``; scoring uses the stored pipeline as written."""
+        version = _published(spark, path)
+        pipeline = PipelineModel.load(f"{version}/pipeline")
         indexers = [s for s in pipeline.stages if isinstance(s, StringIndexerModel)]
         vocab = Vocabulary(tuple(s.getInputCol() for s in indexers), tuple(tuple(s.labels) for s in indexers))
-        fit = fit_from_rows(spark.read.parquet(f"{path}/coefficients").collect())
-        return cls(vocab, fit, spec, pipeline)
+        fit = fit_from_rows(spark.read.parquet(f"{version}/coefficients").collect())
+        return cls(vocab, fit, spec, pipeline, version.rsplit("/", 1)[1])
+
+
+def _published(spark: SparkSession, path: str) -> str:
+    version = published_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no model was published at {path}")
+    return version
+
+
+def read_metrics(spark: SparkSession, path: str) -> DataFrame:
+    """The metrics published with the model at ``path``."""
+    return spark.read.parquet(f"{_published(spark, path)}/metrics")
 
 
 @dataclass

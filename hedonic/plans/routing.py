@@ -31,10 +31,11 @@ def classify_messages(messages: DataFrame, keys: tuple[str, ...] = ("msg_id",))
 
 
 def route_messages(model: PriceModel, messages: DataFrame, keys: tuple[str, ...] = ("msg_id",)) -> DataFrame:
-    """One row per record: (keys…, outcome, id, prediction, value, reason, raw).
+    """One row per record: (keys…, outcome, id, prediction, value, reason, raw, model_version).
 
     Replies carry id, prediction and the reply JSON; rejects carry the reason
-    and the raw payload. Rejected rows get placeholder numeric inputs before
+    and the raw payload. Both carry the stored version of the model, null for
+    one that was not loaded. Rejected rows get placeholder numeric inputs before
     the model sees them (its predictor raises on a null input), and their
     prediction is discarded.
     """
@@ -63,6 +64,7 @@ def route_messages(model: PriceModel, messages: DataFrame, keys: tuple[str, ...]
         F.when(scorable, encode_reply(F.col(spec.key), F.col(spec.prediction_col))).alias("value"),
         "reason",
         F.when(~scorable, F.col("raw")).alias("raw"),
+        F.lit(model.version).cast("string").alias("model_version"),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hedonic.operators.cleaning import scorable_rows
 from hedonic.operators.regression import RIDGE
 from hedonic.plans.model import TRAIN, PriceModel, fit_price_model
-from hedonic.plans.training import ridge_model_sql, scored_rows_sql
+from hedonic.plans.training import metrics_table, ridge_model_sql, scored_rows_sql
 from hedonic.schema import DEFAULT_SPEC, FeatureSpec
 from hedonic.storage import new_output_path, read_table
 
@@ -30,10 +30,11 @@ def score_sales(model: PriceModel, sales: DataFrame, spec: FeatureSpec = DEFAULT
     return model.predict(rows, [spec.key, "label"])
 
 
-def train_and_save_ridge(sales: DataFrame, model_path: str, spec: FeatureSpec = DEFAULT_SPEC) -> PriceModel:
-    """Fit the ridge model (λ = 1, α = 0) on the training rows and save it to a new folder."""
-    model, _ = fit_price_model(sales, *RIDGE, spec, TRAIN)
-    model.save(sales.sparkSession, model_path)
+def train_and_save_ridge(sales: DataFrame, model_path: str, spec: FeatureSpec = DEFAULT_SPEC, overwrite: bool = False) -> PriceModel:
+    """Fit the ridge model (λ = 1, α = 0) on the training rows and publish it with its holdout metrics."""
+    model, data = fit_price_model(sales, *RIDGE, spec, TRAIN)
+    metrics = metrics_table(data, RIDGE, data.evaluate([model.fit], "holdout")[0])
+    model.save(sales.sparkSession, model_path, overwrite, metrics)
     return model
 
 

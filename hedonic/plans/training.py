@@ -15,14 +15,14 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hedonic.operators.evaluation import regression_metrics
+from hedonic.operators.evaluation import Scores, regression_metrics
 from hedonic.operators.regression import ELASTIC_NET, LASSO, RIDGE
 from hedonic.operators.tuning import GridPoint, best_index, collect_grid
 from hedonic.plans.features import MODEL_FEATURE_LAYOUT_SQL
-from hedonic.plans.model import TRAIN, TrainingData, fit_price_model, prepare_training
+from hedonic.plans.model import TRAIN, TrainingData, fit_price_model, prepare_training, read_metrics
 from hedonic.schema import DEFAULT_SPEC, FeatureSpec
 from hedonic.sources.csv_files import ingest_sales_csv
-from hedonic.storage import new_output_path, path_exists, read_table
+from hedonic.storage import new_output_path, published_version, read_table
 
 METRICS_SCHEMA = (
     "reg_param DOUBLE, elastic_net_param DOUBLE, n_train BIGINT, n_holdout BIGINT, "
@@ -164,50 +164,51 @@ def best_model_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     return best_model_selection_job(_sales(spark, data_dir), SEPARATED_RIDGE_GRID)
 
 
+def metrics_table(data: TrainingData, setting: tuple[float, float], holdout: Scores) -> DataFrame:
+    """The one-row table that is published with a model: its setting, numbers of sales, and errors on the holdout."""
+    row = (*setting, data.count(*TRAIN), holdout.n, holdout.r2, holdout.rmse)
+    return data.sided.sparkSession.createDataFrame([row], METRICS_SCHEMA)
+
+
 def train_job(
     sales: DataFrame,
     grid: list[GridPoint],
     model_path: str,
-    metrics_path: str,
     overwrite: bool = False,
     spec: FeatureSpec = DEFAULT_SPEC,
 ) -> DataFrame:
-    """Tune over ``grid``, refit the winner, save the model and write the metrics row.
+    """Tune over ``grid``, refit the winner, and publish the model together with its metrics row.
 
-    With ``overwrite``, both replace those of an earlier run.
+    With ``overwrite``, both replace those of an earlier run at once.
 
-    Returns the metrics table as written: chosen reg_param and elastic_net_param,
+    Returns the metrics table as published: chosen reg_param and elastic_net_param,
     n_train (fit plus validation rows), n_holdout, holdout_r2, holdout_rmse.
     """
     spark = sales.sparkSession
-    if not overwrite and path_exists(spark, model_path):
-        raise FileExistsError(f"model folder {model_path} exists; pass overwrite=True to replace it")
+    if not overwrite and published_version(spark, model_path):
+        raise FileExistsError(f"there is a model at {model_path}; pass overwrite=True to replace it")
     data = prepare_training(sales, spec)
     point, _, model, holdout = select_and_refit(data, grid)
-    model.save(spark, model_path, overwrite=overwrite)
-    metrics = spark.createDataFrame(
-        [(point.reg_param, point.elastic_net_param, data.count(*TRAIN), holdout.n, holdout.r2, holdout.rmse)],
-        METRICS_SCHEMA,
-    )
-    metrics.write.mode("overwrite" if overwrite else "errorifexists").parquet(metrics_path)
-    return spark.read.parquet(metrics_path)
+    metrics = metrics_table(data, (point.reg_param, point.elastic_net_param), holdout)
+    model.save(spark, model_path, overwrite=overwrite, metrics=metrics)
+    return read_metrics(spark, model_path)
 
 
 def train_from_csv_job(
-    spark: SparkSession, folder: str, grid: list[GridPoint], model_path: str, metrics_path: str, overwrite: bool = False
+    spark: SparkSession, folder: str, grid: list[GridPoint], model_path: str, overwrite: bool = False
 ) -> DataFrame:
     """Train on all sales CSV files of a folder, leaving malformed lines out; see :func:`train_job`.
 
     Run again with ``overwrite`` when files have arrived, it retrains in place.
     """
     sales = ingest_sales_csv(spark, folder, new_output_path(spark, "csv-sales"))
-    return train_job(sales, grid, model_path, metrics_path, overwrite)
+    return train_job(sales, grid, model_path, overwrite)
 
 
 def train_price_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train, tune over the 72-point grid, evaluate on the holdout and save the price model."""
     run = new_output_path(spark, "train-price-model")
-    return train_job(_sales(spark, data_dir), _grid(spark, data_dir), f"{run}/model", f"{run}/metrics")
+    return train_job(_sales(spark, data_dir), _grid(spark, data_dir), f"{run}/model")
 
 
 

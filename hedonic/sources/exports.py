@@ -19,17 +19,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hedonic.functions.dates import sale_day
 from hedonic.schema import LISTING_FIELDS
 
 # Header tables up to this many files are broadcast to every task.
 MAX_BROADCAST_FILES = 200_000
 
-_INT_TEXT = r"^[+-]?[0-9]+$"
-_DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INT_TEXT = r"^[+-]?[0-9]+$"
+DOUBLE_TEXT = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _EXPORT_DATE = r"^[0-9]{8}T000000$"
 # Column types of an export file: the listing schema, except the price, which may be fractional.
 EXPORT_TYPES = {**dict(LISTING_FIELDS), "price": "DOUBLE"}
 
+# A date that is checked but keeps its text, as in the sales table.
+SALE_DATE = "SALE_DATE"
+LINE_ID = ("file_name", "line_no")
+
 HEADER, BLANK, VALID, INVALID = "header", "blank", "valid", "invalid"
 
 
@@ -49,25 +54,28 @@ def _parse(cell: Column, type_name: str) -> tuple[Column, Column]:
         return F.when(~empty, cell), F.lit(True)
     if type_name == "DATE":
         value = F.when(cell.rlike(_EXPORT_DATE), F.try_to_date(F.substring(cell, 1, 8), "yyyyMMdd"))
+    elif type_name == SALE_DATE:
+        value = F.when(sale_day(cell).isNotNull(), cell)
     elif type_name == "INT":
-        value = F.when(cell.rlike(_INT_TEXT), cell.try_cast("int"))
+        value = F.when(cell.rlike(INT_TEXT), cell.try_cast("int"))
     elif type_name == "DOUBLE":
-        value = F.when(cell.rlike(_DOUBLE_TEXT), cell.try_cast("double"))
+        value = F.when(cell.rlike(DOUBLE_TEXT), cell.try_cast("double"))
     else:
         raise ValueError(type_name)
     return F.when(~empty, value), empty | value.isNotNull()
 
 
-def attach_headers(lines: DataFrame) -> DataFrame:
+def attach_headers(lines: DataFrame, first_lines: DataFrame | None = None, keys: tuple[str, ...] = LINE_ID) -> DataFrame:
     """Lines with the trailing carriage return dropped, and their file's header line and column names.
 
+    ``first_lines`` (file_name, line) are by default those with line_no 0.
     Header names are unquoted once per file, on the small header table. A first
     line that names no listing column is no header; such a file has nulls there.
     """
-    stripped = lines.select(
-        "file_name", "line_no", F.regexp_replace(F.col("line"), "\r$", "").alias("text")
-    )
-    headers = stripped.where(F.col("line_no") == F.lit(0)).select(
+    text = F.regexp_replace(F.col("line"), "\r$", "").alias("text")
+    stripped = lines.select(*keys, text)
+    first_lines = lines.where(F.col("line_no") == F.lit(0)) if first_lines is None else first_lines
+    headers = first_lines.select("file_name", text).select(
         "file_name", F.col("text").alias("header"), F.transform(F.split(F.col("text"), ",", -1), _unquote).alias("_names")
     )
     headers = headers.where(F.arrays_overlap("_names", F.array(*[F.lit(name) for name, _ in LISTING_FIELDS])))
@@ -77,19 +85,24 @@ def attach_headers(lines: DataFrame) -> DataFrame:
     return stripped.join(headers, "file_name", "left")
 
 
-def classify_lines(lines: DataFrame) -> DataFrame:
+def classify_lines(
+    lines: DataFrame, first_lines: DataFrame | None = None, keys: tuple[str, ...] = LINE_ID, types: dict[str, str] = EXPORT_TYPES
+) -> DataFrame:
     """Every line with its kind, reason (for invalid lines) and the 21 typed columns (for valid ones).
 
+    ``keys`` identify a line, file_name first; ``first_lines`` are the files'
+    headers where lines have no line_no.
+
     Built in stages (cells, then per-column values and checks, then the
     verdict) so each per-column expression is written once; cells are
     unquoted as they are picked, so every stage stays in generated code.
     """
-    with_header = attach_headers(lines)
+    with_header = attach_headers(lines, first_lines, keys)
     staged = with_header.select(
-        "file_name", "line_no", "text", "header", "_names", F.split(F.col("text"), ",", -1).alias("_cells")
+        *keys, "text", "header", "_names", F.split(F.col("text"), ",", -1).alias("_cells")
     )
     picked = staged.select(
-        "file_name", "line_no", "text", "header", F.size(F.col("_cells")).alias("_width"),
+        *keys, "text", "header", F.size(F.col("_cells")).alias("_width"),
         *[
             _unquote(
                 F.when(
@@ -102,10 +115,10 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
     parsed_cols, ok_cols = [], []
     for name, _ in LISTING_FIELDS:
-        value, ok = _parse(F.col(f"_cell_{name}"), EXPORT_TYPES[name])
+        value, ok = _parse(F.col(f"_cell_{name}"), types[name])
         parsed_cols.append(value.alias(name))
         ok_cols.append(ok.alias(f"_ok_{name}"))
-    parsed = picked.select("file_name", "line_no", "text", "header", "_width", *parsed_cols, *ok_cols)
+    parsed = picked.select(*keys, "text", "header", "_width", *parsed_cols, *ok_cols)
     reason = F.when(F.col("header").isNull(), F.lit("no_header")).when(F.col("_width") != F.lit(len(LISTING_FIELDS)), F.lit("wrong_cell_count"))
     for name, _ in LISTING_FIELDS:
         reason = reason.when(~F.col(f"_ok_{name}"), F.lit(f"bad_{name}"))
@@ -118,8 +131,7 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
     with_kind = with_reason.withColumn("kind", kind)
     return with_kind.select(
-        "file_name",
-        F.col("line_no").cast("int").alias("line_no"),
+        *keys,
         F.col("text").alias("line"),
         "kind",
         F.when(F.col("kind") == F.lit(INVALID), F.col("_reason")).alias("reason"),
@@ -127,18 +139,14 @@ def classify_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def typed_sales(classified: DataFrame) -> DataFrame:
-    """(file_name, line_no, 21 listing columns) of the valid lines."""
-    return classified.where(F.col("kind") == F.lit(VALID)).select(
-        "file_name", F.col("line_no").cast("int").alias("line_no"), *[name for name, _ in LISTING_FIELDS]
-    )
+def typed_sales(classified: DataFrame, keys: tuple[str, ...] = LINE_ID) -> DataFrame:
+    """The keys and the 21 listing columns of the valid lines."""
+    return classified.where(F.col("kind") == F.lit(VALID)).select(*keys, *[name for name, _ in LISTING_FIELDS])
 
 
-def quarantined_lines(classified: DataFrame) -> DataFrame:
-    """(file_name, line_no, reason, line) of the malformed lines."""
-    return classified.where(F.col("kind") == F.lit(INVALID)).select(
-        "file_name", F.col("line_no").cast("int").alias("line_no"), "reason", "line"
-    )
+def quarantined_lines(classified: DataFrame, keys: tuple[str, ...] = LINE_ID) -> DataFrame:
+    """The keys, reason and text of the malformed lines."""
+    return classified.where(F.col("kind") == F.lit(INVALID)).select(*keys, "reason", "line")
 
 
 def line_audit(classified: DataFrame) -> DataFrame:

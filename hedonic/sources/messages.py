@@ -62,16 +62,22 @@ def kafka_stream(
     )
 
 
-def table_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def table_stream(
+    spark: SparkSession, path: str, max_files_per_trigger: int | None = None, min_partitions: int | None = None
+) -> DataFrame:
     """Read an exported topic (Parquet files with the record columns) as a file stream.
 
     ``path`` may be a folder, or a single file given as a glob pattern. Tasks
-    follow the files' own splits, so payloads are never shuffled.
+    follow the files' own splits, so payloads are not shuffled. Only with
+    ``min_partitions`` are the records of each batch dealt over that many
+    tasks: use it for a topic in a few large row groups, each of which one task
+    would have to decode (see :func:`hedonic.storage.missing_parallelism`).
     """
     reader = spark.readStream.schema(MESSAGE_COLUMNS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    stream = reader.parquet(path)
+    return stream.repartition(min_partitions) if min_partitions else stream
 
 
 def as_stream_path(path: str) -> str:

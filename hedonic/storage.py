@@ -11,9 +11,13 @@ from __future__ import annotations
 import tempfile
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _LOCAL_PREFIX = "hedonic-"
+# Marks a version folder as complete; data readers skip names with an underscore.
+_PUBLISHED = "_PUBLISHED"
 
 
 def _is_local(spark: SparkSession) -> bool:
@@ -58,12 +62,49 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir.rstrip('/')}/{name}.parquet"
 
 
+def _hadoop_path(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A path and the Hadoop file system it is on."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return hadoop_path, hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, checked through Hadoop's file system for that path."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hpath))
+    hadoop_path, files = _hadoop_path(spark, path)
+    return bool(files.exists(hadoop_path))
+
+
+def new_version(spark: SparkSession, path: str) -> str:
+    """The folder for the next version of what is published at ``path``; readers don't see it before :func:`publish`."""
+    numbers = [int(name.split("-")[1]) for name in _versions(spark, path)]
+    return f"{path}/version-{max(numbers, default=0) + 1:08d}-{uuid.uuid4().hex[:8]}"
+
+
+def publish(spark: SparkSession, version: str) -> None:
+    """Make a completely written version the one that readers find.
+
+    The marker is one empty file, which a file system creates whole or not at
+    all. Earlier versions stay for the jobs that still read them.
+    """
+    marker, files = _hadoop_path(spark, f"{version}/{_PUBLISHED}")
+    files.create(marker, False).close()
+
+
+def published_version(spark: SparkSession, path: str) -> str | None:
+    """The folder of the latest published version at ``path``, or None."""
+    for name in sorted(_versions(spark, path), reverse=True):
+        if path_exists(spark, f"{path}/{name}/{_PUBLISHED}"):
+            return f"{path}/{name}"
+    return None
+
+
+def _versions(spark: SparkSession, path: str) -> list[str]:
+    """Names of all version folders, also of those that were never finished."""
+    if not path_exists(spark, path):
+        return []
+    hadoop_path, files = _hadoop_path(spark, path)
+    names = [status.getPath().getName() for status in files.listStatus(hadoop_path)]
+    return [name for name in names if name.startswith("version-")]
 
 
 def spread(df: DataFrame) -> DataFrame:
@@ -74,7 +115,18 @@ def spread(df: DataFrame) -> DataFrame:
     splits as the session has cores are returned unchanged, so large tables
     are never shuffled for this.
     """
+    wanted = missing_parallelism(df)
+    return df.repartition(wanted) if wanted else df
+
+
+def missing_parallelism(df: DataFrame) -> int | None:
+    """The session's parallelism if fewer of the splits of ``df`` hold rows, else None.
+
+    A Parquet row group is read by one task, however many splits its file has.
+    Splits are only looked into where there are few of them.
+    """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return df.repartition(target)
+    if df.rdd.getNumPartitions() >= 4 * target:
+        return None
+    filled = df.select(F.spark_partition_id().alias("split")).distinct().count()
+    return target if filled < target else None

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hedonic.plans.scoring import train_and_save_ridge
 from hedonic.sources.messages import as_stream_path, table_stream
-from hedonic.storage import new_output_path, read_table, table_path
+from hedonic.storage import missing_parallelism, new_output_path, read_table, table_path
 from hedonic.streaming.scoring import (
     DRAIN,
     STRICT,
@@ -30,7 +30,8 @@ FILES_PER_BATCH = 256
 
 
 def _topic(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_stream(spark, as_stream_path(table_path(data_dir, "listing_messages")), FILES_PER_BATCH)
+    wanted = missing_parallelism(read_table(spark, data_dir, "listing_messages"))
+    return table_stream(spark, as_stream_path(table_path(data_dir, "listing_messages")), FILES_PER_BATCH, wanted)
 
 
 def scoring_run(spark: SparkSession, data_dir: str, name: str) -> str:

@@ -33,6 +33,7 @@ from pyspark.sql.streaming import StreamingQuery
 from hedonic.plans.model import PriceModel
 from hedonic.plans.routing import rejects, replies, route_messages, score_strict
 from hedonic.sources.messages import decoded_messages
+from hedonic.sources.text_lines import LINE_KEYS, text_lines, with_places
 
 ROUTE = "route"
 STRICT = "strict"
@@ -128,8 +129,7 @@ def start_batch_sink_stream(
     routed = route_messages(model, stream)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        query_id = batch.sparkSession.read.json(f"{checkpoint}/metadata").first()["id"]
-        name = f"query_id={query_id}/batch_id={batch_id}"
+        name = _batch_folder(batch.sparkSession, checkpoint, batch_id)
         batch.persist()
         try:
             write_replies(replies(batch), name)
@@ -141,6 +141,31 @@ def start_batch_sink_stream(
     return trigger.apply(writer).start()
 
 
+def _batch_folder(spark: SparkSession, checkpoint: str, batch_id: int) -> str:
+    """The folder of one batch: the same when it is replayed, another one for a query with a new checkpoint."""
+    return f"query_id={spark.read.json(f'{checkpoint}/metadata').first()['id']}/batch_id={batch_id}"
+
+
+def start_line_scoring_stream(
+    lines: DataFrame, model_path: str, out_path: str, checkpoint: str, trigger: Trigger = Trigger()
+) -> StreamingQuery:
+    """Start the scoring query over JSON-lines files (see :func:`jsonl_stream`) with a folder sink.
+
+    Replies and rejects carry their line's file, block and place, which
+    :func:`hedonic.sources.text_lines.number_lines` turns into line numbers. A
+    batch's folder is replaced when the batch is replayed, so a restart neither
+    loses nor repeats a line.
+    """
+    model = PriceModel.load(lines.sparkSession, model_path)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        routed = route_messages(model, with_places(batch), LINE_KEYS)
+        folder = f"{out_path}/{_batch_folder(batch.sparkSession, checkpoint, batch_id)}"
+        routed.write.mode("overwrite").partitionBy("outcome").parquet(folder)
+
+    return trigger.apply(lines.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)).start()
+
+
 def start_kafka_scoring_stream(
     stream: DataFrame,
     model_path: str,
@@ -185,16 +210,12 @@ def read_rejects(spark: SparkSession, out_path: str, keys: tuple[str, ...] = ("m
 
 
 def jsonl_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Listing records from JSON-lines files, as (source_file, line_no, value).
+    """Listing records from JSON-lines files, one per line: file_name, block_start and value.
 
-    Each file is read whole and split at line breaks, so every record keeps a
-    stable identity (file, line) that plays the role of a partition offset.
-    Producers roll files at a bounded size, which bounds each task.
+    Large files are split between tasks. Score them with
+    :func:`start_line_scoring_stream`, which gives each line its place.
     """
-    reader = spark.readStream.format("text").option("wholetext", "true")
+    reader = spark.readStream
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    files = reader.load(folder).select(F.col("_metadata.file_path").alias("source_file"), "value")
-    body = F.regexp_replace(F.col("value"), "\n$", "")
-    lines = files.select("source_file", F.posexplode(F.split(body, "\n")).alias("line_no", "text"))
-    return lines.select("source_file", F.col("line_no").cast("int").alias("line_no"), F.col("text").cast("binary").alias("value"))
+    return text_lines(reader, folder).select("file_name", "block_start", F.col("line").cast("binary").alias("value"))

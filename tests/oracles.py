@@ -207,6 +207,8 @@ def infer_csv_types(rows: list[tuple[str, int, str]]) -> list[tuple[int, str, st
             t = "INT"
         elif all(_INT.fullmatch(c) and -(2**63) <= int(c) < 2**63 for c in cells):
             t = "BIGINT"
+        elif all(_INT.fullmatch(c) and abs(int(c)) < 10**38 for c in cells):
+            t = f"DECIMAL({max(len(str(abs(int(c)))) for c in cells)},0)"
         elif all(_NUM.fullmatch(c) for c in cells):
             t = "DOUBLE"
         else:

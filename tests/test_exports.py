@@ -140,13 +140,10 @@ def test_schema_drift_flags_inferred_types(spark, medium):
 
 
 def test_repeated_header_rows_are_dropped(spark):
-    from hedonic.sources.csv_files import csv_scan, drop_repeated_headers
+    from hedonic.sources.csv_files import csv_scan
 
     folder = new_output_path(spark, "test-repeated-header")
     # Made-up CSV export for the test: a header repeated inside the file, and a text zip code column.
     text = '"id","grade",zipcode\n"1",7,"a1"\n"id","grade",zipcode\n"2",8,"b2"\n'
     spark.createDataFrame([(text,)], "value STRING").coalesce(1).write.text(folder)
-    df = csv_scan(spark, folder)
-    assert df.count() == 3
-    kept = drop_repeated_headers(df)
-    assert sorted(r["zipcode"] for r in kept.collect()) == ["a1", "b2"]
+    assert sorted(tuple(r) for r in csv_scan(spark, folder).collect()) == [(1, 7, "a1"), (2, 8, "b2")]

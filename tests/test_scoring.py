@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from hedonic.operators.regression import RIDGE
-from hedonic.plans.model import PriceModel, fit_price_model
+from hedonic.operators.tuning import GridPoint
+from hedonic.plans.model import PriceModel, fit_price_model, read_metrics
 from hedonic.plans.scoring import batch_score_job, preview, save_reload_job, score_sales, train_and_save_ridge
+from hedonic.plans.training import train_job
 from hedonic.storage import new_output_path, read_table
 
 
@@ -34,6 +36,37 @@ def test_model_folder_is_not_overwritten_unless_asked(spark, small):
     assert list(loaded.fit.coefficients) == list(model.fit.coefficients)
 
 
+@pytest.mark.parametrize("step", ["PriceModel.coefficients", "publish"])
+def test_broken_off_retraining_leaves_the_old_model_whole(spark, small, monkeypatch, step):
+    """Retraining stops between writing the pipeline and the weights, or just before the end."""
+    sales = read_table(spark, small, "house_sales")
+    grid = [GridPoint(0, 1.0, 0.0)]
+    path = new_output_path(spark, "test-broken-off")
+    old_metrics = train_job(sales, grid, path).first()
+    old = PriceModel.load(spark, path)
+    other_sales = sales.where("grade > 6")
+
+    def stop(*args):
+        raise InterruptedError
+
+    with monkeypatch.context() as patch:
+        patch.setattr(f"hedonic.plans.model.{step}", stop)
+        with pytest.raises(InterruptedError):
+            train_job(other_sales, grid, path, overwrite=True)
+    kept = PriceModel.load(spark, path)
+    assert (kept.version, kept.vocab, kept.fit.intercept) == (old.version, old.vocab, old.fit.intercept)
+    assert read_metrics(spark, path).collect() == [old_metrics]
+    new_metrics = train_job(other_sales, grid, path, overwrite=True).first()
+    new = PriceModel.load(spark, path)
+    assert new_metrics != old_metrics and new.vocab != old.vocab and new.version > old.version
+
+
+def test_loading_an_unpublished_model_fails(spark, small):
+    path = new_output_path(spark, "test-unpublished")
+    with pytest.raises(FileNotFoundError):
+        PriceModel.load(spark, path)
+
+
 def test_batch_scoring_keeps_every_scorable_row(spark, odd):
     sales = read_table(spark, odd, "house_sales")
     run = new_output_path(spark, "test-batch")
@@ -83,11 +116,10 @@ def test_clean_filter_and_projection_reach_the_scan(spark, small):
 
 def test_training_refuses_an_existing_model_folder_up_front(spark, small):
     from hedonic.operators.tuning import collect_grid
-    from hedonic.plans.training import train_job
 
     sales = read_table(spark, small, "house_sales")
     grid = collect_grid(read_table(spark, small, "tuning_grid"))
     run = new_output_path(spark, "test-train-twice")
-    train_job(sales, grid, f"{run}/model", f"{run}/metrics")
+    train_job(sales, grid, f"{run}/model")
     with pytest.raises(FileExistsError):
-        train_job(sales, grid, f"{run}/model", f"{run}/metrics-again")
+        train_job(sales, grid, f"{run}/model")

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from hedonic.storage import new_output_path, path_exists, shared_folder, spread
+from hedonic.storage import missing_parallelism, new_output_path, path_exists, shared_folder, spread
 
 
 def test_outputs_go_under_the_shared_folder(spark):
@@ -18,3 +18,12 @@ def test_spread_only_when_splits_are_few(spark):
     assert spread(few).rdd.getNumPartitions() == cores
     many = spark.range(0, 1000, 1, cores * 2)
     assert spread(many).rdd.getNumPartitions() == cores * 2
+
+
+def test_one_row_group_is_spread(spark):
+    """A file has several splits, but one task reads a row group."""
+    path = new_output_path(spark, "test-row-group")
+    spark.range(1_000_000).selectExpr("id", "uuid() as text").coalesce(1).write.parquet(path)
+    table = spark.read.parquet(path)
+    assert table.rdd.getNumPartitions() > 1
+    assert missing_parallelism(table) == spark.sparkContext.defaultParallelism
