@@ -36,7 +36,7 @@ from pyspark.sql import functions as F
 
 from hedonic.llm.batches import map_columns
 from hedonic.llm.components import connected_components
-from hedonic.llm.tables import document_key, saved
+from hedonic.llm.tables import document_key, likely_members, saved
 from hedonic.storage import read_table
 
 THRESHOLD = 0.8
@@ -298,7 +298,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresho
     ``threshold`` (a whole percentage) of the union. component_id is the
     smallest doc_id reachable over links, and kept marks that document. Documents
     without an id come last: one of them is kept only where no other has an id.
-    A null text or one without words has an empty set and stands alone.
+    A null text or one without words has an empty set and stands alone. Repeated
+    rows are one document to compare and share its group. A long text counts
+    whole; its set must fit into a task's memory.
     """
     profiles = saved(_profiles(docs, shingle_words), "set-profiles")
     first = F.min(F.struct(F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "document_key").alias("least"), "n_shingles", "sketch"))
@@ -321,7 +323,10 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS, thresho
         return [reps, [shingle_set(t or "", shingle_words).tobytes() for t in texts]]
 
     wanted = candidates.select(F.col("node").alias("rep")).join(classes.select("rep", "least.document_key"), "rep")
-    texts = docs.select(document_key().alias("document_key"), "text").join(saved(wanted, "compared-documents"), "document_key")
+    wanted = saved(wanted, "compared-documents")
+    # One text for each set: rows that repeat it are left out before they are shuffled.
+    texts = likely_members(docs.select(document_key().alias("document_key"), "text"), "document_key", wanted)
+    texts = texts.dropDuplicates(["document_key"]).join(wanted, "document_key")
     sets = map_columns(texts.select("rep", "text"), run, "rep long, content binary")
     components = _connected(clusters, sets, _set_links(threshold), CLUSTER_SHINGLES)
 

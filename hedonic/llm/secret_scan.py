@@ -7,12 +7,12 @@ of runs of one character class, and the serial correlation of neighbouring
 characters. A run counts as a secret when ordinary writing would hardly ever
 produce its scores, at a false-discovery rate held within each length class
 over the whole corpus. Everything is SQL; texts are read once and never
-shuffled.
+shuffled, only the spans found in them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hedonic.llm.tables import saved
@@ -28,6 +28,8 @@ KNOWN_FORMS = {
 }
 #: A whole run of token characters, long enough to be tested.
 TOKEN_RUN = "(?<![A-Za-z0-9+/_-])[A-Za-z0-9+/_-]{20,}+"
+RANDOM = "random"
+KINDS = {**KNOWN_FORMS, RANDOM: (TOKEN_RUN, 0, 20)}
 #: Inferred encodings: the characters of a run and the size of their alphabet; the first that fits counts.
 ENCODINGS = (
     ("^[0-9a-f]+$|^[0-9A-F]+$", 16),
@@ -43,29 +45,16 @@ FALSE_DISCOVERY_RATE = 0.01
 #: Score bins: tenths of -log10 of the chance; the last is open.
 LAST_BIN = 300
 
-_SPANS = "array<struct<start:bigint,end:bigint,value:string>>"
 
-
-def find_spans(text: str, pattern: str, group: int, least: int) -> Column:
-    """Spans (start, end, value) of a pattern in a text column, in code points, where the group has ``least`` characters.
-
-    The gaps between matches and the matches themselves, in turn, give the positions.
-    """
+def find_matches(text: str, pattern: str, group: int) -> Column:
+    """The matches of a pattern in a text column, in order: gap (characters since the last match), hit (its length) and value (the group)."""
     quoted = "'" + pattern.replace("\\", "\\\\").replace("'", "\\'") + "'"
     return F.expr(f"""
-        if({text} rlike {quoted}, aggregate(
-            zip_with(
-                zip_with(split({text}, {quoted}, -1), regexp_extract_all({text}, {quoted}, 0),
-                    (gap, hit) -> struct(char_length(gap) as gap, char_length(hit) as hit)),
-                regexp_extract_all({text}, {quoted}, {group}),
-                (x, value) -> struct(x.gap as gap, x.hit as hit, value as value)),
-            struct(0L as at, cast(array() as {_SPANS}) as spans),
-            (done, x) -> struct(
-                done.at + x.gap + coalesce(x.hit, 0) as at,
-                if(char_length(x.value) >= {least},
-                    concat(done.spans, array(struct(done.at + x.gap as start, done.at + x.gap + x.hit as end, x.value as value))),
-                    done.spans) as spans),
-            done -> done.spans), cast(array() as {_SPANS}))""")
+        if({text} rlike {quoted}, zip_with(
+            zip_with(split({text}, {quoted}, -1), regexp_extract_all({text}, {quoted}, 0),
+                (gap, hit) -> struct(char_length(gap) as gap, char_length(hit) as hit)),
+            regexp_extract_all({text}, {quoted}, {group}),
+            (x, value) -> struct(x.gap as gap, x.hit as hit, value as value)), array())""")
 
 
 def randomness_bin(run: str) -> str:
@@ -118,34 +107,60 @@ def discovery_thresholds(counts: list[tuple[int, int, int]], rate: float = FALSE
     return thresholds
 
 
+def _spans(found: DataFrame) -> DataFrame:
+    """The spans of all matches: row, place (of the kind), kind, start, end and value.
+
+    A running sum over a text's matches gives their positions, in time that
+    grows with their number.
+    """
+    matches = ", ".join(
+        f"transform({kind}, (m, i) -> struct({place} as place, '{kind}' as kind, i as number, m.gap as gap, m.hit as hit, m.value as value))"
+        for place, kind in enumerate(KINDS)
+    )
+    rows = found.select("row", F.expr(f"inline(concat({matches}))")).where("hit is not null").repartition("row")
+    end = F.sum(F.col("gap") + F.col("hit")).over(Window.partitionBy("row", "place").orderBy("number"))
+    rows = rows.withColumn("end", end).withColumn("start", F.col("end") - F.col("hit"))
+    least = F.element_at(F.array(*(F.lit(least) for *_, least in KINDS.values())), F.col("place") + 1)
+    return rows.where(F.char_length("value") >= least).select("row", "place", "kind", "start", "end", "value")
+
+
+def _without_known(spans: DataFrame) -> DataFrame:
+    """Drop random runs that overlap a span of a known form."""
+    known = F.col("kind") != RANDOM
+    of_row = Window.partitionBy("row")  # both frames grow from their beginning, so each takes one pass
+    last_end = F.max(F.when(known, F.col("end"))).over(of_row.orderBy("start"))
+    next_start = F.min(F.when(known, F.col("start"))).over(of_row.orderBy(F.col("start").desc()))
+    marked = spans.withColumn("last_end", last_end).withColumn("next_start", next_start)
+    return marked.where(known | ~F.coalesce((F.col("last_end") > F.col("start")) | (F.col("next_start") < F.col("end")), F.lit(False)))
+
+
 def scan_secrets(docs: DataFrame) -> DataFrame:
     """Secrets of each document: doc_id, known and random, two arrays of (start, end, kind) ordered by start.
 
     ``docs`` needs doc_id and text; other columns are ignored, and a null text
     has no secrets. Spans are in code points with an exclusive end. A random
-    run that overlaps a known form is not listed again.
+    run that overlaps a known form is not listed again. Repeated rows are
+    scanned on their own, and long texts whole.
     """
-    found = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).select(
-        "doc_id",
-        *(find_spans("text", *form).alias(kind) for kind, form in KNOWN_FORMS.items()),
-        find_spans("text", TOKEN_RUN, 0, 20).alias("runs"),
-    )
-    known = ", ".join(
-        f"transform({kind}, s -> struct(s.start as start, {i} as place, s.end as end, '{kind}' as kind))" for i, kind in enumerate(KNOWN_FORMS)
-    )
-    runs = f"""transform(filter(runs, r -> r.value rlike '[A-Za-z]'), r -> struct(
-        r.start as start, r.end as end, cast(log2(r.end - r.start) as int) as length_class, {randomness_bin("r.value")} as score))"""
-    scanned = saved(found.select("doc_id", F.expr(f"array_sort(concat({known}))").alias("known"), F.expr(runs).alias("runs")), "secret-candidates")
-    counts = scanned.select(F.explode("runs").alias("r")).groupBy("r.length_class", "r.score").count()
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    found = saved(texts.select("row", "doc_id", *(find_matches("text", *form[:2]).alias(kind) for kind, form in KINDS.items())), "secret-matches")
+
+    random = F.col("kind") == RANDOM
+    spans = _spans(found).where(~random | F.col("value").rlike("[A-Za-z]"))
+    length_class = F.when(random, F.log2(F.col("end") - F.col("start")).cast("int"))
+    spans = spans.withColumn("length_class", length_class).withColumn("score", F.when(random, F.expr(randomness_bin("value"))))
+    spans = saved(spans.drop("value"), "secret-candidates")
+    counts = spans.where(random).groupBy("length_class", "score").count()
     thresholds = discovery_thresholds([tuple(r) for r in counts.collect()])  # at most 31 classes of 302 bins
-    accepted = " or ".join(f"(r.length_class = {c} and r.score >= {s})" for c, s in sorted(thresholds.items())) or "false"
-    return scanned.select(
-        "doc_id",
-        F.expr("transform(known, s -> struct(s.start, s.end, s.kind))").alias("known"),
-        F.expr(f"""transform(
-            filter(runs, r -> ({accepted}) and not exists(known, s -> s.start < r.end and r.start < s.end)),
-            r -> struct(r.start as start, r.end as end, 'random' as kind))""").alias("random"),
-    )
+    accepted = F.lit(False)
+    for length, score in thresholds.items():
+        accepted = accepted | ((F.col("length_class") == length) & (F.col("score") >= score))
+
+    secrets = _without_known(spans.where(~random | accepted)).groupBy("row").agg(*(
+        F.array_sort(F.collect_list(F.when(own, F.struct("start", "place", "end", "kind")))).alias(name) for name, own in (("known", ~random), ("random", random))
+    ))
+    plain = "coalesce(transform({0}, s -> struct(s.start, s.end, s.kind)), array()) as {0}"
+    return found.select("row", "doc_id").join(secrets, "row", "left").select("doc_id", *(F.expr(plain.format(c)) for c in ("known", "random")))
 
 
 def _listing(spans: str) -> str:

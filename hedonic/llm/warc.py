@@ -1,10 +1,13 @@
 """Write pages to WARC archives, with repeated payloads as revisit records, and read them back.
 
-Only headers (page id, length, digest) are shuffled by payload digest to find
-which record holds a payload and which revisit it. Archives are written
-through Spark's text writer with the record terminator as line separator, so
-they land on any file system Spark can reach, are committed once, and a lost
-executor only repeats its own files.
+Headers (page id, length, digest) are shuffled by payload digest to find which
+record holds a payload and which revisit it; pages then meet these decisions in
+one join by page id. Archives are written through Spark's text writer with the
+record terminator as line separator, so they land on any file system Spark can
+reach, are committed once, and a lost executor only repeats its own files.
+
+A record's id follows from its page id and digest. So a revisit record names the
+record that holds its payload in the standard way, and any tool can follow it.
 """
 
 from __future__ import annotations
@@ -22,8 +25,8 @@ from hedonic.storage import new_output_path, read_table
 
 #: Payloads below this many bytes are stored each time: a revisit record would save nothing.
 LEAST_REVISIT_BYTES = 1000
-#: Records per archive; keeps a file small enough to be read by one task.
-RECORDS_PER_ARCHIVE = 10_000
+#: Payload bytes and records per archive at most (but one record at least), so that one task can read it.
+ARCHIVE_BYTES, ARCHIVE_RECORDS = 500_000_000, 10_000
 RECORD_END = "\r\n\r\n"
 REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 
@@ -47,6 +50,12 @@ def resolve_revisits(pages: DataFrame) -> DataFrame:
     return headers.join(holders, "payload_digest", "left").select("page_id", "payload_digest", refers_to.alias("refers_to"))
 
 
+def _record_id(page_id: str) -> Column:
+    """The id of the record that a page and the row's payload digest have; null for a null page."""
+    text = F.md5(F.concat(F.col(page_id).cast("string"), F.lit(":"), "payload_digest"))
+    return F.concat(F.lit("<urn:uuid:"), F.regexp_replace(text, "^(.{8})(.{4})(.{4})(.{4})", "$1-$2-$3-$4-"), F.lit(">"))
+
+
 def _record(written_at: Column) -> Column:
     """The text of one WARC record without its terminator."""
     revisit = F.col("refers_to").isNotNull()
@@ -58,11 +67,12 @@ def _record(written_at: Column) -> Column:
     return F.concat(
         F.lit("WARC/1.1\r\n"),
         line("WARC-Type", F.when(revisit, "revisit").otherwise("response")),
-        line("WARC-Record-ID", F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">"))),
+        line("WARC-Record-ID", F.coalesce(_record_id("page_id"), F.concat(F.lit("<urn:uuid:"), F.uuid(), F.lit(">")))),
         line("WARC-Date", written_at),
         line("WARC-Target-URI", F.regexp_replace("url", r"[\r\n]+", " ")),
         line("WARC-Payload-Digest", F.concat(F.lit("sha1:"), F.col("payload_digest"))),
         line("WARC-Page-ID", F.col("page_id").cast("string")),
+        line("WARC-Refers-To", _record_id("refers_to")),
         line("WARC-Refers-To-Page-ID", F.col("refers_to").cast("string")),
         line("WARC-Profile", F.when(revisit, REVISIT_PROFILE)),
         line("Content-Type", F.lit("text/html; charset=utf-8")),
@@ -76,16 +86,23 @@ def write_archives(pages: DataFrame, path: str) -> None:
     """Write one record per row of ``pages`` (page_id, url, html) to gzipped archives in a new folder.
 
     A null html is an empty payload and a null url leaves its header out; other
-    columns are ignored. Rows repeating a page_id with another payload keep
-    their own records.
+    columns are ignored. Repeated rows keep their own records, which have one id
+    if their payloads are equal too. Pages too large for archives of the usual
+    number of records are written to archives of their own.
     """
     rows = pages.select("page_id", "url", "html", F.sha1(F.coalesce(F.col("html"), F.lit(""))).alias("payload_digest"))
     decisions = resolve_revisits(pages).withColumnsRenamed({"page_id": "of_page", "payload_digest": "of_digest"})
     same = rows["page_id"].eqNullSafe(decisions["of_page"]) & (rows["payload_digest"] == decisions["of_digest"])
     written_at = F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
-    rows.join(decisions, same).select(_record(written_at)).write.option("lineSep", RECORD_END).option("compression", "gzip").option(
-        "maxRecordsPerFile", RECORDS_PER_ARCHIVE
-    ).text(path)
+    size = F.coalesce(F.octet_length("html"), F.lit(0))
+    usual = ARCHIVE_BYTES // ARCHIVE_RECORDS
+    largest = pages.agg(F.max(F.octet_length("html"))).first()[0] or 0
+    parts = [(rows.where(size <= usual), ARCHIVE_RECORDS)]
+    if largest > usual:
+        parts.append((rows.where(size > usual), max(1, ARCHIVE_BYTES // largest)))
+    for part, records in parts:
+        writer = part.join(decisions, same).select(_record(written_at)).write.mode("append").option("maxRecordsPerFile", records)
+        writer.option("lineSep", RECORD_END).option("compression", "gzip").text(path)
 
 
 def parse_records(stream: io.BufferedIOBase):
@@ -137,9 +154,8 @@ _ARROW_HEADERS = pa.schema([
 def resolved_records(spark: SparkSession, path: str) -> DataFrame:
     """Read archives and give every revisit record the size of the payload it refers to."""
     records = saved(read_archives(spark, path), "warc-listing")
-    originals = records.where("record_type = 'response'").select(
-        F.col("page_id").alias("refers_to"), "payload_digest", F.col("payload_bytes").alias("original_bytes")
-    )
+    originals = records.where("record_type = 'response'").groupBy(F.col("page_id").alias("refers_to"), "payload_digest")
+    originals = originals.agg(F.max("payload_bytes").alias("original_bytes"))  # one for repeated pages
     responses = records.where("record_type = 'response'")
     revisits = records.where("record_type = 'revisit'").join(originals, ["refers_to", "payload_digest"])
     revisits = revisits.withColumn("payload_bytes", F.col("original_bytes")).select(responses.columns)
