@@ -6,26 +6,27 @@ shingles, so it is enough to look for one of them: the one that the documents
 contain least often. Where it occurs, its offset gives the only place the
 window can start; the window must lie within the text and agree word by word.
 
-The benchmark is the small side. It is dealt into blocks of bounded size, and
-each block is sent to the executors in turn; documents are never shuffled.
+The benchmark is the small side. It is dealt into blocks of bounded size, kept
+as arrays of word hashes, and each block is sent to the executors in turn;
+documents are never shuffled.
 """
 
 from __future__ import annotations
 
-from collections import defaultdict
-from dataclasses import dataclass, field
+from collections.abc import Callable
 
 import numpy as np
+import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hedonic.llm.batches import map_columns
 from hedonic.storage import read_table
 
 WINDOW_WORDS, SHINGLE_WORDS = 10, 5
-#: Characters of benchmark text in one block.
-BLOCK_CHARS = 8_000_000
+#: Characters of benchmark text in one block, which takes some 10 bytes of memory for each of them.
+BLOCK_CHARS = 16_000_000
 
 _FACTOR = np.uint64(0x9E3779B97F4A7C15)
 #: Maps A-Z to a-z and every ASCII character but letters and digits to a space.
@@ -55,125 +56,146 @@ def word_hashes(words: list[bytes]) -> np.ndarray:
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), dtype=np.uint64, count=len(words))
 
 
-@dataclass
 class Block:
-    """The windows of some benchmark items, and where to look for them.
+    """The windows of some benchmark items, and the shingles to look for.
 
-    ``windows`` maps each window to the items that have it; ``places`` maps a
-    shingle to (window, offset in the window).
+    ``words`` holds the word hashes of all items, one after the other. Windows
+    with the same words are one window, which has a start in ``words``, a size
+    and the items that contain it.
     """
 
-    windows: dict[tuple[bytes, ...], set[str]] = field(default_factory=lambda: defaultdict(set))
-    places: dict[int, dict[int, list[tuple[tuple[bytes, ...], int]]]] = field(default_factory=dict)
-
-    @classmethod
-    def of(cls, items: list[tuple[str, str | None]], window_words: int) -> Block:
-        block = cls()
-        for item, text in items:
-            words = words_of(text)
-            for start in range(max(1, len(words) - window_words + 1) if words else 0):
-                block.windows[tuple(words[start : start + window_words])].add(item)
-        for window in block.windows:
-            size = min(SHINGLE_WORDS, len(window))
-            of_size = block.places.setdefault(size, defaultdict(list))
-            for offset, shingle in enumerate(shingle_hashes(word_hashes(list(window)), size).tolist()):
-                of_size[shingle].append((window, offset))
-        return block
+    def __init__(self, items: list[tuple[str, str | None]], window_words: int):
+        texts = [word_hashes(words_of(text)) for _, text in items]
+        self.names = [name for name, _ in items]
+        self.words = np.concatenate([*texts, np.zeros(0, dtype=np.uint64)])
+        ends = np.cumsum([len(t) for t in texts], dtype=np.int64)
+        parts = []  # start, size, item and hash of every window
+        for item, (text, end) in enumerate(zip(texts, ends)):
+            size = min(window_words, len(text))
+            if size:
+                hashes = shingle_hashes(text, size)
+                starts = np.arange(len(hashes)) + end - len(text)
+                parts.append((starts, np.full(len(hashes), size), np.full(len(hashes), item), hashes * _FACTOR + np.uint64(size)))
+        starts, sizes, owners, hashes = (np.concatenate([p[i] for p in parts]) if parts else np.zeros(0, dtype=np.int64) for i in range(4))
+        _, first, window = np.unique(hashes, return_index=True, return_inverse=True)
+        self.starts, self.sizes = starts[first], sizes[first]
+        by_window = np.argsort(window, kind="stable")
+        self.owners, self.owner_ends = owners[by_window], np.cumsum(np.bincount(window, minlength=len(first)))
+        #: For each size of shingles: the known ones in order, and for each the windows that it stands for, with its offset.
+        self.shingles = {int(n): self._shingles_of(int(n))[0] for n in np.unique(np.minimum(self.sizes, SHINGLE_WORDS))}
+        self.places: dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]] = {}
+
+    def _shingles_of(self, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The distinct shingles of a size; the windows made of them; and the number of each window's shingle at each offset, or -1."""
+        windows = np.flatnonzero(np.minimum(self.sizes, SHINGLE_WORDS) == size)
+        everywhere = shingle_hashes(self.words, size)
+        offsets = np.arange(self.sizes[windows].max() - size + 1)
+        inside = offsets <= (self.sizes[windows] - size)[:, None]
+        known, number = np.unique(everywhere[(self.starts[windows][:, None] + offsets)[inside]], return_inverse=True)
+        numbers = np.full(inside.shape, -1)
+        numbers[inside] = number
+        return known, windows, numbers
 
     def keep_rarest(self, counts: dict[int, int]) -> None:
-        """Keep only the prefix that containment needs: each window's rarest shingle."""
-        rarest: dict[tuple[bytes, ...], tuple[int, int, int]] = {}
-        for of_size in self.places.values():
-            for shingle, places in of_size.items():
-                for window, offset in places:
-                    rank = (counts.get(shingle, 0), shingle, offset)
-                    rarest[window] = min(rank, rarest.get(window, rank))
-        self.places = {}
-        for window, (count, shingle, offset) in rarest.items():
-            if count:  # a shingle that no document has rules the window out
-                self.places.setdefault(min(SHINGLE_WORDS, len(window)), defaultdict(list))[shingle].append((window, offset))
-
-    def found(self, words: list[bytes]) -> list[tuple[int, int]]:
-        """(position, shingle) of the block's shingles in a document."""
-        hashes, out = word_hashes(words), []
-        for size, of_size in self.places.items():
-            own = shingle_hashes(hashes, size)
-            known = self._sorted(size)
-            at = np.flatnonzero(known[np.minimum(np.searchsorted(known, own), len(known) - 1)] == own)
-            out += zip(at.tolist(), own[at].tolist())
-        return out
-
-    def _sorted(self, size: int) -> np.ndarray:
-        if size not in (cache := self.__dict__.setdefault("_known", {})):
-            cache[size] = np.sort(np.fromiter(self.places[size], dtype=np.uint64, count=len(self.places[size])))
-        return cache[size]
-
-    def match(self, words: list[bytes], hit: np.ndarray) -> set[str]:
+        """Keep only the prefix that containment needs: each window's rarest shingle. One that no document has rules the window out."""
+        for size in self.shingles:
+            known, windows, numbers = self._shingles_of(size)
+            often = np.array([*(counts.get(k, 0) for k in known.tolist()), np.iinfo(np.int64).max])
+            offset = often[numbers].argmin(axis=1)
+            rarest = numbers[np.arange(len(windows)), offset]
+            found = np.flatnonzero(often[rarest] > 0)
+            order = found[np.argsort(rarest[found], kind="stable")]
+            self.shingles[size], number = np.unique(known[rarest[order]], return_inverse=True)
+            self.places[size] = windows[order], offset[order], np.searchsorted(number, np.arange(len(self.shingles[size]) + 1))
+
+    def found(self, hashes: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where a document has known shingles of a size, and their numbers."""
+        own, known = shingle_hashes(hashes, size), self.shingles[size]
+        if not len(known):
+            return np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64)
+        number = np.minimum(np.searchsorted(known, own), len(known) - 1)
+        at = np.flatnonzero(known[number] == own)
+        return at, number[at]
+
+    def match(self, hashes: np.ndarray, hit: np.ndarray) -> set[str]:
         """Mark the document words that windows cover in ``hit``; return the items of those windows."""
-        items: set[str] = set()
-        for position, shingle in self.found(words):
-            for of_size in self.places.values():
-                for window, offset in of_size.get(shingle, ()):
-                    start = position - offset
-                    end = start + len(window)
-                    if start >= 0 and end <= len(words) and tuple(words[start:end]) == window:
-                        hit[start:end] = True
-                        items |= self.windows[window]
-        return items
+        matched: set[int] = set()
+        for size, (windows, offsets, ends) in self.places.items():
+            for at, number in zip(*(x.tolist() for x in self.found(hashes, size))):
+                for place in range(ends[number], ends[number + 1]):
+                    window, start = windows[place], at - offsets[place]
+                    length = self.sizes[window]
+                    own = self.words[self.starts[window] : self.starts[window] + length]
+                    if start >= 0 and np.array_equal(hashes[start : start + length], own):
+                        hit[start : start + length] = True
+                        matched.add(int(window))
+        return {self.names[i] for w in matched for i in self.owners[self.owner_ends[w - 1] if w else 0 : self.owner_ends[w]]}
 
 
 def _count_shingles(docs: DataFrame, shared) -> dict[int, int]:
     """How often the documents contain each shingle of a block; one row per shingle of the block comes back."""
 
     def run(texts: list) -> list[list]:
-        counts: dict[int, int] = defaultdict(int)
+        block, counts = shared.value, {}
         for text in texts:
-            for _, shingle in shared.value.found(words_of(text)):
-                counts[shingle] += 1
+            hashes = word_hashes(words_of(text))
+            for size, known in block.shingles.items():
+                for shingle in known[block.found(hashes, size)[1]].tolist():
+                    counts[shingle] = counts.get(shingle, 0) + 1
         return [np.array(list(counts), dtype=np.uint64).view(np.int64).tolist(), list(counts.values())]
 
     totals = map_columns(docs.select("text"), run, "shingle long, n long").groupBy("shingle").agg(F.sum("n").alias("n"))
     return {r["shingle"] % (1 << 64): r["n"] for r in totals.collect()}
 
 
-def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
-    """Benchmark words in each document: doc_id, n_words, n_hit and items.
+def _marker(shared) -> Callable[[Column, Column, Column], Column]:
+    """A column function that adds a block's matches to ``hit`` (one byte per word) and ``items``."""
+
+    def mark(texts: pa.Array, hits: pa.Array, items: pa.Array) -> pa.Array:
+        found_hits, found_items = [], []
+        for text, old_hit, old_items in zip(texts, hits, items):
+            hashes = word_hashes(words_of(text.as_py()))
+            hit = np.frombuffer(old_hit.as_py(), dtype=bool).copy() if old_hit.is_valid else np.zeros(len(hashes), dtype=bool)
+            found_items.append(sorted(shared.value.match(hashes, hit).union(old_items.as_py())))
+            found_hits.append(hit.tobytes())
+        return pa.StructArray.from_arrays([pa.array(found_hits, pa.binary()), pa.array(found_items, pa.list_(pa.string()))], ["hit", "items"])
+
+    # Called nondeterministic so that Spark evaluates it once, even where a filter follows.
+    return F.arrow_udf(mark, "struct<hit: binary, items: array<string>>").asNondeterministic()
+
+
+def mark_rows(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """Each row of ``docs``, with all its columns, as the struct ``row`` beside n_words, n_hit and items.
 
-    ``docs`` needs doc_id and text, ``benchmark`` item_id and text; other
-    columns are ignored. n_hit counts the document's words inside any
-    occurrence of a window; items lists the item_ids of those windows as
-    sorted text. An item with fewer words than a window is one window; a text
-    that is null or has no words matches nothing.
+    ``docs`` needs text, ``benchmark`` item_id and text. n_hit counts the
+    document's words inside any occurrence of a window; items lists the item_ids
+    of those windows as sorted text. An item with fewer words than a window is
+    one window; a text that is null or has no words matches nothing. Repeated
+    rows are marked alike, and long texts whole.
     """
     spark = docs.sparkSession
     items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id"), "text")
     blocks = 1 + int(items.agg(F.sum(F.char_length("text"))).first()[0] or 0) // BLOCK_CHARS
-    marked = docs.select("doc_id", "text", F.lit(None).cast("binary").alias("hit"), F.array().cast("array<string>").alias("items"))
+    marked = docs.select(
+        F.struct("*").alias("row"), F.struct(F.lit(None).cast("binary").alias("hit"), F.array().cast("array<string>").alias("items")).alias("found")
+    )
     for number in range(blocks):
         own = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number)
-        block = Block.of([tuple(r) for r in own.collect()], window_words)
+        block = Block([tuple(r) for r in own.collect()], window_words)
         block.keep_rarest(_count_shingles(docs, spark.sparkContext.broadcast(block)))
-        marked = _mark(marked, spark.sparkContext.broadcast(block))
+        mark = _marker(spark.sparkContext.broadcast(block))
+        marked = marked.select("row", mark("row.text", "found.hit", "found.items").alias("found"))
     return marked.select(
-        "doc_id",
-        F.octet_length("hit").cast("long").alias("n_words"),
-        F.octet_length(F.replace(F.col("hit"), F.lit(b"\x00"), F.lit(b""))).cast("long").alias("n_hit"),
-        "items",
+        "row",
+        F.octet_length("found.hit").cast("long").alias("n_words"),
+        F.octet_length(F.replace("found.hit", F.lit(b"\x00"), F.lit(b""))).cast("long").alias("n_hit"),
+        "found.items",
     )
 
 
-def _mark(docs: DataFrame, shared) -> DataFrame:
-    """Add a block's matches to ``hit`` (one byte per word) and ``items``."""
-
-    def run(doc_ids: list, texts: list, hits: list, items: list) -> list[list]:
-        for i, text in enumerate(texts):
-            words = words_of(text)
-            hit = np.zeros(len(words), dtype=bool) if hits[i] is None else np.frombuffer(hits[i], dtype=bool).copy()
-            items[i] = sorted(shared.value.match(words, hit).union(items[i]))
-            hits[i] = hit.tobytes()
-        return [doc_ids, texts, hits, items]
-
-    return map_columns(docs, run, "doc_id long, text string, hit binary, items array<string>")
+def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, window_words: int = WINDOW_WORDS) -> DataFrame:
+    """doc_id, n_words, n_hit and items of each document; see :func:`mark_rows`."""
+    return mark_rows(docs.select("doc_id", "text"), benchmark, window_words).select("row.doc_id", "n_words", "n_hit", "items")
 
 
 def check_documents(spark: SparkSession, data_dir: str) -> DataFrame:

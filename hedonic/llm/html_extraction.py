@@ -25,11 +25,12 @@ from hedonic.llm.batches import map_columns
 from hedonic.storage import read_table
 
 #: Elements whose text is never shown as running text.
-UNSEEN = frozenset("script style noscript template head title svg math iframe object canvas select textarea button datalist audio video".split())
+UNSEEN = frozenset("script style noscript template head title svg iframe object canvas select textarea button datalist audio video annotation".split())
 #: Elements that do not break a line; all others begin and end a block.
 INLINE = frozenset(
     "a abbr acronym b bdi bdo big cite code data del dfn em font i img input ins kbd label mark meter output picture progress q "
-    "rp rt ruby s samp small source span strike strong sub sup time track tt u var wbr br".split()
+    "rp rt ruby s samp small source span strike strong sub sup time track tt u var wbr br "
+    "math semantics annotation mrow mi mn mo ms mtext mspace mfrac msqrt mroot msub msup msubsup munder mover munderover mstyle".split()
 )
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that can stand in a page's head, and those of them that can hold others there.
@@ -43,16 +44,26 @@ BOILERPLATE_WORDS = frozenset(
     "breadcrumbs footer masthead topbar cookie cookies consent gdpr notice alert popup modal overlay comment comments disqus replies respond "
     "share sharing social related recommended newsletter subscribe signup login search pagination pager widget toolbar skip".split()
 )
+#: Words that stand beside them in the names of page parts. A name with any other word, such as social-history, may name a topic.
+LAYOUT_WORDS = frozenset(
+    "site page main top bottom left right upper lower global primary secondary post posts article articles section area block box bar list item "
+    "items link links button buttons icon icons wrapper wrap container inner outer content group row col column slot unit form field thread "
+    "reader user latest more this view widgets header head title text message policy".split()
+)
 ARTICLE_TAGS = frozenset(("article", "main"))
 
-#: Costs: of calling marked boilerplate content, of calling article text boilerplate, and of parting neighbours.
-MARKED_BOILERPLATE, MARKED_ARTICLE = 30.0, 6.0
+#: Costs: of calling marked boilerplate content, or text whose name only hints at it; of calling article text boilerplate.
+MARKED_BOILERPLATE, HINTED_BOILERPLATE, MARKED_ARTICLE = 30.0, 4.0, 6.0
+#: The cost of links, below that of an article, so that an article which is one link stays.
+LINKS = 4.5
+#: Costs of parting neighbours, and those inside one element.
 PART_NEIGHBOURS, PART_SIBLINGS = 0.3, 1.5
 #: A short text alone says little: the least evidence that length gives.
 SHORT_TEXT = -0.5
 
-#: Where a tag or comment starts; any other < is text.
+#: Where a tag or comment starts; any other < is text. A comment can also be empty, and ends with the page at the latest.
 _TAG_START = re.compile(r"<(?:[A-Za-z/!?]|\Z)")
+_COMMENT = re.compile(r"<!--(?:-?>|.*?(?:--!?>|\Z))", re.DOTALL)
 _NAME_WORDS = re.compile(r"[a-z]+")
 #: Names that tell what a page has or lacks, such as has-sidebar, not what the element is.
 _STATES = re.compile(r"(?<![^\s])(?:has|no|with|without)[-_]\S+")
@@ -67,6 +78,7 @@ class Block:
     in_article: bool
     named: int
     article: int
+    hinted: bool = False
     parts: list[str] = field(default_factory=list)
     link_chars: int = 0
 
@@ -80,6 +92,7 @@ class Surroundings:
     parent: int = 0
     unseen: bool = False
     marked: bool = False
+    hinted: bool = False
     in_article: bool = False
     in_link: bool = False
     named: int = 0  # the innermost one named like boilerplate
@@ -98,6 +111,16 @@ class PageBlocks(HTMLParser):
         self.named_around: dict[int, int] = {}  # for each element named like boilerplate, the next such one around it
         self.fresh = True
 
+    def parse_comment(self, i: int, report: int = 1) -> int:
+        """Skip the comment that starts at a place of the page, as browsers do."""
+        return _COMMENT.match(self.rawdata, i).end()
+
+    def close(self) -> None:
+        """Read what is left of the page, but for a tag that it ends in."""
+        if _TAG_START.match(self.rawdata):
+            self.rawdata = ""
+        super().close()
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if self.open_tags["head"] and tag not in HEAD_TAGS and (tag == "body" or not any(self.open_tags[t] for t in HEAD_HOLDERS)):
             self.handle_endtag("head")  # its end tag can be omitted
@@ -115,16 +138,19 @@ class PageBlocks(HTMLParser):
         in_article = outer.in_article or tag in ARTICLE_TAGS
         values = dict(attrs)
         marked = outer.marked or (tag in BOILERPLATE_TAGS and not (tag == "header" and in_article)) or (bool(attrs) and marks_boilerplate(values))
-        named = outer.named
+        named, hinted = outer.named, outer.hinted
+        told = names_boilerplate(tag, values) if attrs else 0.0
         if tag == "main":
-            named = 0
-        elif tag == "form" or (bool(attrs) and names_boilerplate(tag, values)):
+            named, hinted = 0, False
+        elif 0 < told < 1:
+            hinted = True
+        elif tag == "form" or told:
             named = self.elements
             self.named_around[named] = outer.named
         article = self.elements if tag == "article" else outer.article
         element, parent = (outer.element, outer.parent) if tag in INLINE else (self.elements, outer.element)
         unseen, in_link = outer.unseen or tag in UNSEEN, outer.in_link or tag == "a"
-        self.open.append(Surroundings(tag, element, parent, unseen, marked, in_article, in_link, named, article))
+        self.open.append(Surroundings(tag, element, parent, unseen, marked, hinted, in_article, in_link, named, article))
         self.open_tags[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -146,7 +172,7 @@ class PageBlocks(HTMLParser):
         if self.fresh:
             if data.isspace():
                 return
-            self.blocks.append(Block(at.parent, at.marked, at.in_article, at.named, at.article))
+            self.blocks.append(Block(at.parent, at.marked, at.in_article, at.named, at.article, at.hinted))
             self.fresh = False
         block = self.blocks[-1]
         block.parts.append(data)
@@ -161,20 +187,26 @@ def marks_boilerplate(attrs: dict[str, str | None]) -> bool:
     return "display:none" in (attrs.get("style") or "").replace(" ", "").lower()
 
 
-def names_boilerplate(tag: str, attrs: dict[str, str | None]) -> bool:
-    """Whether an element is named like a part of the page beside its article."""
+def names_boilerplate(tag: str, attrs: dict[str, str | None]) -> float:
+    """How surely an element is named like a part of the page beside its article: 0, 1, or between for a mere hint."""
     if tag in ("html", "body"):
-        return False
-    names = _STATES.sub(" ", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower())
-    return attrs.get("role") == "form" or not BOILERPLATE_WORDS.isdisjoint(_NAME_WORDS.findall(names))
+        return 0.0
+    if attrs.get("role") == "form":
+        return 1.0
+    told = 0.0
+    for name in _STATES.sub(" ", f"{attrs.get('class') or ''} {attrs.get('id') or ''}".lower()).split():
+        words = _NAME_WORDS.findall(name)
+        if not BOILERPLATE_WORDS.isdisjoint(words):
+            told = max(told, 1.0 if all(w in BOILERPLATE_WORDS or w in LAYOUT_WORDS for w in words) else 0.5)
+    return told
 
 
 def evidence(block: Block, text: str) -> float:
     """Cost of calling the block boilerplate minus the cost of calling it content."""
     if block.marked:
         return -MARKED_BOILERPLATE
-    prose = max(SHORT_TEXT, 3 * math.log1p(len(text) / 25) - 3) - MARKED_ARTICLE * min(1.0, block.link_chars / len(text))
-    return prose + MARKED_ARTICLE if block.in_article else prose
+    prose = max(SHORT_TEXT, 3 * math.log1p(len(text) / 25) - 3) - LINKS * min(1.0, block.link_chars / len(text))
+    return prose + MARKED_ARTICLE * block.in_article - HINTED_BOILERPLATE * block.hinted
 
 
 def mark_named(blocks: list[Block], texts: list[str], named_around: dict[int, int]) -> None:
@@ -246,19 +278,10 @@ def minimum_cut(balance: list[float], edges: list[tuple[int, int, float]]) -> li
     return cut_off
 
 
-def without_open_end(html: str) -> str:
-    """Drop a comment or tag that the page ends in."""
-    comment = html.find("<!--", html.rfind("-->") + 1)
-    if comment >= 0 and "</script" not in html[comment:].lower():
-        html = html[:comment]
-    tag = _TAG_START.search(html, html.rfind(">") + 1)
-    return html[: tag.start()] if tag else html
-
-
 def main_text(html: str | None) -> str:
     """The article of a page as one line: its blocks in order, white space collapsed; empty without one."""
     page = PageBlocks()
-    page.feed(without_open_end(html or ""))
+    page.feed(html or "")
     page.close()
     blocks, texts = [], []
     for block in page.blocks:
@@ -282,7 +305,8 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """Main text of each page: page_id, url, text and n_chars (code points).
 
     ``pages`` needs page_id, url and html; other columns are ignored. A null or
-    empty page, or one without an article, has an empty text.
+    empty page, or one without an article, has an empty text. Repeated rows are
+    extracted alike, and long pages whole.
     """
 
     def run(page_ids: list, urls: list, pages: list) -> list[list]:

@@ -171,7 +171,8 @@ def prove_rows(rows: DataFrame) -> DataFrame:
     source by key, null first, then by leaf; so repeated rows are leaves of
     their own, side by side. An empty table has an empty result.
     """
-    placed, shifts = numbered(rows.select("source", "key", "leaf", "received"), "source", ["key", "leaf"])
+    rows = saved(rows.select("source", "key", "leaf", "received"), "leaf-digests")  # so that texts are read once
+    placed, shifts = numbered(rows, "source", ["key", "leaf"])
     shifts = saved(shifts, "leaf-shifts")
     sources = shifts.groupBy("source").agg(F.lit(0).alias("all"), F.max("width").alias("width"))
     placed_sources, source_shifts = numbered(sources, "all", ["source"])

@@ -71,16 +71,23 @@ def fit(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> PipelineModel |
     return PipelineModel([vectorizer, machine])
 
 
-def score(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
-    """doc_id and score (0 to 1) of each document; a null text counts as empty.
+def score_rows(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """Each row of ``docs``, with all its columns, as the struct ``row`` beside its score (0 to 1).
 
-    Without a model, when no labels were there to learn from, every score is 0.
+    ``docs`` needs text; a null one counts as empty. Repeated rows are scored
+    alike, and long texts whole. Without a model, when no labels were there to
+    learn from, every score is 0.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    texts = docs.select(F.struct("*").alias("row"), F.coalesce("text", F.lit("")).alias("text"))
     if model is None:
-        return texts.select("doc_id", F.lit(0.0).alias("score"))
-    scored = model.transform(hashed_terms(texts).select("doc_id", "terms"))
-    return scored.select("doc_id", vector_to_array("probability")[1].alias("score"))
+        return texts.select("row", F.lit(0.0).alias("score"))
+    scored = model.transform(hashed_terms(texts).select("row", "terms"))
+    return scored.select("row", vector_to_array("probability")[1].alias("score"))
+
+
+def score(docs: DataFrame, model: PipelineModel | None) -> DataFrame:
+    """doc_id and score of each document; see :func:`score_rows`."""
+    return score_rows(docs.select("doc_id", "text"), model).select("row.doc_id", "score")
 
 
 def score_documents(spark: SparkSession, data_dir: str) -> DataFrame:

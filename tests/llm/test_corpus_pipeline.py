@@ -22,6 +22,16 @@ def test_stages(spark, odd):
     assert tokens.select("decoded_sha256").exceptAll(want).isEmpty()
 
 
+def test_columns_named_like_those_of_the_stages(spark, odd):
+    names = ["kept_key", "document_key", "row", "key", "score", "terms", "features", "hit", "items", "found", "kept"]
+    docs = read_table(spark, odd, "documents").limit(60).selectExpr("*", *(f"'{n}' as {n}" for n in names))
+    left = saved(docs, "test-columns")
+    for _, stage in pipeline.STAGES[:-1]:
+        left = saved(stage(spark, left, odd), "test-stage")
+        assert left.columns == docs.columns
+    assert left.count() > 0 and {tuple(r[n] for n in names) for r in left.collect()} == {tuple(names)}
+
+
 def test_rows_that_share_an_id_are_decided_alone(spark, odd):
     passage = max((r["text"] or "" for r in read_table(spark, odd, "benchmark").collect()), key=len)
     rows = [(1, "twice"), (1, "twice"), (2, "clean"), (2, passage), (None, "no id"), (None, passage + " "), (3, "a b"), (3, "a  b")]

@@ -50,6 +50,27 @@ def test_less_than_sign_in_the_last_text():
     assert main_text("<article><p>if 1 <2 then c <p class=") == "if 1 <2 then c"
 
 
+def test_comments_end_where_browsers_end_them():
+    for before in ("<style><!-- p{} </style>", "<!-- x --!>", "<p title='<!--'></p>", "<!-->", "<!--->", "<!-- a -- b -->", "<!-- <p>no</p> -->"):
+        assert main_text(f"{before}<article><p>Yes.</article>") == "Yes.", before
+    assert main_text("<article><p>Yes.</p><!-- no <p>end") == "Yes."
+
+
+def test_a_name_is_one_cost_among_others():
+    prose = main_text(f"<p>{PROSE}")
+    for name in ("section id='social-history'", "div class='share-story'"):
+        end = f"</{name.split()[0]}>"
+        assert main_text(f"<article><p>{PROSE}</p><{name}><p>{PROSE}</p>{end}</article>") == f"{prose} {prose}", name
+    for name in ("comments", "related-posts", "cookie-notice", "newsletter signup"):
+        assert main_text(f"<article><p>{PROSE}</p><div class='{name}'><p>{PROSE}</p></div></article>") == prose, name
+
+
+def test_links_and_formulas_of_an_article_stay():
+    assert main_text("<nav><a href=/>Home</a></nav><article><p><a href=x>The whole report</a></article>") == "The whole report"
+    formula = "<math><mi>x</mi><mo>=</mo><mn>2</mn><annotation>x=2</annotation></math>"
+    assert main_text(f"<article><p>So {formula} holds.</article>") == "So x=2 holds."
+
+
 def test_minimum_cut_is_the_cheapest_labelling():
     rng = random.Random(4)
     for _ in range(50):
