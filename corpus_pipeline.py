@@ -21,21 +21,15 @@ from hedonic.storage import new_output_path, read_table
 
 def keep(docs: DataFrame, decisions: DataFrame, key: Column | None = None) -> DataFrame:
     """The rows of ``docs`` whose key is in ``decisions`` as document_key; rows that share only their doc_id are told apart."""
-    keys = decisions.select(F.col("document_key").alias("kept_key")).distinct()
-    return docs.join(keys, (document_key() if key is None else key) == F.col("kept_key"), "left_semi")
-
-
-def by_key(docs: DataFrame) -> DataFrame:
-    """The texts under a doc_id that also tells rows with the same id apart."""
-    return docs.select(document_key().alias("doc_id"), "text")
+    keyed = docs.select((document_key() if key is None else key).alias("document_key"), F.struct("*").alias("row"))
+    return keyed.join(decisions.select("document_key").distinct(), "document_key", "left_semi").select("row.*")
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that a model learned from the labelled ones calls toxic."""
     labels = read_table(spark, data_dir, "labels")
     model = toxicity.fit(labelled_texts(docs, labels, "toxic", F.lit(False)))
-    scores = toxicity.score(by_key(docs), model).withColumnRenamed("doc_id", "document_key")
-    return keep(docs, scores.where(F.col("score") < toxicity.THRESHOLD))
+    return toxicity.score_rows(docs, model).where(F.col("score") < toxicity.THRESHOLD).select("row.*")
 
 
 def drop_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -56,8 +50,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, data_dir: str) -> Dat
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop the documents that contain a passage of the benchmark."""
-    found = decontamination.find_benchmark_passages(by_key(docs), read_table(spark, data_dir, "benchmark"))
-    return keep(docs, found.where("n_hit = 0").withColumnRenamed("doc_id", "document_key"))
+    return decontamination.mark_rows(docs, read_table(spark, data_dir, "benchmark")).where("n_hit = 0").select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
