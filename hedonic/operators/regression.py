@@ -32,24 +32,27 @@ def _literal(x: float) -> str:
     return f"{float(x)!r}D"
 
 
-def predictor_expression(fit: LinearFit, vocab: Vocabulary, spec: FeatureSpec = DEFAULT_SPEC) -> str:
-    """SQL for ``b + x·β`` over the numeric inputs and the ``<col>_index`` columns.
+def input_parts(fit: LinearFit, vocab: Vocabulary, spec: FeatureSpec = DEFAULT_SPEC) -> dict[str, str]:
+    """SQL for what each model input adds to a prediction, over the numeric inputs and the ``<col>_index`` columns.
 
     Index k (null or unseen category) selects an appended 0.0, so such values
     add nothing.
     """
     weights = fit.coefficients
-    terms = [_literal(fit.intercept)]
-    for j, c in enumerate(spec.numeric):
-        terms.append(f"CAST(`{c}` AS DOUBLE) * {_literal(weights[j])}")
+    parts = {c: f"CAST(`{c}` AS DOUBLE) * {_literal(weights[j])}" for j, c in enumerate(spec.numeric)}
     offset = len(spec.numeric)
     for c in spec.categorical:
         k = vocab.size(c)
         block = ", ".join(_literal(w) for w in weights[offset : offset + k])
         lookup = f"array({block + ', ' if block else ''}0.0D)"
-        terms.append(f"element_at({lookup}, CAST(`{spec.index_col(c)}` AS INT) + 1)")
+        parts[c] = f"element_at({lookup}, CAST(`{spec.index_col(c)}` AS INT) + 1)"
         offset += k
-    return " + ".join(terms)
+    return parts
+
+
+def predictor_expression(fit: LinearFit, vocab: Vocabulary, spec: FeatureSpec = DEFAULT_SPEC) -> str:
+    """SQL for ``b + x·β``: the intercept and the parts of all inputs."""
+    return " + ".join([_literal(fit.intercept), *input_parts(fit, vocab, spec).values()])
 
 
 def predictor_sql(fit: LinearFit, vocab: Vocabulary, spec: FeatureSpec = DEFAULT_SPEC) -> str:
