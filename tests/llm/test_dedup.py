@@ -10,6 +10,7 @@ import pytest
 from hedonic.llm import near_dedup
 from hedonic.llm.components import connected_components
 from hedonic.llm.exact_dedup import DigestIndex, deduplicate
+from hedonic.llm.tables import likely_members
 from hedonic.storage import new_output_path
 from tests.llm.rows import ODD_TEXTS, by_id, documents
 
@@ -29,6 +30,36 @@ def test_longest_copy_stays_and_later_batches_find_it(spark):
     assert {i: r["kept"] for i, r in again.items()} == {i: r["kept"] for i, r in second.items()}
 
 
+def test_an_index_reopened_with_other_partitions_finds_every_copy(spark):
+    location = new_output_path(spark, "test-index")
+    docs = documents(spark, [f"text {i}" for i in range(200)])
+    index = DigestIndex(spark, location)
+    assert deduplicate(docs, index).where("kept").count() == 200
+    spark.sql(f"DROP TABLE {index.table}")  # as in a new session
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "5")
+    try:
+        again = deduplicate(docs.selectExpr("doc_id + 1000 as doc_id", "text"), DigestIndex(spark, location))
+        assert again.count() == 200 and again.where("kept").count() == 0
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+
+
+def test_a_copy_without_an_id_stays_last(spark):
+    docs = spark.createDataFrame([(None, "a"), (5, "a"), (None, "alone")], "doc_id long, text string")
+    got = deduplicate(docs, DigestIndex(spark, new_output_path(spark, "test-index"))).collect()
+    assert sorted((r["doc_id"] or 0, r["keep_id"] or 0, r["kept"]) for r in got) == [(0, 0, True), (0, 5, False), (5, 5, True)]
+
+
+def test_the_filter_passes_every_member_and_few_others(spark):
+    rows = spark.range(-20_000, 20_000).selectExpr("xxhash64(id) as key", "id")
+    members = rows.where("id % 10 = 0").select("key")
+    passed = likely_members(rows, "key", members)
+    assert passed.columns == rows.columns
+    assert passed.where("id % 10 = 0").count() == 4000 and passed.count() < 10_000
+    assert likely_members(rows, "key", members.limit(0)).count() == 0
+
+
 def test_empty_batch(spark):
     index = DigestIndex(spark, new_output_path(spark, "test-index"), buckets=2)
     assert deduplicate(documents(spark, []), index).count() == 0
@@ -106,3 +137,15 @@ def test_near_copies_without_an_id(spark):
         (1, 0, 0, False), (1, 0, 0, True), (1, 7, 7, True), (2, 0, 0, True),
         (59, 0, 2, False), (59, 2, 2, True), (59, 3, 2, False), (60, 4, 2, False),
     ]
+
+
+def test_thousands_of_repeated_rows_are_compared_once(spark, monkeypatch):
+    words = " ".join(f"w{i}" for i in range(60))
+    rows = [(5, words)] * 3000 + [(2, words + " more"), (9, "other")]
+    compared = []
+    links = near_dedup._links_in_groups
+    monkeypatch.setattr(near_dedup, "_links_in_groups", lambda rows, f: compared.append(rows.count()) or links(rows, f))
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), shingle_words=2)
+    counts = {tuple(r)[:3]: r["count"] for r in got.groupBy("doc_id", "component_id", "kept").count().collect()}
+    assert counts == {(5, 2, False): 3000, (2, 2, True): 1, (9, 9, True): 1}
+    assert compared[-1] == 2

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import gzip
+import io
 import itertools
 import random
 from hashlib import sha1
 
 from hedonic.llm.html_extraction import extract_text, main_text, minimum_cut
-from hedonic.llm.warc import resolved_records, write_archives
+from hedonic.llm.warc import parse_records, resolved_records, write_archives
 from hedonic.storage import new_output_path
 
 PROSE = "This paragraph goes on for long enough to be read as ordinary prose, with <b>bold</b>ness &amp; a <a href=x>link</a>."
@@ -109,3 +111,23 @@ def test_archives_of_no_pages(spark):
     path = new_output_path(spark, "test-archives")
     write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
     assert resolved_records(spark, path).count() == 0
+
+
+def test_repeated_and_large_pages(spark, monkeypatch):
+    """One record comes back for each row, revisits name their original's record, and no archive exceeds its bytes."""
+    monkeypatch.setattr("hedonic.llm.warc.ARCHIVE_BYTES", 20_000)
+    monkeypatch.setattr("hedonic.llm.warc.ARCHIVE_RECORDS", 10)
+    big = "x" * 9000
+    rows = [(1, None, big), (2, None, big), (2, None, big), (3, None, "y" * 8000), (None, None, None), *((i, None, "small") for i in range(10, 30))]
+    path = new_output_path(spark, "test-archives")
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(1), path)
+    got = resolved_records(spark, path).collect()
+    assert sorted((r["page_id"] or 0, r["record_type"], r["payload_bytes"]) for r in got) == sorted(
+        (i or 0, "revisit" if i == 1 else "response", len(h or "")) for i, _, h in rows
+    )
+    archives = [bytes(r["content"]) for r in spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(path).collect()]
+    records = [list(parse_records(gzip.open(io.BytesIO(a)))) for a in archives]
+    assert max(sum(len(payload) for _, payload in own) for own in records) <= 20_000
+    headers = [h for own in records for h, _ in own]
+    original = {h["warc-record-id"] for h in headers if h.get("warc-page-id") == "2"}
+    assert {h["warc-refers-to"] for h in headers if h["warc-type"] == "revisit"} == original and len(original) == 1
