@@ -146,7 +146,7 @@ def _vocabulary(rows: list, spec: FeatureSpec) -> Vocabulary:
     return Vocabulary(tuple(spec.categorical), tuple(labels))
 
 
-def _side_moments(rows: list, vocab: Vocabulary, spec: FeatureSpec) -> Moments:
+def side_moments(rows: list, vocab: Vocabulary, spec: FeatureSpec) -> Moments:
     """Moments of one side from its aggregate rows (uncentered sums, centered on the driver)."""
     cats = list(spec.categorical)
     n_num = len(spec.numeric)
@@ -217,4 +217,4 @@ def training_moments(
     by_side: dict[str, list] = {}
     for r in collected:
         by_side.setdefault(r["_by"], []).append(r)
-    return vocab, {s: _side_moments(by_side.get(s, []), vocab, spec) for s in sides}
+    return vocab, {s: side_moments(by_side.get(s, []), vocab, spec) for s in sides}
