@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from hedonic.schema import LISTING_FIELDS
 
 _INTEGRAL = "BIGINT"
-_NUMBER_TEXT = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
+NUMBER_TEXT = r"-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?"
 # Possessive, so that a long string is matched without growing the stack.
 _STRING_TEXT = r'"[^"\\]*+(?:\\.[^"\\]*+)*+"'
 _ISO_DATE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
@@ -100,7 +100,7 @@ def _as_written(text: Column, member: Column, name: str, values: str) -> Column:
 def member_raw_text(text: Column, obj: Column, name: str) -> Column:
     """A top-level member's value as it is written in the text, quotes kept."""
     member = _member(obj, name)
-    return F.coalesce(_as_written(text, member, name, f"{_STRING_TEXT}|{_NUMBER_TEXT}|true|false"), F.to_json(member))
+    return F.coalesce(_as_written(text, member, name, f"{_STRING_TEXT}|{NUMBER_TEXT}|true|false"), F.to_json(member))
 
 
 def decode_member(text: Column, member: Column, kind: Column, name: str, type_name: str) -> Column:
@@ -113,7 +113,7 @@ def decode_member(text: Column, member: Column, kind: Column, name: str, type_na
         return (
             F.when(kind == F.lit("STRING"), F.variant_get(member, "$", "string"))
             .when(kind == F.lit(_INTEGRAL), F.variant_get(member, "$", "string"))
-            .when(_is_number(kind), _as_written(text, member, name, _NUMBER_TEXT))
+            .when(_is_number(kind), _as_written(text, member, name, NUMBER_TEXT))
         )
     if type_name == "DATE":
         as_text = F.variant_get(member, "$", "string")
