@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hedonic.plans.scoring import train_and_save_ridge
 from hedonic.sources.messages import as_stream_path, table_stream
 from hedonic.storage import missing_parallelism, new_output_path, read_table, table_path
+from hedonic.streaming.price_cuts import read_alerts, start_price_cut_stream
 from hedonic.streaming.scoring import (
     DRAIN,
     STRICT,
@@ -105,3 +106,11 @@ def stream_fail_on_bad_message(spark: SparkSession, data_dir: str) -> DataFrame:
     run = new_output_path(spark, "stream-strict")
     train_and_save_ridge(read_table(spark, data_dir, "house_sales"), f"{run}/model")
     return fail_and_restart(spark, _topic(spark, data_dir), f"{run}/model", run)
+
+
+def stream_price_cut_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts for listings whose seller cut the price to below the model's valuation, once the topic is drained."""
+    run = new_output_path(spark, "price-cuts")
+    train_and_save_ridge(read_table(spark, data_dir, "house_sales"), f"{run}/model")
+    run_to_completion(start_price_cut_stream(_topic(spark, data_dir), f"{run}/model", f"{run}/out", DRAIN))
+    return read_alerts(spark, f"{run}/out")
