@@ -38,7 +38,7 @@ def hashed_terms(texts: DataFrame) -> DataFrame:
     return texts.withColumn("terms", F.expr(f"array_distinct(transform(flatten({_TERMS}), t -> cast(pmod(xxhash64(t), {HASH_BUCKETS}) as string)))"))
 
 
-def informative_buckets(terms: DataFrame, keep: int = MODEL_BUCKETS) -> list[str]:
+def informative_buckets(terms: DataFrame, keep: int = MODEL_BUCKETS, least: int = LEAST_DOCUMENTS) -> list[str]:
     """The buckets whose presence depends most on the label, by the chi-squared statistic of their 2x2 table."""
     totals = terms.agg(F.count("*").alias("n"), F.sum("label").alias("n1")).first()
     n, n1 = float(totals["n"]), float(totals["n1"] or 0)
@@ -47,19 +47,26 @@ def informative_buckets(terms: DataFrame, keep: int = MODEL_BUCKETS) -> list[str
     )
     skew = F.col("toxic") * n - F.col("with") * n1
     spread = F.col("with") * (n - F.col("with") + 0.5)
-    best = counts.where(F.col("with") >= LEAST_DOCUMENTS).orderBy((skew * skew / spread).desc(), "term").limit(keep)
+    best = counts.where(F.col("with") >= least).orderBy((skew * skew / spread).desc(), "term").limit(keep)
     return [r["term"] for r in best.select("term").collect()]
 
 
-def fit(labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS) -> PipelineModel | None:
-    """Fit the machine to texts with labels 0 and 1; None unless both labels occur."""
+def fit(
+    labelled: DataFrame, sample: int = SAMPLE_DOCUMENTS, keep: int = MODEL_BUCKETS, least: int = LEAST_DOCUMENTS
+) -> PipelineModel | None:
+    """Fit the machine to texts with labels 0 and 1; None unless both labels occur.
+
+    It learns from about ``sample`` documents at most, and from the ``keep``
+    buckets of terms that tell most about the label, each in at least ``least`` of
+    these documents. Other terms do not count in a score.
+    """
     counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     if len(counts) < 2:
         return None
     share = min(1.0, sample / sum(counts.values()))
     chosen = labelled.where(F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < share * 1_000_000)
     terms = hashed_terms(chosen).select("terms", "label").persist()
-    buckets = informative_buckets(terms)
+    buckets = informative_buckets(terms, keep, least)
     if not buckets:
         terms.unpersist()
         return None
