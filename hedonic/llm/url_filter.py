@@ -22,7 +22,7 @@ from hedonic.storage import read_table
 
 ALLOW, BLOCK = "allow", "block"
 #: Rules as host, slash and the beginning of a path, each with its verdict.
-RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr": ALLOW, "com/de": BLOCK}
+RULES = {"org/": ALLOW, "example.org/es/": BLOCK, "example.org/en/1": BLOCK, "com/fr/": ALLOW, "com/de/": BLOCK}
 #: Lengths of the character n-grams and the buckets that they are hashed into.
 GRAM_LENGTHS = (3, 4, 5)
 HASH_BUCKETS = 1 << 15

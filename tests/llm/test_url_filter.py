@@ -55,6 +55,23 @@ def test_rules_equal_a_plain_version(spark, model):
     assert _judged(spark, [], model) == {}
 
 
+def test_built_in_rules_end_at_whole_folders(spark, model):
+    expected = {
+        "http://shop.com/fr/1": ("com/fr/", "allow"),
+        "http://casino-win.com/fr/": ("com/fr/", "allow"),
+        "http://city-library.com/de/2?x=/fr/": ("com/de/", "block"),
+        "http://a.example.org/es/3": ("example.org/es/", "block"),
+        "http://example.org/en/12": ("example.org/en/1", "block"),
+        "http://example.org/en/2": ("org/", "allow"),
+        "http://city-library.com/french": (None, "allow"),
+        "http://city-library.com/de": (None, "allow"),
+        "http://city-library.com/design/de/": (None, "allow"),
+        "http://casino-win.com/fr": (None, "block"),
+    }
+    got = _judged(spark, list(expected), model)
+    assert {url: (got[i]["rule"], got[i]["verdict"]) for i, url in enumerate(expected)} == expected
+
+
 def test_unknown_sites_are_recognised_by_their_parts(spark, model):
     unwanted = ["casino-slots", "free-pills", "poker-win", "cheap-viagra-pills", "adult-movies", "sports-betting", "ads-pixel"]
     wanted = ["village-theatre", "gardening", "historical-society", "northern-post", "weather-research", "kitchen-stories", "earthscience"]
