Parse each listing message once (score_listing_file_stream)

Symptom: Scoring a listing topic spent most of its CPU time on decoding, more than one parse per record explains.
Evidence: The generated code called the JSON parser three times for each payload, since a generator does not share common expressions. For score_listing_file_stream the scoring stage took 31 JVM seconds for 558,914 lines.
Fix: The payload is parsed into a column of its own below the generator, and the check for exactly one JSON object reads that column. Filters on decoded fields still stop at the generator.
Effect: at 1 GB of input CPU 736 -> 666 s, shuffle 1.40 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.93 GB, longest task 28 -> 19 s, peak JVM execution memory of a task 319 -> 319 MB; at 6 GB of input CPU 3058 -> 2210 s, shuffle 8.37 -> 8.37 GB, spill 0.44 -> 0.44 GB, read 23.59 -> 23.59 GB, longest task 26 -> 18 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 763 -> 612 s, shuffle 1.40 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 3.93 -> 3.93 GB, longest task 29 -> 18 s, peak JVM execution memory of a task 319 -> 319 MB.

@@ -42,34 +42,38 @@ def payload_text(value: Column) -> Column:
     return value.cast("string")
 
 
-def json_object(text: Column) -> Column:
-    """The text parsed as a VARIANT when it is exactly one JSON object, else null.
+def parsed_array(text: Column) -> Column:
+    """The text parsed as the first element of an array that ends with the text's own hash, or null.
 
-    The parser ignores what follows the first complete value, so the text is
-    parsed as the first element of an array that ends with the text's own hash.
-    Only a text that is one whole value leaves the hash in second and last place.
+    The parser ignores what follows the first complete value. Only a text that
+    is one whole value leaves the hash in second and last place.
     """
-    proof = F.xxhash64(text)
-    wrapped = F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), proof.cast("string"), F.lit("]")))
+    return F.try_parse_json(F.concat(F.lit("["), text, F.lit(","), F.xxhash64(text).cast("string"), F.lit("]")))
+
+
+def json_object(text: Column, array: Column) -> Column:
+    """The text as a VARIANT when it is exactly one JSON object, else null; ``array`` is its :func:`parsed_array`."""
     single_object = (
         text.rlike(_OPENS_OBJECT)
-        & (F.try_variant_get(wrapped, "$[1]", "bigint") == proof)
-        & F.variant_get(wrapped, "$[2]", "variant").isNull()
+        & (F.try_variant_get(array, "$[1]", "bigint") == F.xxhash64(text))
+        & F.variant_get(array, "$[2]", "variant").isNull()
     )
-    return F.when(single_object, F.variant_get(wrapped, "$[0]", "variant"))
+    return F.when(single_object, F.variant_get(array, "$[0]", "variant"))
 
 
 def parse_messages(df: DataFrame, keep: list[str], value_col: str = "value") -> DataFrame:
     """``keep`` columns plus ``_text`` (the payload as text) and ``_obj`` (its parsed object or null).
 
-    The parse sits inside a one-row generator, so filters on decoded fields
-    stop above it and each payload is parsed exactly once. Of members that
-    repeat a name the last one counts, which is a setting of the session.
+    Each payload is parsed exactly once, into a column that the object check
+    reads. The check sits inside a one-row generator, so filters on decoded
+    fields stop above both. Of members that repeat a name the last one counts,
+    which is a setting of the session.
     """
     df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     text = payload_text(F.col(value_col))
-    parsed = F.struct(text.alias("_text"), json_object(text).alias("_obj"))
-    return df.select(*keep, F.inline(F.array(parsed)))
+    parsed = df.select(*keep, text.alias("_text"), parsed_array(text).alias("_array"))
+    checked = F.struct("_text", json_object(F.col("_text"), F.col("_array")).alias("_obj"))
+    return parsed.select(*keep, F.inline(F.array(checked)))
 
 
 def _member(obj: Column, name: str) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hedonic.functions.json_codec import decode_failures, decode_listings, encode_reply
 from hedonic.plans.routing import classify_messages
-from hedonic.schema import LISTING_COLUMNS
+from hedonic.schema import DEFAULT_SPEC, LISTING_COLUMNS
 from hedonic.storage import read_table
 from tests import oracles
 
@@ -157,3 +157,13 @@ def test_encode_reply_formats(spark):
     assert got[4] == "{}"
     assert json.loads(got[5]) == {"id": 'q"\\\x01é', "prediction": 1e-4}
     assert '"prediction":1.0E-4' in got[5]
+
+
+@pytest.mark.parametrize("only_rejects", [False, True])
+def test_each_payload_is_parsed_once(spark, only_rejects):
+    messages = _frame(spark, EDGE_MESSAGES)
+    classified = classify_messages(messages).select("msg_id", *DEFAULT_SPEC.numeric, "reason")
+    if only_rejects:
+        classified = classified.where(F.col("reason").isNotNull())
+    plan = classified._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("parseJson(") == 1
