@@ -41,14 +41,12 @@ def words_of(text: str | None) -> list[bytes]:
 
 
 def shingle_hashes(words: np.ndarray, size: int) -> np.ndarray:
-    """A hash of each run of ``size`` consecutive word hashes."""
-    count = len(words) - size + 1
-    if count < 1:
-        return np.zeros(0, dtype=np.uint64)
-    total = np.zeros(count, dtype=np.uint64)
-    for i in range(size):
-        total = (total ^ words[i : i + count]) * _FACTOR
-        total ^= total >> np.uint64(32)
+    """A hash of each run of ``size`` consecutive word hashes: a polynomial of them, as uniform as they are."""
+    count = max(len(words) - size + 1, 0)
+    total = words[:count].copy()
+    for i in range(1, size):
+        total *= _FACTOR
+        total += words[i : i + count]
     return total
 
 
